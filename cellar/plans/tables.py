@@ -101,12 +101,6 @@ def scan_table(spark: SparkSession, folder: str) -> DataFrame:
     return C.scan_table(read_table(spark, folder, "table_cells"))
 
 
-SCAN_TABLE_SQL = VISIBLE_CELLS_SQL + """
-SELECT namespace, table_name, row, family,
-       decode(qualifier) AS qualifier, decode(value) AS value FROM n
-"""
-
-
 def scan_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Columns cf:total and cf:status of retail:basket, one flat row per basket."""
     return C.scan_columns(read_table(spark, folder, "table_cells"), "retail", "basket",
