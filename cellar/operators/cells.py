@@ -102,15 +102,21 @@ def replay_log(cells: DataFrame) -> DataFrame:
     return drop_range_hidden(newest, cells)
 
 
-def visible_versions(cells: DataFrame, max_versions: int) -> DataFrame:
+def visible_versions(cells: DataFrame, max_versions: int, where: Column | None = None) -> DataFrame:
     """The ``max_versions`` newest visible puts per column, with their ``rank`` from 1.
 
+    ``where`` (a condition on the put columns, such as a family and a time
+    window) restricts the puts before ranking; markers still apply from all
+    cells.  Range markers hide an older suffix of each column, so ranking
+    before removing them keeps exactly the newest visible versions.
     ``row_number() <= k`` lets Spark insert a partial group limit before the
     shuffle, so a column with very many versions never reaches one task whole.
     """
     order = Window.partitionBy(*COLUMN_KEY).orderBy(F.col("ts").desc(), F.col("seq").desc(), F.col("pos").desc())
-    top = (put_versions(cells)
-           .withColumn("rank", F.row_number().over(order))
+    puts = put_versions(cells)
+    if where is not None:
+        puts = puts.filter(where)
+    top = (puts.withColumn("rank", F.row_number().over(order))
            .filter(F.col("rank") <= F.lit(int(max_versions))))
     return drop_range_hidden(top, cells)
 

@@ -67,24 +67,29 @@ WHERE rn = 1
 
 # ------------------------------------------------------------------ replay and scans
 
-# Visible newest put per column of table_cells, by the marker rules of the library.
-VISIBLE_CELLS_SQL = """
-WITH c AS (SELECT DISTINCT * FROM table_cells),
-p AS (SELECT * FROM c WHERE type = 'Put'),
-w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier, ts
-                                                  ORDER BY seq DESC, pos DESC) AS rn FROM p) WHERE rn = 1),
-v AS (SELECT * FROM w WHERE NOT EXISTS (
-        SELECT 1 FROM c m WHERE m.namespace = w.namespace AND m.table_name = w.table_name AND m.row = w.row
-          AND m.family = w.family AND (
-            (m.type = 'Delete' AND m.qualifier = w.qualifier AND m.ts = w.ts)
-         OR (m.type = 'DeleteFamilyVersion' AND m.ts = w.ts)
-         OR (m.type = 'DeleteColumn' AND m.qualifier = w.qualifier AND m.ts >= w.ts)
-         OR (m.type = 'DeleteFamily' AND m.ts >= w.ts)))),
-n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier
-                                                  ORDER BY ts DESC, seq DESC, pos DESC) AS rk FROM v) WHERE rk = 1)
+def visible_cells_ctes(source: str, prefix: str = "") -> str:
+    """SQL common table expressions ending in ``<prefix>n``: the newest visible put per column of ``source``."""
+    p = prefix
+    return f"""{p}c AS (SELECT DISTINCT * FROM {source}),
+{p}p AS (SELECT * FROM {p}c WHERE type = 'Put'),
+{p}w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier, ts
+                                                  ORDER BY seq DESC, pos DESC) AS rn FROM {p}p) WHERE rn = 1),
+{p}v AS (SELECT * FROM {p}w WHERE NOT EXISTS (
+        SELECT 1 FROM {p}c m WHERE m.namespace = {p}w.namespace AND m.table_name = {p}w.table_name
+          AND m.row = {p}w.row AND m.family = {p}w.family AND (
+            (m.type = 'Delete' AND m.qualifier = {p}w.qualifier AND m.ts = {p}w.ts)
+         OR (m.type = 'DeleteFamilyVersion' AND m.ts = {p}w.ts)
+         OR (m.type = 'DeleteColumn' AND m.qualifier = {p}w.qualifier AND m.ts >= {p}w.ts)
+         OR (m.type = 'DeleteFamily' AND m.ts >= {p}w.ts)))),
+{p}n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier
+                                                  ORDER BY ts DESC, seq DESC, pos DESC) AS rk FROM {p}v) WHERE rk = 1)
 """
 
 
+# Visible newest put per column of table_cells, by the marker rules of the library.
+VISIBLE_CELLS_SQL = "WITH " + visible_cells_ctes("table_cells")
+
+
 def replay_log(spark: SparkSession, folder: str) -> DataFrame:
     """Visible cells of every stored table, newest version only."""
     out = C.replay_log(read_table(spark, folder, "table_cells"))
