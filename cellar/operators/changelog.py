@@ -284,3 +284,57 @@ def changes_to_cells(changes: DataFrame, ts: int) -> tuple[DataFrame, DataFrame]
                      F.lit(int(ts)).cast("long").alias("ts"), F.lit("Put").alias("type"),
                      F.col("c.value").alias("value")))
     return cells, tagged.filter(~ok).drop("_row")
+
+
+# ---------------------------------------------------------------- topic records
+
+TOPIC_PARTITIONS = 16
+
+
+def scoped_entries(headers: DataFrame, cells: DataFrame, families: DataFrame) -> DataFrame:
+    """Assembled entries of user tables holding only their scope-1 cells; empty entries drop out.
+
+    Cells are regrouped per entry (a bounded group) in entry order.
+    """
+    kept = scope_cells(flatten_entries(headers, cells), families, "user")
+    cell = F.struct("pos", *[F.col(c) for c in CELL_FIELDS])
+    grouped = kept.groupBy("batch_id", "entry_no").agg(
+        *[F.first(c).alias(c) for c in ["table_full", "region", "seq", "write_time", "cluster_ids", "replay"]],
+        F.array_sort(F.collect_list(cell)).alias("_cells"))
+    return grouped.select(
+        "batch_id", "entry_no", F.col("table_full").alias("table_name"), "region", "seq", "write_time",
+        "cluster_ids", "replay",
+        F.transform("_cells", lambda c: F.struct(*[c[f].alias(f) for f in CELL_FIELDS]))
+        .cast(f"array<{CELL_STRUCT}>").alias("cells"))
+
+
+def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
+                  partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, DataFrame]:
+    """Topic records of assembled entries: ``topic, partition, offset, key, value, timestamp``.
+
+    Entries are routed by table name; unrouted entries and entries whose rows
+    or qualifiers are not UTF-8 are returned as rejects.  The partition is a
+    hash of the key; offsets grow with the micro-batch id so a later batch
+    always follows an earlier one in every partition.
+    """
+    routed, unrouted = route_topics(entries, mapping, by="table_name")
+    encoded, not_text = entries_to_json(routed)
+    records = encoded.select(
+        "topic", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.lit(int(batch_id)) * F.lit(1 << 43) + F.monotonically_increasing_id()).alias("offset"),
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.current_timestamp().alias("timestamp"))
+    rejects = unrouted.select("batch_id", "entry_no", "table_name").withColumn("reason", F.lit("unrouted")) \
+        .unionByName(not_text.select("batch_id", "entry_no", "table_name").withColumn("reason", F.lit("not_utf8")))
+    return records, rejects
+
+
+def records_to_cells(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cells of decodable topic records with their entry's region, seq and position; ``(cells, rejects)``."""
+    entries, rejects = entries_from_json(records)
+    cells = entries.select("table_name", "region", "seq", F.posexplode("cells").alias("pos", "c")).select(
+        namespace_of("table_name").alias("namespace"), table_of("table_name").alias("table_name"),
+        F.col("c.row").alias("row"), F.col("c.family").alias("family"), F.col("c.qualifier").alias("qualifier"),
+        F.col("c.ts").alias("ts"), F.col("c.type").alias("type"), F.col("c.value").alias("value"),
+        "region", "seq", F.col("pos").cast("int").alias("pos"))
+    return cells, rejects
