@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
 from cellar.operators import topics as TP
+from cellar.session import run_folder
+from cellar.sources.entrylog import read_entry_log, write_entry_log
 from cellar.sources.tables import read_table
 
 NOW_MS = 1775001600000
@@ -18,6 +22,8 @@ TABLE_TOPICS = {"retail:basket": "basket", "retail:price": "price", "fleet:telem
 NAMESPACE_TOPICS = {"retail": "retail-cdc", "fleet": "fleet-cdc", "default": "default-cdc"}
 CONSUMER_GROUP = "replica-apply"
 
+log = logging.getLogger(__name__)
+
 
 def _log(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "log_entries"), read_table(spark, folder, "log_cells")
@@ -184,3 +190,12 @@ SELECT c.group_id, c.topic, sum(coalesce(e.end_offset, c.committed_offset) - c.c
 FROM topic_commits c LEFT JOIN e ON e.topic = c.topic AND e."partition" = c."partition"
 GROUP BY c.group_id, c.topic
 """
+
+
+def entry_log_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The assembled log written as entry-log files and every file read back."""
+    entries = L.assemble_entries(*_log(spark, folder))
+    path = run_folder(spark, "entry_log_round_trip") + "/log"
+    written = write_entry_log(entries, path, int(spark.conf.get("spark.sql.shuffle.partitions"))).collect()
+    log.info("entry log: %d files, %d entries", len(written), sum(r["entries"] for r in written))
+    return read_entry_log(spark, path)

@@ -163,10 +163,10 @@ def delimited_cells(lines: DataFrame, spec: str, sep: str, namespace: str, table
     """
     key_at, columns = parse_column_spec(spec)
     good, bad = T.split_fields(lines, sep, len(spec.split(",")))
-    latest = (good.groupBy(F.col("fields")[key_at].alias("key"))
+    latest = (good.groupBy(F.get(F.col("fields"), key_at).alias("key"))
               .agg(F.max(F.struct("path", "line_no", "fields")).alias("w")))
     entries = F.array(*[F.struct(F.lit(fam).alias("family"), F.lit(qual.encode("utf-8")).alias("qualifier"),
-                                 F.col("w.fields")[i].alias("text")) for i, fam, qual in columns])
+                                 F.get(F.col("w.fields"), i).alias("text")) for i, fam, qual in columns])
     cells = latest.select(F.encode("key", "UTF-8").alias("row"), F.inline(entries)).select(
         F.lit(namespace).alias("namespace"), F.lit(table).alias("table_name"), "row", "family", "qualifier",
         F.lit(int(ts)).cast("long").alias("ts"), F.lit("Put").alias("type"),
