@@ -291,12 +291,24 @@ def changes_to_cells(changes: DataFrame, ts: int) -> tuple[DataFrame, DataFrame]
 TOPIC_PARTITIONS = 16
 
 
+def shipped_cells(headers: DataFrame, cells: DataFrame, families: DataFrame) -> DataFrame:
+    """Flattened cells of user tables in scope-1 families, as the peer receives them.
+
+    ``pos`` is renumbered within the received entry (filtered cells leave no
+    gap), so it is the cell's index in the entry the peer gets.  The window is
+    keyed by entry, a group of bounded size.
+    """
+    kept = scope_cells(flatten_entries(headers, cells), families, "user")
+    in_entry = Window.partitionBy("batch_id", "entry_no").orderBy("pos")
+    return kept.withColumn("pos", (F.row_number().over(in_entry) - 1).cast("int"))
+
+
 def scoped_entries(headers: DataFrame, cells: DataFrame, families: DataFrame) -> DataFrame:
     """Assembled entries of user tables holding only their scope-1 cells; empty entries drop out.
 
     Cells are regrouped per entry (a bounded group) in entry order.
     """
-    kept = scope_cells(flatten_entries(headers, cells), families, "user")
+    kept = shipped_cells(headers, cells, families)
     cell = F.struct("pos", *[F.col(c) for c in CELL_FIELDS])
     grouped = kept.groupBy("batch_id", "entry_no").agg(
         *[F.first(c).alias(c) for c in ["table_full", "region", "seq", "write_time", "cluster_ids", "replay"]],

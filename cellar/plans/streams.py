@@ -105,10 +105,16 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Shipped cells in the peer's scope: user tables, scope-1 families (assembly as in FLAT_LOG_SQL).
-REPLICATE_STREAM_SQL = FLAT_LOG_SQL + """
-SELECT DISTINCT f.namespace, f.table_name, row, f.family, qualifier, ts, type, value, region, seq, pos
-FROM f JOIN family_specs s ON s.namespace = f.namespace AND s.table_name = f.table_name AND s.family = f.family
-WHERE s.scope = 1 AND f.namespace <> 'hbase'
+SHIPPED_SQL = FLAT_LOG_SQL + """,
+shipped AS (SELECT f.namespace, f.table_name, row, f.family, qualifier, ts, type, value, region, seq,
+                   (row_number() OVER (PARTITION BY batch_id, entry_no ORDER BY pos) - 1)::INTEGER AS pos
+            FROM f JOIN family_specs s ON s.namespace = f.namespace AND s.table_name = f.table_name
+                                      AND s.family = f.family
+            WHERE s.scope = 1 AND f.namespace <> 'hbase')
+"""
+
+REPLICATE_STREAM_SQL = SHIPPED_SQL + """
+SELECT DISTINCT * FROM shipped
 """
 
 STREAM_TO_SINK_SQL = FLAT_LOG_SQL + """
@@ -117,13 +123,9 @@ FROM log_entries h LEFT JOIN f ON f.batch_id = h.batch_id AND f.entry_no = h.ent
 GROUP BY h.batch_id, h.entry_no, h.table_name, h.region, h.seq
 """
 
-CATCH_UP_REPLICA_SQL = FLAT_LOG_SQL + """,
-shipped AS (SELECT f.namespace, f.table_name, row, f.family, qualifier, ts, type, value, seq, pos
-            FROM f JOIN family_specs s ON s.namespace = f.namespace AND s.table_name = f.table_name
-                                      AND s.family = f.family
-            WHERE s.scope = 1 AND f.namespace <> 'hbase'),
+CATCH_UP_REPLICA_SQL = SHIPPED_SQL + """,
 allcells AS (SELECT namespace, table_name, row, family, qualifier, ts, type, value, seq, pos FROM table_cells
-             UNION ALL SELECT * FROM shipped),
+             UNION ALL SELECT namespace, table_name, row, family, qualifier, ts, type, value, seq, pos FROM shipped),
 """ + visible_cells_ctes("allcells", "a") + """
 SELECT namespace, table_name, row, family, qualifier, ts, value FROM an
 """

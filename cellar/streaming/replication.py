@@ -1,8 +1,8 @@
 """Live replication as Structured Streaming queries.
 
 The shipped log arrives as files of batch headers (``log_entries*.parquet``)
-beside files of cell blocks in a landing folder.  A stream reads the headers; each micro-batch is assembled against
-the cell blocks of its own batches (a stream-static join restricted to the
+beside files of cell blocks in a landing folder.  A stream reads the headers;
+each micro-batch is assembled against the cell blocks of its own batches (a stream-static join restricted to the
 batch ids in hand), filtered to the peer's scope and appended to the target.
 
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
@@ -37,10 +37,8 @@ RETRIES = 3
 
 
 def replication_cells(headers: DataFrame, cells: DataFrame, families: DataFrame) -> DataFrame:
-    """Cells a peer receives: user tables only, scope-1 families only, with region, seq and pos."""
-    flat = L.flatten_entries(headers, cells)
-    kept = L.scope_cells(flat, families, "user")
-    return kept.select(*TARGET_COLUMNS)
+    """Cells a peer receives: user tables only, scope-1 families only, with region, seq and pos in the entry."""
+    return L.shipped_cells(headers, cells, families).select(*TARGET_COLUMNS)
 
 
 def batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
