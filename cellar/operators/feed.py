@@ -42,7 +42,7 @@ ENTITY_COUNTER = "ODQ_ENTITYCNTR"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Java's String.trim: every character up to U+0020 at either end, NUL included.
-TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+TRIM_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
 
 @dataclass(frozen=True)
@@ -103,57 +103,67 @@ def merge_fragments(fragments: DataFrame, fields: DataFrame, origin: Column | No
 
 
 def _trim(text: Column) -> Column:
-    return F.regexp_replace(text, TRIM_PATTERN, "")
+    return F.btrim(text, F.lit(TRIM_CHARACTERS))
 
 
 def cut_fields(records: DataFrame, fields: list[Field], unit_types: list[str]) -> DataFrame:
-    """Add ``_t<i>`` (field text), ``_raw<i>`` (field bytes) and the flags ``_short``, ``_bad<i>``, ``_split``.
+    """Add ``_t<i>`` (field text), ``_bad<i>`` (invalid UTF-8 inside field i) and the flags ``_short``, ``_split``.
 
     Fields of ``unit_types`` take ``width`` UTF-16 units of UTF-8 text; the
     others take ``width`` bytes, decoded with U+FFFD for invalid bytes.
-    ``_short`` marks a record too short for its fields, ``_split`` a surrogate
-    pair cut at a field edge, ``_bad<i>`` invalid UTF-8 inside field i.
+    ``_short`` marks a record too short for its fields and ``_split`` a
+    surrogate pair cut at a field edge.
 
     Only character fields move the byte cursor by a data-dependent amount, so
-    the cursor is materialised after each of them and byte fields sit at a
-    constant offset from the last one; the plan stays a short chain of
-    projections.
+    the cursor is materialised after each of them (three projections each)
+    and byte fields are cut at a constant offset from the last cursor in the
+    projection that follows; the plan stays a short chain of wide selects.
     """
-    df = records.withColumn("_c0", F.lit(1).cast("int"))
-    cursor, offset, short, split = "_c0", 0, [], []
+    df = records.select("*", F.lit(1).cast("int").alias("_c0"))
+    cursor, offset, pending, flags = "_c0", 0, [], []
+
+    def byte_columns(at: str) -> list[Column]:
+        cols = []
+        for j, off, w in pending:
+            raw = F.substring("data", F.col(at) + F.lit(off), F.lit(w))
+            cols += [F.make_valid_utf8(raw).alias(f"_t{j}"), (~F.is_valid_utf8(raw)).alias(f"_bad{j}"),
+                     (F.octet_length(raw) < w).alias(f"_s{j}")]
+            flags.append(f"_s{j}")
+        return cols
+
     for i, f in enumerate(fields):
         w = int(f.width)
+        if f.type not in unit_types:
+            pending.append((i, offset, w))
+            offset += w
+            continue
+        start = F.col(cursor) + F.lit(offset)
+        u16 = F.encode(F.make_valid_utf8(F.substring("data", start, F.lit(3 * w))), "UTF-16BE")
+        df = df.select("*", u16.alias("_u"), *byte_columns(cursor))
+        pending = []
+        u = F.col("_u")
+        high = F.hex(F.substring(u, 2 * w - 1, 1)).between("D8", "DB")
+        text = (F.when(F.octet_length(u) < 2 * w, F.lit(None).cast("string"))
+                .when(high, F.decode(F.substring(u, 1, 2 * w - 2), "UTF-16BE"))
+                .otherwise(F.decode(F.substring(u, 1, 2 * w), "UTF-16BE")))
+        df = df.select(*[c for c in df.columns if c != "_u"], text.alias(f"_t{i}"),
+                       (F.octet_length(u) < 2 * w).alias(f"_s{i}"), high.alias(f"_h{i}"))
+        flags += [f"_s{i}", f"_h{i}"]
+        nbytes = F.coalesce(F.octet_length(F.encode(F.col(f"_t{i}"), "UTF-8")), F.lit(0))
         start = F.col(cursor) + F.lit(offset)
-        if f.type in unit_types:
-            u16 = F.encode(F.make_valid_utf8(F.substring("data", start, F.lit(3 * w))), "UTF-16BE")
-            df = df.withColumn(f"_u{i}", u16)
-            u = F.col(f"_u{i}")
-            high = F.hex(F.substring(u, 2 * w - 1, 1)).between("D8", "DB")
-            text = (F.when(F.octet_length(u) < 2 * w, F.lit(None).cast("string"))
-                    .when(high, F.decode(F.substring(u, 1, 2 * w - 2), "UTF-16BE"))
-                    .otherwise(F.decode(F.substring(u, 1, 2 * w), "UTF-16BE")))
-            df = df.withColumn(f"_t{i}", text)
-            nbytes = F.coalesce(F.octet_length(F.encode(F.col(f"_t{i}"), "UTF-8")), F.lit(0))
-            df = df.withColumn(f"_raw{i}", F.substring("data", start, nbytes))
-            df = df.withColumn(f"_c{i + 1}", start + F.octet_length(f"_raw{i}"))
-            short.append(F.octet_length(u) < 2 * w)
-            split.append(high)
-            df = df.withColumn(f"_bad{i}", ~F.is_valid_utf8(f"_raw{i}"))
-            cursor, offset = f"_c{i + 1}", 0
+        df = df.select("*", (start + nbytes).alias(f"_c{i + 1}"),
+                       (~F.is_valid_utf8(F.substring("data", start, nbytes))).alias(f"_bad{i}"))
+        cursor, offset = f"_c{i + 1}", 0
+    df = df.select("*", *byte_columns(cursor))
+    short = F.lit(False)
+    split = F.lit(False)
+    for c in flags:
+        if c.startswith("_s"):
+            short = short | F.col(c)
         else:
-            raw = F.substring("data", start, F.lit(w))
-            df = df.withColumn(f"_raw{i}", raw)
-            df = df.withColumn(f"_t{i}", F.make_valid_utf8(f"_raw{i}")) \
-                .withColumn(f"_bad{i}", ~F.is_valid_utf8(f"_raw{i}"))
-            short.append(F.octet_length(f"_raw{i}") < w)
-            offset += w
-    any_short = F.lit(False)
-    for c in short:
-        any_short = any_short | c
-    any_split = F.lit(False)
-    for c in split:
-        any_split = any_split | c
-    return df.withColumn("_short", any_short).withColumn("_split", any_split)
+            split = split | F.col(c)
+    return df.select(*records.columns, *[F.col(f"_t{i}") for i in range(len(fields))],
+                     *[F.col(f"_bad{i}") for i in range(len(fields))], short.alias("_short"), split.alias("_split"))
 
 
 def _moved_minus(text: Column) -> Column:
@@ -188,7 +198,12 @@ def _prepared(records: DataFrame, fields: list[Field], unit_types: list[str], bl
 
 
 def decode_records(records: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
-    """Typed columns from merged records; returns ``(decoded, rejects)``.
+    """Typed columns from merged records; returns ``(decoded, rejects)`` (see ``decode_tagged``)."""
+    return split_tagged(decode_tagged(records, fields), [f.name for f in fields])
+
+
+def decode_tagged(records: DataFrame, fields: list[Field]) -> DataFrame:
+    """Typed columns from merged records, every record tagged ``_reject`` and keeping ``data``.
 
     Character fields take ``width`` UTF-16 units, others ``width`` bytes; values
     are trimmed, blank is null; integers and decimals take a trailing minus;
@@ -212,10 +227,20 @@ def decode_records(records: DataFrame, fields: list[Field]) -> tuple[DataFrame,
     bad = F.lit(False)
     for c in failed:
         bad = bad | F.coalesce(c, F.lit(True))
-    tagged = _settle(typed.select(*keep, "data", bad.alias("_reject"), *[f.name for f in fields]))
-    decoded = tagged.filter(~F.col("_reject")).select(*keep, *[f.name for f in fields])
+    return _settle(typed.select(*keep, "data", bad.alias("_reject"), *[f.name for f in fields]))
+
+
+def split_tagged(tagged: DataFrame, values: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejects)`` of records tagged with ``_reject``.
+
+    Accepted rows keep the record key and ``values``; rejects keep the key
+    and the raw ``data``.  A job that needs both can write ``tagged`` once
+    and split what it wrote, so the decoding runs a single time.
+    """
+    keep = [c for c in tagged.columns if c not in ["data", "_reject"] + values]
+    accepted = tagged.filter(~F.col("_reject")).select(*keep, *values)
     rejects = tagged.filter(F.col("_reject")).select(*keep, "data")
-    return decoded, rejects
+    return accepted, rejects
 
 
 def _parse(text: Column, f: Field) -> tuple[Column, DataType]:
@@ -253,7 +278,12 @@ JSON_DECIMAL = DecimalType(38, 18)
 
 
 def records_to_json(records: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
-    """One JSON object per record under the JSON decoder's rules; ``(rows, rejects)``.
+    """One JSON object per record; ``(rows, rejects)`` (see ``json_tagged``)."""
+    return split_tagged(json_tagged(records, fields), ["json"])
+
+
+def json_tagged(records: DataFrame, fields: list[Field]) -> DataFrame:
+    """One JSON object per record under the JSON decoder's rules, tagged ``_reject``.
 
     CHAR fields take ``width`` UTF-16 units and reject invalid UTF-8; other
     fields take ``width`` bytes with U+FFFD for invalid bytes.  INT4 and INT8
@@ -285,9 +315,7 @@ def records_to_json(records: DataFrame, fields: list[Field]) -> tuple[DataFrame,
     for c in failed:
         bad = bad | F.coalesce(c, F.lit(True))
     keep = [c for c in records.columns if c != "data"]
-    tagged = _settle(df.select(*keep, "data", bad.alias("_reject"), F.to_json(F.struct(*members)).alias("json")))
-    rows = tagged.filter(~F.col("_reject")).select(*keep, "json")
-    return rows, tagged.filter(F.col("_reject")).select(*keep, "data")
+    return _settle(df.select(*keep, "data", bad.alias("_reject"), F.to_json(F.struct(*members)).alias("json")))
 
 
 # ------------------------------------------------------------------ row changes

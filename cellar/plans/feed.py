@@ -21,9 +21,16 @@ def _feed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "feed_fragments"), read_table(spark, folder, "feed_fields")
 
 
-def _set_aside(spark: SparkSession, job: str, name: str, rejects: DataFrame) -> str:
-    """Write rejected rows to the run's quarantine folder."""
-    return store.write_version(rejects, run_folder(spark, job) + f"/rejects/{name}", replace=True)
+def _decoded_once(spark: SparkSession, run: str, tagged: DataFrame, values: list[str]) -> DataFrame:
+    """Write tagged decoding results once; set the rejects aside and return the accepted rows read back.
+
+    Both halves are cheap reads of what was written, so the decoding runs a
+    single time however many outputs the job has.
+    """
+    path = store.write_version(tagged, run + "/decoded", replace=True)
+    accepted, rejects = FD.split_tagged(spark.read.parquet(path), values)
+    store.write_version(rejects, run + "/rejects/records", replace=True)
+    return accepted
 
 
 def merge_fragments(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,78 +52,85 @@ def decoded_queue(fragments: DataFrame, fields: DataFrame, queue: str) -> tuple[
     return FD.decode_records(records, FD.queue_fields(fields, queue))
 
 
+def tagged_queue(fragments: DataFrame, fields: DataFrame, queue: str) -> tuple[DataFrame, list[str]]:
+    """Merged and typed records of one queue, tagged ``_reject``, with the value column names."""
+    spec = FD.queue_fields(fields, queue)
+    records = FD.merge_fragments(fragments.filter(F.col("queue") == queue), fields).drop("n_fragments")
+    return FD.decode_tagged(records, spec), [f.name for f in spec]
+
+
 def decode_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger feed records cut into typed columns; undecodable records set aside."""
-    decoded, rejects = decoded_queue(*_feed(spark, folder), LEDGER_QUEUE)
-    _set_aside(spark, "decode_fixed_width", "records", rejects)
-    return decoded.drop("n_fragments")
+    tagged, values = tagged_queue(*_feed(spark, folder), LEDGER_QUEUE)
+    return _decoded_once(spark, run_folder(spark, "decode_fixed_width"), tagged, values)
 
 
-def _changes(fragments: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    decoded, bad_records = decoded_queue(fragments, fields, PRODUCT_QUEUE)
+def _changes(spark: SparkSession, run: str, fragments: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Product feed changes from records decoded once under ``run``; ``(changes, bad_modes)``."""
+    tagged, values = tagged_queue(fragments, fields, PRODUCT_QUEUE)
+    decoded = _decoded_once(spark, run, tagged, values)
     info = FD.queue_info(fields, PRODUCT_QUEUE)
-    changes, bad_modes = FD.delta_to_changes(decoded, FD.queue_fields(fields, PRODUCT_QUEUE),
-                                             info["context"], info["source_name"])
-    return changes.drop("n_fragments"), bad_records, bad_modes
+    return FD.delta_to_changes(decoded, FD.queue_fields(fields, PRODUCT_QUEUE), info["context"],
+                               info["source_name"])
 
 
 def delta_to_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Product feed records as row changes with before and after images."""
-    changes, bad_records, bad_modes = _changes(*_feed(spark, folder))
-    _set_aside(spark, "delta_to_changes", "records", bad_records)
-    _set_aside(spark, "delta_to_changes", "modes", bad_modes.drop("n_fragments"))
+    run = run_folder(spark, "delta_to_changes")
+    changes, bad_modes = _changes(spark, run, *_feed(spark, folder))
+    store.write_version(bad_modes, run + "/rejects/modes", replace=True)
     return changes
 
 
 def fixed_width_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of both queues as a JSON object under the JSON decoder's rules."""
     fragments, fields = _feed(spark, folder)
-    out, rejects = records_as_json(fragments, fields)
-    _set_aside(spark, "fixed_width_to_json", "records", rejects)
+    return _decoded_once(spark, run_folder(spark, "fixed_width_to_json"), json_tagged(fragments, fields), ["json"])
+
+
+def json_tagged(fragments: DataFrame, fields: DataFrame) -> DataFrame:
+    """JSON rows of every queue named in the field metadata, tagged ``_reject``."""
+    out = None
+    for queue in sorted(r[0] for r in fields.select("queue").distinct().limit(FD.MAX_FIELDS).collect()):
+        records = FD.merge_fragments(fragments.filter(F.col("queue") == queue), fields)
+        tagged = FD.json_tagged(records.drop("n_fragments"), FD.queue_fields(fields, queue))
+        out = tagged if out is None else out.unionByName(tagged)
     return out
 
 
 def records_as_json(fragments: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataFrame]:
     """JSON rows of every queue named in the field metadata; ``(rows, rejects)``."""
-    rows, rejects = None, None
-    for queue in sorted(r[0] for r in fields.select("queue").distinct().limit(FD.MAX_FIELDS).collect()):
-        records = FD.merge_fragments(fragments.filter(F.col("queue") == queue), fields)
-        good, bad = FD.records_to_json(records.drop("n_fragments"), FD.queue_fields(fields, queue))
-        rows = good if rows is None else rows.unionByName(good)
-        rejects = bad if rejects is None else rejects.unionByName(bad)
-    return rows, rejects
+    return FD.split_tagged(json_tagged(fragments, fields), ["json"])
 
 
 def feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """The product table after applying the product delta feed, last change per id."""
-    fragments, fields = _feed(spark, folder)
-    changes, bad_records, bad_modes = _changes(fragments, fields)
+    run = run_folder(spark, "feed_to_table")
+    changes, bad_modes = _changes(spark, run, *_feed(spark, folder))
     products = read_table(spark, folder, "products")
     new_table, bad_changes = K.apply_feed_changes(products, changes)
-    job = "feed_to_table"
-    _set_aside(spark, job, "records", bad_records)
-    _set_aside(spark, job, "modes", bad_modes.drop("n_fragments"))
-    _set_aside(spark, job, "changes", bad_changes)
-    path = store.write_version(new_table, run_folder(spark, job) + "/products", replace=True)
+    store.write_version(bad_modes, run + "/rejects/modes", replace=True)
+    store.write_version(bad_changes, run + "/rejects/changes", replace=True)
+    path = store.write_version(new_table, run + "/products", replace=True)
     return spark.read.parquet(path)
 
 
-def _product_records(fragments: DataFrame, fields: DataFrame, origin=None) -> tuple[DataFrame, DataFrame]:
-    records = FD.merge_fragments(fragments, fields, origin)
-    decoded, rejects = FD.decode_records(records, FD.queue_fields(fields, PRODUCT_QUEUE))
-    return decoded.drop("n_fragments"), rejects
+def _product_records(fragments: DataFrame, fields: DataFrame, origin=None) -> tuple[DataFrame, list[str]]:
+    """Tagged decoded product records and their value column names."""
+    spec = FD.queue_fields(fields, PRODUCT_QUEUE)
+    records = FD.merge_fragments(fragments, fields, origin).drop("n_fragments")
+    return FD.decode_tagged(records, spec), [f.name for f in spec]
 
 
 def extract_feed_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Product feed records landed after the saved position; the new position is stored beside them."""
     fragments, fields = _feed(spark, folder)
     after = fragments.filter((F.col("queue") == PRODUCT_QUEUE) & (F.col("pointer") > SAVED_POSITION))
-    decoded, rejects = _product_records(after, fields)
     run = run_folder(spark, "extract_feed_delta")
-    store.write_version(rejects, run + "/rejects", replace=True)
+    out = _decoded_once(spark, run, *_product_records(after, fields))
     reached = after.agg(F.coalesce(F.max("pointer"), F.lit(SAVED_POSITION)).alias("position"))
     store.write_version(reached, run + "/position", replace=True, fmt="json")
-    return decoded
+    return out
 
 
 def reread_feed_package(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +142,5 @@ def reread_feed_package(spark: SparkSession, folder: str) -> DataFrame:
                .join(F.broadcast(first), on="pointer", how="left_semi"))
     start = package.groupBy("pointer").agg(F.min("frag_no").alias("_origin"))
     with_origin = package.join(F.broadcast(start), on="pointer", how="inner")
-    decoded, rejects = _product_records(with_origin, fields, F.col("_origin"))
-    _set_aside(spark, "reread_feed_package", "records", rejects)
-    return decoded
+    tagged, values = _product_records(with_origin, fields, F.col("_origin"))
+    return _decoded_once(spark, run_folder(spark, "reread_feed_package"), tagged, values)
