@@ -2,8 +2,9 @@
 
 The shipped log arrives as files of batch headers (``log_entries*.parquet``)
 beside files of cell blocks in a landing folder.  A stream reads the headers;
-each micro-batch is assembled against the cell blocks of its own batches (a stream-static join restricted to the
-batch ids in hand), filtered to the peer's scope and appended to the target.
+each micro-batch is assembled against the cell blocks of its own batches (a
+stream-static join restricted to the batch ids in hand), filtered to the
+peer's scope and appended to the target.
 
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
 named by its batch id, replacing a partial write of the same id, so a
