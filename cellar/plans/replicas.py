@@ -15,7 +15,7 @@ from cellar.operators import snapshots as S
 from cellar.session import run_folder
 from cellar.sources import store
 from cellar.sources.tables import read_table
-from cellar.plans.tables import visible_cells_ctes
+from cellar.plans.tables import VISIBLE_CELLS_SQL, visible_cells_ctes
 
 SNAPSHOT_DAY = "2026-03-31"
 SNAPSHOT_TABLE = ("retail", "basket")
@@ -102,11 +102,13 @@ def verify_replication(spark: SparkSession, folder: str) -> DataFrame:
     return R.verify_replication(*_sides(spark, folder))
 
 
-VERIFY_REPLICATION_SQL = "WITH " + visible_cells_ctes("table_cells", "s") + ", " + visible_cells_ctes("peer_cells", "q") + """,
+def _verify_sql(source_cells: str, peer_cells: str) -> str:
+    """Status counts per table from two CTEs of kept cells (namespace, table_name, row, family, qualifier, ts, value)."""
+    return f"""
 j AS (SELECT coalesce(a.namespace, b.namespace) AS ns, coalesce(a.table_name, b.table_name) AS tn,
              coalesce(a.row, b.row) AS r, a.row IS NOT NULL AS ins, b.row IS NOT NULL AS inp
-      FROM sn a FULL JOIN qn b ON a.namespace = b.namespace AND a.table_name = b.table_name AND a.row = b.row
-        AND a.family = b.family AND a.qualifier = b.qualifier AND a.ts = b.ts AND a.value = b.value),
+      FROM {source_cells} a FULL JOIN {peer_cells} b ON a.namespace = b.namespace AND a.table_name = b.table_name
+        AND a.row = b.row AND a.family = b.family AND a.qualifier = b.qualifier AND a.ts = b.ts AND a.value = b.value),
 r AS (SELECT ns, tn, r, CASE WHEN NOT bool_or(inp) THEN 'only_in_source' WHEN NOT bool_or(ins) THEN 'only_in_peer'
                              WHEN bool_or(NOT ins OR NOT inp) THEN 'different' ELSE 'good' END AS status
       FROM j GROUP BY ns, tn, r),
@@ -120,6 +122,21 @@ FROM g LEFT JOIN k ON k.ns = g.namespace AND k.tn = g.table_name AND k.status =
 """
 
 
+VERIFY_REPLICATION_SQL = ("WITH " + visible_cells_ctes("table_cells", "s") + ", "
+                          + visible_cells_ctes("peer_cells", "q") + "," + _verify_sql("sn", "qn"))
+
+# Window 2026-03-10 to 2026-03-20, family cf, the three newest visible puts per column on each side.
+VERIFY_REPLICATION_WINDOW_SQL = ("WITH " + visible_cells_ctes("table_cells", "s") + ", "
+                                 + visible_cells_ctes("peer_cells", "q") + """,
+sk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier
+                                                   ORDER BY ts DESC, seq DESC, pos DESC) AS k3
+                      FROM sv WHERE family = 'cf' AND ts >= 1773100800000 AND ts < 1773964800000) WHERE k3 <= 3),
+qk AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier
+                                                   ORDER BY ts DESC, seq DESC, pos DESC) AS k3
+                      FROM qv WHERE family = 'cf' AND ts >= 1773100800000 AND ts < 1773964800000) WHERE k3 <= 3),"""
+                                 + _verify_sql("sk", "qk"))
+
+
 def verify_replication_window(spark: SparkSession, folder: str) -> DataFrame:
     """Good and bad rows per table over 2026-03-10 to 2026-03-20, family cf, three versions."""
     where = ((F.col("family") == WINDOW_FAMILY) & (F.col("ts") >= WINDOW_START_MS) & (F.col("ts") < WINDOW_END_MS))
@@ -140,6 +157,22 @@ FROM t LEFT JOIN a USING (namespace, table_name) LEFT JOIN b USING (namespace, t
 """
 
 
+FULL_SYNC_SQL = VISIBLE_CELLS_SQL + """,
+s AS (SELECT DISTINCT namespace, table_name FROM table_cells WHERE namespace IN ('retail', 'default')),
+r AS (SELECT namespace, table_name, count(DISTINCT row) AS k FROM n GROUP BY ALL)
+SELECT s.namespace, s.table_name, s.namespace || '-' || s.table_name || '_260331' AS snapshot_name,
+       s.namespace || ':' || s.table_name || '_260331' AS clone_name, coalesce(r.k, 0)::BIGINT AS row_count
+FROM s LEFT JOIN r USING (namespace, table_name)
+"""
+
+REPAIR_AND_VERIFY_SQL = VISIBLE_CELLS_SQL + """,
+s AS (SELECT DISTINCT namespace, table_name FROM table_cells),
+r AS (SELECT namespace, table_name, count(DISTINCT row) AS k FROM n GROUP BY ALL)
+SELECT s.namespace, s.table_name, coalesce(r.k, 0)::BIGINT AS good_rows, 0::BIGINT AS bad_rows
+FROM s LEFT JOIN r USING (namespace, table_name)
+"""
+
+
 def repair_and_verify(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the source onto the peer, write the new peer, and verify it: every row good."""
     source, peer = _sides(spark, folder)

@@ -119,12 +119,41 @@ def get_cells(spark: SparkSession, folder: str) -> DataFrame:
     return C.get_cells(read_table(spark, folder, "table_cells"), lookups)
 
 
+GET_CELLS_SQL = """
+WITH c AS (SELECT DISTINCT ON (batch_id, cell_no) * FROM log_cells),
+h AS (SELECT *, coalesce(sum(cell_count) OVER (PARTITION BY batch_id ORDER BY entry_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_cell FROM log_entries),
+lk AS (SELECT DISTINCT
+         CASE WHEN strpos(h.table_name, ':') > 0 THEN split_part(h.table_name, ':', 1) ELSE 'default' END AS namespace,
+         CASE WHEN strpos(h.table_name, ':') > 0 THEN h.table_name[strpos(h.table_name, ':') + 1:]
+           ELSE h.table_name END AS table_name, c.row, c.family, c.qualifier
+       FROM h JOIN c ON c.batch_id = h.batch_id AND c.cell_no >= h.first_cell
+                    AND c.cell_no < h.first_cell + h.cell_count
+       WHERE c.type = 'Put'),
+""" + visible_cells_ctes("table_cells", "t") + """
+SELECT lk.namespace, lk.table_name, lk.row, lk.family, lk.qualifier, tn.ts, tn.value
+FROM lk LEFT JOIN tn ON tn.namespace = lk.namespace AND tn.table_name = lk.table_name AND tn.row = lk.row
+                    AND tn.family = lk.family AND tn.qualifier = lk.qualifier
+"""
+
+
 def retain_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored cells trimmed to each family's versions and time-to-live."""
     return C.retain_versions(read_table(spark, folder, "table_cells"), read_table(spark, folder, "family_specs"),
                              NOW_MS)
 
 
+RETAIN_VERSIONS_SQL = VISIBLE_CELLS_SQL + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, row, family, qualifier
+                                   ORDER BY ts DESC, seq DESC, pos DESC) AS rk FROM v)
+SELECT r.namespace, r.table_name, r.row, r.family, r.qualifier, r.ts, r.value, r.rk::INTEGER AS rank
+FROM r LEFT JOIN family_specs s ON s.namespace = r.namespace AND s.table_name = r.table_name AND s.family = r.family
+WHERE r.rk <= coalesce(s.versions, 1)
+  AND (r.rk <= coalesce(s.min_versions, 0) OR s.ttl_s IS NULL OR s.ttl_s = 2147483647
+       OR r.ts >= 1775001600000 - s.ttl_s::BIGINT * 1000)
+"""
+
+
 def is_empty(spark: SparkSession, folder: str) -> DataFrame:
     """For each known table, whether no row is visible."""
     return C.is_empty(read_table(spark, folder, "table_cells"), read_table(spark, folder, "family_specs"))
@@ -212,3 +241,10 @@ def bulk_load_job(spark: SparkSession, folder: str) -> DataFrame:
     bulk_load(table, target, TELEMETRY_SPLITS, replace=False)
     return store.read_latest(spark, target).select(
         F.col("range_id").cast("int").alias("range_id"), *C.CELL_COLUMNS)
+
+
+BULK_LOAD_SQL = """
+SELECT (""" + " + ".join(f"(row >= '{k.decode()}'::BLOB)::INTEGER" for k in TELEMETRY_SPLITS) + """)::INTEGER AS range_id,
+       namespace, table_name, row, family, qualifier, ts, type, value, seq, pos
+FROM (SELECT DISTINCT * FROM table_cells WHERE namespace = 'fleet' AND table_name = 'telemetry')
+"""

@@ -16,6 +16,9 @@ CASES = {
     "is_empty": (tables.is_empty, tables.IS_EMPTY_SQL),
     "delete_rows": (tables.delete_rows, tables.DELETE_ROWS_SQL),
     "delete_family": (tables.delete_family, tables.DELETE_FAMILY_SQL),
+    "get_cells": (tables.get_cells, tables.GET_CELLS_SQL),
+    "retain_versions": (tables.retain_versions, tables.RETAIN_VERSIONS_SQL),
+    "bulk_load": (tables.bulk_load_job, tables.BULK_LOAD_SQL),
     "flatten_entries": (changelog.flatten_entries, changelog.FLATTEN_ENTRIES_SQL),
     "log_stats": (changelog.log_stats, changelog.LOG_STATS_SQL),
     "filter_scope": (changelog.filter_scope, changelog.FILTER_SCOPE_SQL),
@@ -42,6 +45,9 @@ CASES = {
     "mirror_snapshot": (replicas.mirror_snapshot, replicas.MIRROR_SNAPSHOT_SQL),
     "verify_replication": (replicas.verify_replication, replicas.VERIFY_REPLICATION_SQL),
     "compare_row_counts": (replicas.compare_row_counts, replicas.COMPARE_ROW_COUNTS_SQL),
+    "verify_replication_window": (replicas.verify_replication_window, replicas.VERIFY_REPLICATION_WINDOW_SQL),
+    "full_sync": (replicas.full_sync, replicas.FULL_SYNC_SQL),
+    "repair_and_verify": (replicas.repair_and_verify, replicas.REPAIR_AND_VERIFY_SQL),
     "replicate_stream": (streams.replicate_stream, streams.REPLICATE_STREAM_SQL),
     "stream_to_sink": (streams.stream_to_sink, streams.STREAM_TO_SINK_SQL),
     "catch_up_replica": (streams.catch_up_replica, streams.CATCH_UP_REPLICA_SQL),
