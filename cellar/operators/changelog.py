@@ -136,13 +136,17 @@ def filter_scope(headers: DataFrame, cells: DataFrame, families: DataFrame, mode
 
 # ---------------------------------------------------------------- routing
 
-def route_topics(entries: DataFrame, mapping: dict[str, str], by: str = "table_name") -> tuple[DataFrame, DataFrame]:
+def route_topics(entries: DataFrame, mapping: dict[str, str] | str, by: str = "table_name"
+                 ) -> tuple[DataFrame, DataFrame]:
     """Pick a topic per entry from ``mapping`` on column ``by``.
 
     Returns ``(routed, rejects)``; routed rows gain a ``topic`` column and
     unmapped entries go to rejects.  The mapping is configuration (a handful of
-    names), turned into a literal map so no join is needed.
+    names), turned into a literal map so no join is needed.  A plain string
+    routes every entry to that one topic.
     """
+    if isinstance(mapping, str):
+        return entries.withColumn("topic", F.lit(mapping)), entries.limit(0)
     if not mapping:
         lookup = F.lit(None).cast("string")
     else:
@@ -181,6 +185,17 @@ def entries_to_json(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, entries.filter(~ok)
 
 
+def entries_to_entry_json(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each assembled entry as one JSON object ``{"edit": ..., "key": ...}``; ``(rows, rejects)``.
+
+    The two members are the edit and key of ``entries_to_json``; entries with
+    rows or qualifiers that are not UTF-8 go to rejects.
+    """
+    encoded, rejects = entries_to_json(entries)
+    whole = F.concat(F.lit('{"edit":'), F.col("value"), F.lit(',"key":'), F.col("key"), F.lit("}"))
+    return encoded.withColumn("entry", whole).drop("key", "value"), rejects
+
+
 KEY_SCHEMA = ("clusterIds array<string>, encodedRegionName string, sequenceId bigint, tableName string, "
               "writeTime bigint, _corrupt string")
 VALUE_SCHEMA = ("cells array<struct<family:string,qualifier:string,row:string,timestamp:bigint,type:string,"

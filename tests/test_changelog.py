@@ -109,3 +109,16 @@ def test_entry_log_files_round_trip(spark, data_root, tmp_path):
                               F.try_element_at("cluster_ids", F.lit(1)).alias("cluster_id"), "replay", "cells")
     assert rows_of(back) == rows_of(expected)
     assert norm(sum(r["entries"] for r in written)) == entries.count()
+
+
+def test_route_all_and_whole_entry_json(spark):
+    import json
+    headers = spark.createDataFrame([header(1, 0, "retail:basket", 1), header(1, 1, "audit:trail", 1)], HEADER_SCHEMA)
+    cells = spark.createDataFrame([cell_row(1, 0), cell_row(1, 1)], CELL_SCHEMA)
+    routed, rejects = L.route_topics(headers, "everything")
+    assert sorted(r["topic"] for r in routed.collect()) == ["everything", "everything"] and rejects.count() == 0
+    whole, bad = L.entries_to_entry_json(L.assemble_entries(headers, cells))
+    obj = json.loads(whole.filter("entry_no = 0").first()["entry"])
+    assert sorted(obj) == ["edit", "key"]
+    assert obj["key"]["tableName"] == "retail:basket" and obj["edit"]["cells"][0]["value"] == "dg=="
+    assert bad.count() == 0

@@ -1,0 +1,19 @@
+"""The telemetry generator: row count, unique keys, salted prefixes, nine cells per row, reproducibility."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cellar.sources.generator import QUALIFIERS, generate_telemetry
+
+
+def test_generator_layout(spark):
+    cells = generate_telemetry(spark, tasks=4, rows_per_task=25, splits=9, seed=7, ts=123)
+    assert cells.rdd.getNumPartitions() == 4
+    rows = cells.groupBy("row").agg(F.count(F.lit(1)).alias("n"), F.collect_set("qualifier").alias("q")).collect()
+    assert len(rows) == 100
+    assert all(r["n"] == 9 and sorted(bytes(q).decode() for q in r["q"]) == sorted(QUALIFIERS) for r in rows)
+    prefixes = {bytes(r["row"])[:6] for r in rows}
+    assert prefixes == {f"{i:06d}".encode() for i in range(10)}
+    again = generate_telemetry(spark, tasks=4, rows_per_task=25, splits=9, seed=7, ts=123)
+    assert sorted(map(tuple, cells.collect())) == sorted(map(tuple, again.collect()))
