@@ -46,12 +46,6 @@ FROM feed_fragments f JOIN n USING (queue) GROUP BY ALL
 """
 
 
-def decoded_queue(fragments: DataFrame, fields: DataFrame, queue: str) -> tuple[DataFrame, DataFrame]:
-    """Merged and typed records of one queue; ``(decoded, rejects)``."""
-    records = FD.merge_fragments(fragments.filter(F.col("queue") == queue), fields)
-    return FD.decode_records(records, FD.queue_fields(fields, queue))
-
-
 def tagged_queue(fragments: DataFrame, fields: DataFrame, queue: str) -> tuple[DataFrame, list[str]]:
     """Merged and typed records of one queue, tagged ``_reject``, with the value column names."""
     spec = FD.queue_fields(fields, queue)

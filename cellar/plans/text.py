@@ -8,6 +8,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from cellar.sources.tables import read_table
 
 NOW_MS = 1775001600000
 
+log = logging.getLogger(__name__)
+
 
 def _folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return T.under(read_table(spark, folder, "text_lines"), name)
@@ -178,7 +182,8 @@ def import_delimited(spark: SparkSession, folder: str) -> DataFrame:
     """Student files of the import/ folder turned into school:student cells and bulk loaded."""
     cells, bad = delimited_cells(_folder(spark, folder, "import/"), STUDENT_SPEC, ",", "school", "student", NOW_MS)
     run = run_folder(spark, "import_delimited")
-    store.write_version(bad, run + "/bad_lines", replace=True)
+    bad_path = store.write_version(bad, run + "/bad_lines", replace=True)
+    log.info("import_delimited: %d bad lines skipped", spark.read.parquet(bad_path).count())
     target = run + "/school/student"
     bulk_load(cells.withColumn("seq", F.lit(0).cast("long")).withColumn("pos", F.lit(0)), target, [],
               replace=False)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
+from cellar.operators.sizing import broadcast_if_small
 from cellar.sources import store
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,7 @@ def replication_cells(headers: DataFrame, cells: DataFrame, families: DataFrame)
 def batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
     """The cell blocks of the batches in ``batch_headers`` only (semi join on batch id)."""
     ids = batch_headers.select("batch_id").distinct()
-    return cells.join(F.broadcast(ids) if _small(ids) else ids, on="batch_id", how="left_semi")
-
-
-def _small(ids: DataFrame, limit: int = 100_000) -> bool:
-    return ids.limit(limit + 1).count() <= limit
+    return cells.join(broadcast_if_small(ids), on="batch_id", how="left_semi")
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
