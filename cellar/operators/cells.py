@@ -20,7 +20,10 @@ DeleteFamily) hide an *older suffix* of each column, so they are applied after
 picking the newest (or top-k) versions, on one row per column.  No window or
 group is keyed by a row alone, so a very hot row key is spread over many
 tasks; the joins on (row, family) keep the small marker side per key and are
-split by adaptive execution when one key dominates.
+split by adaptive execution when one key dominates.  All of this runs on keys,
+times and write order only: cell values (up to several KB each) join back once,
+at the end, on the full version key, so they cross one shuffle instead of
+four, and jobs that only count rows never read them.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from cellar.operators.sizing import broadcast_if_small
 TABLE_KEY = ["namespace", "table_name"]
 FAMILY_KEY = ["namespace", "table_name", "row", "family"]
 COLUMN_KEY = FAMILY_KEY + ["qualifier"]
+VERSION_KEY = COLUMN_KEY + ["ts", "seq", "pos"]
 CELL_COLUMNS = ["namespace", "table_name", "row", "family", "qualifier", "ts", "type", "value", "seq", "pos"]
 FOREVER_TTL = 2147483647
 
@@ -43,15 +47,17 @@ def _puts(cells: DataFrame) -> DataFrame:
 
 
 def put_versions(cells: DataFrame) -> DataFrame:
-    """One row per (column, ts): the winning put there, unless an exact marker hides it.
+    """One row per (column, ts): the winning write there, unless an exact marker hides it.
 
-    Columns: ``COLUMN_KEY, ts, seq, pos, value``.  Duplicate deliveries and
-    same-time rewrites collapse in a partial aggregation before any shuffle.
+    Columns: ``COLUMN_KEY, ts, seq, pos``; values are attached only at the end
+    (``attach_values``), so the shuffles of the replay carry keys and times,
+    never cell values.  Duplicate deliveries and same-time rewrites collapse in
+    a partial aggregation before any shuffle.
     """
     winners = (_puts(cells)
                .groupBy(*COLUMN_KEY, "ts")
-               .agg(F.max(F.struct("seq", "pos", "value")).alias("w"))
-               .select(*COLUMN_KEY, "ts", "w.seq", "w.pos", "w.value"))
+               .agg(F.max(F.struct("seq", "pos")).alias("w"))
+               .select(*COLUMN_KEY, "ts", "w.seq", "w.pos"))
     exact = (cells.filter(F.col("type").isin("Delete", "DeleteFamilyVersion"))
              .select(*[F.col(c).alias("m_" + c) for c in FAMILY_KEY],
                      F.col("ts").alias("m_ts"),
@@ -63,6 +69,20 @@ def put_versions(cells: DataFrame) -> DataFrame:
     return joined
 
 
+def attach_values(versions: DataFrame, cells: DataFrame) -> DataFrame:
+    """``versions`` (``VERSION_KEY`` plus any columns) with the ``value`` of the put written there.
+
+    One join with the puts on the full version key; rows delivered twice match
+    twice and collapse in an aggregation on the join's own partitioning (no
+    further shuffle).  Should two different values share a version key, the
+    larger wins.
+    """
+    puts = _puts(cells).select(*VERSION_KEY, "value")
+    extra = [c for c in versions.columns if c not in VERSION_KEY]
+    joined = versions.join(puts, on=VERSION_KEY, how="inner")
+    return joined.groupBy(*VERSION_KEY, *extra).agg(F.max("value").alias("value"))
+
+
 def cond_and(conds: list[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:
@@ -89,24 +109,32 @@ def drop_range_hidden(versions: DataFrame, cells: DataFrame) -> DataFrame:
     return out.filter(visible).drop("column_deleted_ts", "family_deleted_ts")
 
 
+def visible_keys(cells: DataFrame) -> DataFrame:
+    """The newest visible put of each column, without its value: ``COLUMN_KEY, ts, seq, pos``.
+
+    Enough for row counts and emptiness, whose scans then skip the value column.
+    """
+    newest = (put_versions(cells)
+              .groupBy(*COLUMN_KEY)
+              .agg(F.max(F.struct("ts", "seq", "pos")).alias("n"))
+              .select(*COLUMN_KEY, "n.ts", "n.seq", "n.pos"))
+    return drop_range_hidden(newest, cells)
+
+
 def replay_log(cells: DataFrame) -> DataFrame:
     """Visible cells, newest version only: one row per column with a visible put.
 
     Columns: ``namespace, table_name, row, family, qualifier, ts, value, seq, pos``.
     The result ignores row order and duplicate deliveries.
     """
-    newest = (put_versions(cells)
-              .groupBy(*COLUMN_KEY)
-              .agg(F.max(F.struct("ts", "seq", "pos", "value")).alias("n"))
-              .select(*COLUMN_KEY, "n.ts", "n.value", "n.seq", "n.pos"))
-    return drop_range_hidden(newest, cells)
+    return attach_values(visible_keys(cells), cells).select(*COLUMN_KEY, "ts", "value", "seq", "pos")
 
 
 def visible_versions(cells: DataFrame, max_versions: int, where: Column | None = None) -> DataFrame:
     """The ``max_versions`` newest visible puts per column, with their ``rank`` from 1.
 
-    ``where`` (a condition on the put columns, such as a family and a time
-    window) restricts the puts before ranking; markers still apply from all
+    ``where`` (a condition on the key columns and ``ts``, such as a family and
+    a time window) restricts the puts before ranking; markers still apply from all
     cells.  Range markers hide an older suffix of each column, so ranking
     before removing them keeps exactly the newest visible versions.
     ``row_number() <= k`` lets Spark insert a partial group limit before the
@@ -118,7 +146,7 @@ def visible_versions(cells: DataFrame, max_versions: int, where: Column | None =
         puts = puts.filter(where)
     top = (puts.withColumn("rank", F.row_number().over(order))
            .filter(F.col("rank") <= F.lit(int(max_versions))))
-    return drop_range_hidden(top, cells)
+    return attach_values(drop_range_hidden(top, cells), cells)
 
 
 def retain_versions(cells: DataFrame, families: DataFrame, now_ms: int) -> DataFrame:
@@ -184,7 +212,7 @@ def known_tables(cells: DataFrame, families: DataFrame | None = None) -> DataFra
 
 def count_rows(cells: DataFrame, families: DataFrame | None = None) -> DataFrame:
     """Visible row keys per table (not cells); 0 for a known table with none."""
-    counts = (replay_log(cells).select(*TABLE_KEY, "row").distinct()
+    counts = (visible_keys(cells).select(*TABLE_KEY, "row").distinct()
               .groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("rows")))
     return (known_tables(cells, families).join(counts, on=TABLE_KEY, how="left")
             .select(*TABLE_KEY, F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))

@@ -67,7 +67,7 @@ def verify_replication(source: DataFrame, peer: DataFrame, versions: int = 1,
 
 def visible_row_counts(cells: DataFrame) -> DataFrame:
     """``namespace, table_name, rows``: distinct row keys with a visible cell, per table that has one."""
-    return (C.replay_log(cells).select(*ROW_KEY).distinct()
+    return (C.visible_keys(cells).select(*ROW_KEY).distinct()
             .groupBy("namespace", "table_name").agg(F.count(F.lit(1)).cast("long").alias("rows")))
 
 

@@ -87,7 +87,7 @@ def full_sync(cells: DataFrame, namespaces: list[str], day: str, source_root: st
                                  partition_by=["namespace", "table_name"])
     back = spark.read.parquet(cloned).select(*C.CELL_COLUMNS)
     present = back.select("namespace", "table_name").distinct().withColumn("_present", F.lit(True))
-    counts = (C.replay_log(back).select("namespace", "table_name", "row").distinct()
+    counts = (C.visible_keys(back).select("namespace", "table_name", "row").distinct()
               .groupBy("namespace", "table_name").agg(F.count(F.lit(1)).alias("rows")))
     scope = in_scope.select("namespace", F.col("table_name").alias("source_table")).distinct()
     out = (scope.withColumn("table_name", F.concat(F.col("source_table"), F.lit("_" + stamp)))
