@@ -1,10 +1,11 @@
 """Live replication as Structured Streaming queries.
 
 The shipped log arrives as files of batch headers (``log_entries*.parquet``)
-beside files of cell blocks in a landing folder.  A stream reads the headers;
-each micro-batch is assembled against the cell blocks of its own batches (a
-stream-static join restricted to the batch ids in hand), filtered to the
-peer's scope and appended to the target.
+beside files of cell blocks (``log_cells*.parquet``) in a landing folder.  A
+stream reads the headers; each micro-batch is assembled against the cell
+files shipped with its own header files (or, when a pair is missing, the cell
+table semi-joined on the batch ids in hand), filtered to the peer's scope and
+appended to the target.
 
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
 named by its batch id, replacing a partial write of the same id, so a
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from cellar.operators import changelog as L
 from cellar.operators.sizing import broadcast_if_small
 from cellar.sources import store
+from cellar.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -43,12 +45,51 @@ def replication_cells(headers: DataFrame, cells: DataFrame, families: DataFrame)
     return L.shipped_cells(headers, cells, families).select(*TARGET_COLUMNS)
 
 
+HEADER_FILE = "log_entries"
+CELL_FILE = "log_cells"
+MAX_PAIRED_FILES = 10_000
+
+
 def batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
     """The cell blocks of the batches in ``batch_headers`` only (semi join on batch id)."""
     ids = batch_headers.select("batch_id").distinct()
     return cells.join(broadcast_if_small(ids), on="batch_id", how="left_semi")
 
 
+def paired_cell_files(spark: SparkSession, header_files: list[str]) -> list[str] | None:
+    """The cell-block files shipped beside the given header files, or None if any is missing.
+
+    A shipment lands as ``log_entries<suffix>.parquet`` beside
+    ``log_cells<suffix>.parquet``.
+    """
+    paired = []
+    for path in header_files:
+        folder, _, name = path.rpartition("/")
+        if HEADER_FILE not in name:
+            return None
+        cell_path = f"{folder}/{name.replace(HEADER_FILE, CELL_FILE, 1)}"
+        if not store.exists(spark, cell_path):
+            return None
+        paired.append(cell_path)
+    return sorted(set(paired))
+
+
+def micro_batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
+    """Cells of the batches in a micro-batch, read from the files shipped with its headers.
+
+    Only the paired cell files are read, so a long-running stream does not
+    rescan earlier shipments; when a header file has no pair, the whole cell
+    table is semi-joined on the batch ids instead.
+    """
+    spark = batch_headers.sparkSession
+    if "_file" in batch_headers.columns:
+        files = [r[0] for r in batch_headers.select("_file").distinct().limit(MAX_PAIRED_FILES + 1).collect()]
+        paired = paired_cell_files(spark, files) if len(files) <= MAX_PAIRED_FILES else None
+        if paired:
+            return batch_cells(batch_headers, spark.read.schema(SCHEMAS["log_cells"]).parquet(*paired))
+    return batch_cells(batch_headers, cells)
+
+
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch to ``target/batch=<id>``, retrying before giving up.
 
@@ -119,15 +160,19 @@ class StreamJob:
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_trigger: int | None = None,
-                  recursive: bool = False) -> Callable[[], DataFrame]:
-    """A file stream over the Parquet files ``<name>*.parquet`` landing in ``folder``."""
+                  recursive: bool = False, with_file: bool = False) -> Callable[[], DataFrame]:
+    """A file stream over the Parquet files ``<name>*.parquet`` landing in ``folder``.
+
+    ``with_file`` adds ``_file``, the path each row was read from.
+    """
     def source() -> DataFrame:
         reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
         if recursive:
             reader = reader.option("recursiveFileLookup", "true")
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(folder)
+        df = reader.parquet(folder)
+        return df.select("*", F.col("_metadata.file_path").alias("_file")) if with_file else df
     return source
 
 
@@ -137,11 +182,11 @@ def replicate_stream(spark: SparkSession, landing: str, cells: DataFrame, famili
     """The live replication job: shipped headers in, scoped cells appended to ``target``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        out = replication_cells(batch, batch_cells(batch, cells), families).distinct()
+        out = replication_cells(batch, micro_batch_cells(batch, cells), families).distinct()
         write_batch(out, target, batch_id)
         batch.unpersist()
-    return StreamJob(landed_stream(spark, landing, "log_entries", header_schema, files_per_trigger), handle,
-                     checkpoint, "replicate", available_now)
+    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger, with_file=True),
+                     handle, checkpoint, "replicate", available_now)
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
@@ -166,9 +211,9 @@ def stream_to_sink(spark: SparkSession, landing: str, cells: DataFrame, checkpoi
     """Hand each micro-batch of assembled entries (with ``n_cells``) to ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        sized = L.entry_sizes(batch, batch_cells(batch, cells)).select(
+        sized = L.entry_sizes(batch, micro_batch_cells(batch, cells)).select(
             "batch_id", "entry_no", "table_name", "region", "seq", "n_cells")
         sink(sized, batch_id)
         batch.unpersist()
-    return StreamJob(landed_stream(spark, landing, "log_entries", header_schema, files_per_trigger), handle,
-                     checkpoint, "stream_to_sink", available_now)
+    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger, with_file=True),
+                     handle, checkpoint, "stream_to_sink", available_now)

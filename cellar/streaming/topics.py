@@ -24,13 +24,13 @@ def publish_stream(spark: SparkSession, landing: str, cells: DataFrame, families
     """Publish one JSON record per in-scope entry on its table's topic."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = L.scoped_entries(batch, RS.batch_cells(batch, cells), families)
+        entries = L.scoped_entries(batch, RS.micro_batch_cells(batch, cells), families)
         records, bad = L.topic_records(entries, mapping, batch_id)
         RS.write_batch(records, topics, batch_id)
         RS.write_batch(bad, rejects, batch_id)
         batch.unpersist()
-    return RS.StreamJob(RS.landed_stream(spark, landing, "log_entries", header_schema), handle, checkpoint,
-                        "publish", available_now)
+    return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema, with_file=True), handle,
+                        checkpoint, "publish", available_now)
 
 
 def read_published(spark: SparkSession, topics: str) -> DataFrame:

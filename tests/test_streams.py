@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -55,6 +56,26 @@ def test_replicate_stream_restart_and_redelivery(spark, data_root, tmp_path):
     assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
 
 
+def test_paired_cell_files_are_read_per_shipment(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = land_headers(folder, str(landing), 2)
+    cells = pq.read_table(os.path.join(folder, "log_cells.parquet"))
+    for name in names:
+        ids = pq.read_table(name).column("batch_id").to_pylist()
+        pq.write_table(cells.filter(pc.is_in(cells["batch_id"], value_set=pa.array(sorted(set(ids))))),
+                       name.replace("log_entries", "log_cells"))
+    empty = spark.createDataFrame([], SCHEMAS["log_cells"])      # no fallback cells: pairs must be used
+    families = read_table(spark, folder, "family_specs")
+    target = str(tmp_path / "target")
+    RS.replicate_stream(spark, str(landing), empty, families, target, str(tmp_path / "ckpt"),
+                        SCHEMAS["log_entries"], files_per_trigger=1).run(600)
+    expected = RS.replication_cells(read_table(spark, folder, "log_entries"),
+                                    read_table(spark, folder, "log_cells"), families).distinct()
+    assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
+
+
 def test_sink_sees_every_header_once(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     landing = tmp_path / "landing"
