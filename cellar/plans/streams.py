@@ -129,3 +129,33 @@ allcells AS (SELECT namespace, table_name, row, family, qualifier, ts, type, val
 """ + visible_cells_ctes("allcells", "a") + """
 SELECT namespace, table_name, row, family, qualifier, ts, value FROM an
 """
+
+# Decodable topic records as flat cells: key and value are JSON, every cell complete, typed and base64.
+CONSUME_STREAM_SQL = """
+WITH r AS (SELECT decode(key) AS k, decode(value) AS v FROM topic_records WHERE key IS NOT NULL),
+p AS (SELECT k, v FROM r WHERE json_valid(k) AND json_valid(v)),
+e AS (SELECT json_extract_string(k, '$.tableName') AS table_name,
+             json_extract_string(k, '$.encodedRegionName') AS region,
+             TRY_CAST(json_extract_string(k, '$.sequenceId') AS BIGINT) AS seq,
+             TRY_CAST(json_extract_string(k, '$.writeTime') AS BIGINT) AS write_time,
+             from_json(json_extract(v, '$.cells'),
+                       '[{"family":"VARCHAR","qualifier":"VARCHAR","row":"VARCHAR","timestamp":"BIGINT",
+                          "type":"VARCHAR","value":"VARCHAR"}]') AS cells
+      FROM p),
+ok AS (SELECT * FROM e
+       WHERE table_name IS NOT NULL AND region IS NOT NULL AND seq IS NOT NULL AND write_time IS NOT NULL
+         AND cells IS NOT NULL
+         AND len(list_filter(cells, lambda c: c.family IS NULL OR c.qualifier IS NULL OR c."row" IS NULL
+                   OR c."timestamp" IS NULL OR c.value IS NULL
+                   OR c.type NOT IN ('Put', 'Delete', 'DeleteColumn', 'DeleteFamily', 'DeleteFamilyVersion')
+                   OR NOT regexp_full_match(c.value,
+                        '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'))) = 0),
+x AS (SELECT table_name, region, seq, unnest(cells) AS c, unnest(range(len(cells))) AS pos FROM ok)
+SELECT DISTINCT
+       CASE WHEN strpos(table_name, ':') > 0 THEN split_part(table_name, ':', 1) ELSE 'default' END AS namespace,
+       CASE WHEN strpos(table_name, ':') > 0 THEN table_name[strpos(table_name, ':') + 1:] ELSE table_name END
+         AS table_name,
+       encode(c."row") AS "row", c.family AS family, encode(c.qualifier) AS qualifier, c."timestamp" AS ts,
+       c.type AS type, from_base64(c.value) AS value, region, seq, pos::INTEGER AS pos
+FROM x
+"""

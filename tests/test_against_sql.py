@@ -51,6 +51,7 @@ CASES = {
     "replicate_stream": (streams.replicate_stream, streams.REPLICATE_STREAM_SQL),
     "stream_to_sink": (streams.stream_to_sink, streams.STREAM_TO_SINK_SQL),
     "catch_up_replica": (streams.catch_up_replica, streams.CATCH_UP_REPLICA_SQL),
+    "consume_stream": (streams.consume_stream, streams.CONSUME_STREAM_SQL),
     "write_jdbc": (relational.write_jdbc, relational.WRITE_JDBC_SQL),
     "read_jdbc": (relational.read_jdbc, relational.READ_JDBC_SQL),
     "load_series_to_db": (relational.load_series_to_db, relational.LOAD_SERIES_TO_DB_SQL),
