@@ -182,18 +182,31 @@ def _settle(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+NUMERIC_TYPES = SMALL_INTEGER_TYPES + ["INT8"] + DECIMAL_TYPES
+
+
 def _prepared(records: DataFrame, fields: list[Field], unit_types: list[str], blank_as_null: bool) -> DataFrame:
-    """Cut fields, then materialise trimmed texts ``_v<i>`` and sign-moved texts ``_m<i>``."""
+    """Cut fields, then materialise trimmed texts ``_v<i>`` and, for numeric fields, sign-moved texts ``_m<i>``.
+
+    Trimming takes the fast space trim first and falls back to the full
+    control-character trim only when such a character is left at either end.
+    """
     cut = cut_fields(records, fields, unit_types)
     flags = ["_short", "_split"] + [f"_bad{i}" for i in range(len(fields))]
     keep = [c for c in records.columns]
+    spaced = cut.select(*keep, *flags, *[F.trim(F.col(f"_t{i}")).alias(f"_w{i}") for i in range(len(fields))])
     trimmed = []
     for i in range(len(fields)):
-        v = _trim(F.col(f"_t{i}"))
-        v = F.when(v != "", v) if blank_as_null else F.coalesce(v, F.lit(""))
-        trimmed.append(v.alias(f"_v{i}"))
-    df = cut.select(*keep, *flags, *trimmed)
-    moved = [_moved_minus(F.col(f"_v{i}")).alias(f"_m{i}") for i in range(len(fields))]
+        w = F.col(f"_w{i}")
+        control = (F.length(w) > 0) & ((F.substring(w, 1, 1) < F.lit(" ")) | (F.substring(w, -1, 1) < F.lit(" ")))
+        trimmed.append(F.when(control, _trim(w)).otherwise(w).alias(f"_x{i}"))
+    df = spaced.select(*keep, *flags, *trimmed)
+    blanked = []
+    for i in range(len(fields)):
+        x = F.col(f"_x{i}")
+        blanked.append((F.when(x != "", x) if blank_as_null else F.coalesce(x, F.lit(""))).alias(f"_v{i}"))
+    df = df.select(*keep, *flags, *blanked)
+    moved = [_moved_minus(F.col(f"_v{i}")).alias(f"_m{i}") for i, f in enumerate(fields) if f.type in NUMERIC_TYPES]
     return df.select("*", *moved)
 
 
