@@ -79,15 +79,22 @@ def fragments_per_record(fields: DataFrame) -> DataFrame:
         F.ceil(F.sum("width") / F.lit(FRAGMENT_BYTES)).cast("long").alias("n"))
 
 
-def merge_fragments(fragments: DataFrame, fields: DataFrame, origin: Column | None = None) -> DataFrame:
+def merge_fragments(fragments: DataFrame, fields: DataFrame, origin: Column | None = None,
+                    runs: dict[str, int] | None = None) -> DataFrame:
     """Whole records from fragments: ``queue, pointer, record_no, n_fragments, data``.
 
     The k-th fragment of a pointer (``k = frag_no - origin``, origin 0 unless
-    given) belongs to record ``k div n``; a short last run is kept.  Queues with
-    one fragment per record pass through without a shuffle; longer records are
-    grouped on (queue, pointer, record_no), groups of at most ``n`` rows.
+    given) belongs to record ``k div n``; a short last run is kept.  ``n``
+    comes from the field widths unless ``runs`` gives it per queue.  Queues
+    with one fragment per record pass through without a shuffle; longer
+    records are grouped on (queue, pointer, record_no), groups of at most
+    ``n`` rows.
     """
-    sized = fragments.join(broadcast_if_small(fragments_per_record(fields)), on="queue", how="inner")
+    per_queue = fragments_per_record(fields)
+    if runs:
+        override = F.create_map(*[F.lit(x) for kv in sorted(runs.items()) for x in kv])
+        per_queue = per_queue.withColumn("n", F.coalesce(override[F.col("queue")].cast("long"), F.col("n")))
+    sized = fragments.join(broadcast_if_small(per_queue), on="queue", how="inner")
     offset = F.col("frag_no") - (origin if origin is not None else F.lit(0))
     numbered = sized.withColumn("record_no", F.floor(offset / F.col("n")).cast("long"))
     single = numbered.filter(F.col("n") == 1).select(
@@ -99,6 +106,19 @@ def merge_fragments(fragments: DataFrame, fields: DataFrame, origin: Column | No
     return single.unionByName(multi)
 
 
+def fragment_gaps(fragments: DataFrame) -> DataFrame:
+    """Pointers whose fragment numbers are not a gap-free run: ``queue, pointer, first, last, fragments``.
+
+    One aggregation per pointer; an empty result means every pointer is whole
+    (a missing trailing fragment cannot be seen here and shows as a short
+    last record instead).
+    """
+    per_pointer = fragments.groupBy("queue", "pointer").agg(
+        F.min("frag_no").alias("first"), F.max("frag_no").alias("last"),
+        F.count_distinct("frag_no").alias("fragments"))
+    return per_pointer.filter(F.col("last") - F.col("first") + 1 != F.col("fragments"))
+
+
 # ------------------------------------------------------------------ cutting
 
 

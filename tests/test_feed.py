@@ -191,3 +191,13 @@ def test_merge_keeps_short_last_run(spark):
                                   "queue string, pointer string, package string, frag_no bigint, data binary")
     out = sorted((r["record_no"], r["n_fragments"], bytes(r["data"])) for r in FD.merge_fragments(frags, fields).collect())
     assert out == [(0, 2, b"\x00\x01"), (1, 2, b"\x02\x03"), (2, 1, b"\x04")]
+
+
+def test_run_length_override_and_gaps(spark):
+    fields = spark.createDataFrame([("Q", 1, 100)], "queue string, field_no int, width int")
+    frags = spark.createDataFrame([("Q", "p", "1", i, bytes([i])) for i in (0, 1, 2, 3, 5)],
+                                  "queue string, pointer string, package string, frag_no bigint, data binary")
+    merged = FD.merge_fragments(frags, fields, runs={"Q": 2})
+    assert sorted((r["record_no"], r["n_fragments"]) for r in merged.collect()) == [(0, 2), (1, 2), (2, 1)]
+    gaps = FD.fragment_gaps(frags).collect()
+    assert [(r["pointer"], r["first"], r["last"], r["fragments"]) for r in gaps] == [("p", 0, 5, 5)]
