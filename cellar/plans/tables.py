@@ -188,6 +188,19 @@ def put_rows(spark: SparkSession, folder: str) -> DataFrame:
                       {"name": ("cf", "name"), "price": ("cf", "price")}, NOW_MS)
 
 
+# Text cells of the products; prices are printed by DuckDB, which agrees with the library's shortest
+# round-trip text for prices from 0.001 up to 10000000 (the forms without an exponent).
+PUT_ROWS_SQL = """
+SELECT 'retail' AS namespace, 'catalog' AS table_name, encode(id::VARCHAR) AS row, 'cf' AS family,
+       encode('name') AS qualifier, 1775001600000::BIGINT AS ts, 'Put' AS type, encode(name) AS value
+FROM products WHERE name IS NOT NULL
+UNION ALL
+SELECT 'retail', 'catalog', encode(id::VARCHAR), 'cf', encode('price'), 1775001600000::BIGINT, 'Put',
+       encode(CASE WHEN price = floor(price) AND abs(price) < 1e7 THEN printf('%.1f', price) ELSE price::VARCHAR END)
+FROM products WHERE price IS NOT NULL
+"""
+
+
 def _basket_keys_ending_in_7(cells: DataFrame) -> DataFrame:
     basket = cells.filter((F.col("namespace") == "retail") & (F.col("table_name") == "basket"))
     return basket.filter(F.substring("row", -1, 1) == F.lit(b"7")).select("row").distinct()

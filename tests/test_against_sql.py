@@ -17,6 +17,7 @@ CASES = {
     "delete_rows": (tables.delete_rows, tables.DELETE_ROWS_SQL),
     "delete_family": (tables.delete_family, tables.DELETE_FAMILY_SQL),
     "get_cells": (tables.get_cells, tables.GET_CELLS_SQL),
+    "put_rows": (tables.put_rows, tables.PUT_ROWS_SQL),
     "retain_versions": (tables.retain_versions, tables.RETAIN_VERSIONS_SQL),
     "bulk_load": (tables.bulk_load_job, tables.BULK_LOAD_SQL),
     "flatten_entries": (changelog.flatten_entries, changelog.FLATTEN_ENTRIES_SQL),
