@@ -140,6 +140,27 @@ FROM h WHERE namespace IN ('retail', 'fleet', 'default')
 """
 
 
+# Headers with their claimed cells in block order (an empty list when the block ran out).
+ASSEMBLE_ENTRIES_SQL = """
+WITH c AS (SELECT DISTINCT ON (batch_id, cell_no) * FROM log_cells),
+h AS (SELECT *, coalesce(sum(cell_count) OVER (PARTITION BY batch_id ORDER BY entry_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS first_cell FROM log_entries),
+j AS (SELECT h.batch_id, h.entry_no, h.table_name, h.region, h.seq, h.write_time, h.cluster_ids, h.replay,
+             c.cell_no, c.row, c.family, c.qualifier, c.ts, c.type, c.value
+      FROM h LEFT JOIN c ON c.batch_id = h.batch_id AND c.cell_no >= h.first_cell
+                        AND c.cell_no < h.first_cell + h.cell_count)
+SELECT batch_id, entry_no, table_name, region, seq, write_time, cluster_ids, replay,
+       list_filter(list({'row': row, 'family': family, 'qualifier': qualifier, 'ts': ts, 'type': type,
+                         'value': value} ORDER BY cell_no), lambda x: x.type IS NOT NULL) AS cells
+FROM j GROUP BY batch_id, entry_no, table_name, region, seq, write_time, cluster_ids, replay
+"""
+
+ENTRY_LOG_ROUND_TRIP_SQL = """
+SELECT table_name, region, seq, write_time, cluster_ids[1] AS cluster_id, replay, cells
+FROM (""" + ASSEMBLE_ENTRIES_SQL + """)
+"""
+
+
 def entries_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every assembled entry as the JSON key and edit of the topic wire format."""
     good, _rejects = L.entries_to_json(L.assemble_entries(*_log(spark, folder)))
@@ -158,6 +179,34 @@ def entries_to_changes(spark: SparkSession, folder: str) -> DataFrame:
     return L.entries_to_changes(L.flatten_entries(*_log(spark, folder)))
 
 
+# One change per distinct (row, action) of an entry, numbered by first appearance.
+ENTRIES_TO_CHANGES_SQL = FLAT_LOG_SQL + """,
+a AS (SELECT *, CASE type WHEN 'Put' THEN 'INSERTONDUP' WHEN 'DeleteFamily' THEN 'DELETE' END AS action FROM f),
+g AS (SELECT batch_id, entry_no, row, action, any_value(namespace) AS schema_name, any_value(table_name) AS table_name,
+             any_value(seq) AS seq, min(pos) AS first_pos,
+             list({'name': family || '.' || decode(qualifier), 'value': value} ORDER BY pos) AS cols
+      FROM a GROUP BY batch_id, entry_no, row, action)
+SELECT batch_id, entry_no,
+       (row_number() OVER (PARTITION BY batch_id, entry_no ORDER BY first_pos) - 1)::INTEGER AS change_no,
+       schema_name, table_name, action, seq, ['ROW'] AS key_names, NULL AS before,
+       list_concat([{'index': 1, 'name': 'ROW', 'value': row}],
+                   list_transform(cols, lambda c, i: {'index': (i + 1)::INTEGER, 'name': c.name, 'value': c.value}))
+         AS after
+FROM g
+"""
+
+CHANGES_TO_CELLS_SQL = """
+WITH ch AS (""" + ENTRIES_TO_CHANGES_SQL + """),
+k AS (SELECT *, list_filter(after, lambda c: upper(c.name) = 'ROW')[1].value AS rowkey FROM ch
+      WHERE action = 'INSERTONDUP' AND len(list_filter(after, lambda c: upper(c.name) = 'ROW')) > 0),
+x AS (SELECT batch_id, entry_no, change_no, rowkey, unnest(after) AS c FROM k)
+SELECT batch_id, entry_no, change_no, c.index AS index, rowkey AS row, split_part(c.name, '.', 1) AS family,
+       encode(c.name[strpos(c.name, '.') + 1:]) AS qualifier, 1775001600000::BIGINT AS ts, 'Put' AS type,
+       c.value AS value
+FROM x WHERE upper(c.name) <> 'ROW' AND strpos(c.name, '.') > 0 AND c.value IS NOT NULL
+"""
+
+
 def changes_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert changes of the shipped log turned back into put cells."""
     changes = L.entries_to_changes(L.flatten_entries(*_log(spark, folder)))

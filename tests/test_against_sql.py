@@ -21,6 +21,10 @@ CASES = {
     "retain_versions": (tables.retain_versions, tables.RETAIN_VERSIONS_SQL),
     "bulk_load": (tables.bulk_load_job, tables.BULK_LOAD_SQL),
     "flatten_entries": (changelog.flatten_entries, changelog.FLATTEN_ENTRIES_SQL),
+    "assemble_entries": (changelog.assemble_entries, changelog.ASSEMBLE_ENTRIES_SQL),
+    "entry_log_round_trip": (changelog.entry_log_round_trip, changelog.ENTRY_LOG_ROUND_TRIP_SQL),
+    "entries_to_changes": (changelog.entries_to_changes, changelog.ENTRIES_TO_CHANGES_SQL),
+    "changes_to_cells": (changelog.changes_to_cells, changelog.CHANGES_TO_CELLS_SQL),
     "log_stats": (changelog.log_stats, changelog.LOG_STATS_SQL),
     "filter_scope": (changelog.filter_scope, changelog.FILTER_SCOPE_SQL),
     "filter_scope_tables": (changelog.filter_scope_tables, changelog.FILTER_SCOPE_TABLES_SQL),
