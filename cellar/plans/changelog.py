@@ -174,6 +174,41 @@ def entries_from_json(spark: SparkSession, folder: str) -> DataFrame:
                        "replay", "families", "cells")
 
 
+# Topic records that decode: JSON key and edit with the required fields, every cell complete, typed and base64.
+TOPIC_RECORDS_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", decode(key) AS k, decode(value) AS v FROM topic_records
+           WHERE key IS NOT NULL),
+p AS (SELECT * FROM r WHERE json_valid(k) AND json_valid(v)),
+e AS (SELECT topic, "partition", "offset",
+             json_extract_string(k, '$.tableName') AS table_name,
+             json_extract_string(k, '$.encodedRegionName') AS region,
+             TRY_CAST(json_extract_string(k, '$.sequenceId') AS BIGINT) AS seq,
+             TRY_CAST(json_extract_string(k, '$.writeTime') AS BIGINT) AS write_time,
+             json_extract_string(k, '$.clusterIds[0]') AS cluster_id,
+             coalesce(TRY_CAST(json_extract_string(v, '$.replay') AS BOOLEAN), false) AS replay,
+             from_json(json_extract(v, '$.cells'),
+                       '[{"family":"VARCHAR","qualifier":"VARCHAR","row":"VARCHAR","timestamp":"BIGINT",
+                          "type":"VARCHAR","value":"VARCHAR"}]') AS cells
+      FROM p),
+ok AS (SELECT * FROM e
+       WHERE table_name IS NOT NULL AND region IS NOT NULL AND seq IS NOT NULL AND write_time IS NOT NULL
+         AND cells IS NOT NULL
+         AND len(list_filter(cells, lambda c: c.family IS NULL OR c.qualifier IS NULL OR c."row" IS NULL
+                   OR c."timestamp" IS NULL OR c.value IS NULL
+                   OR c.type NOT IN ('Put', 'Delete', 'DeleteColumn', 'DeleteFamily', 'DeleteFamilyVersion')
+                   OR NOT regexp_full_match(c.value,
+                        '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'))) = 0)
+"""
+
+ENTRIES_FROM_JSON_SQL = TOPIC_RECORDS_SQL + """
+SELECT topic, "partition", "offset", table_name, region, seq, write_time, cluster_id, replay,
+       list_sort(list_distinct(list_transform(cells, lambda c: c.family))) AS families,
+       list_transform(cells, lambda c: {'row': encode(c."row"), 'family': c.family, 'qualifier': encode(c.qualifier),
+                                        'ts': c."timestamp", 'type': c.type, 'value': from_base64(c.value)}) AS cells
+FROM ok
+"""
+
+
 def entries_to_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Assembled entries as typed row changes."""
     return L.entries_to_changes(L.flatten_entries(*_log(spark, folder)))

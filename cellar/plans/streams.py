@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import cells as C
-from cellar.plans.changelog import FLAT_LOG_SQL, TABLE_TOPICS
+from cellar.plans.changelog import FLAT_LOG_SQL, TABLE_TOPICS, TOPIC_RECORDS_SQL
 from cellar.plans.tables import visible_cells_ctes
 from cellar.session import run_folder
 from cellar.sources.tables import SCHEMAS, read_table
@@ -131,25 +131,7 @@ SELECT namespace, table_name, row, family, qualifier, ts, value FROM an
 """
 
 # Decodable topic records as flat cells: key and value are JSON, every cell complete, typed and base64.
-CONSUME_STREAM_SQL = """
-WITH r AS (SELECT decode(key) AS k, decode(value) AS v FROM topic_records WHERE key IS NOT NULL),
-p AS (SELECT k, v FROM r WHERE json_valid(k) AND json_valid(v)),
-e AS (SELECT json_extract_string(k, '$.tableName') AS table_name,
-             json_extract_string(k, '$.encodedRegionName') AS region,
-             TRY_CAST(json_extract_string(k, '$.sequenceId') AS BIGINT) AS seq,
-             TRY_CAST(json_extract_string(k, '$.writeTime') AS BIGINT) AS write_time,
-             from_json(json_extract(v, '$.cells'),
-                       '[{"family":"VARCHAR","qualifier":"VARCHAR","row":"VARCHAR","timestamp":"BIGINT",
-                          "type":"VARCHAR","value":"VARCHAR"}]') AS cells
-      FROM p),
-ok AS (SELECT * FROM e
-       WHERE table_name IS NOT NULL AND region IS NOT NULL AND seq IS NOT NULL AND write_time IS NOT NULL
-         AND cells IS NOT NULL
-         AND len(list_filter(cells, lambda c: c.family IS NULL OR c.qualifier IS NULL OR c."row" IS NULL
-                   OR c."timestamp" IS NULL OR c.value IS NULL
-                   OR c.type NOT IN ('Put', 'Delete', 'DeleteColumn', 'DeleteFamily', 'DeleteFamilyVersion')
-                   OR NOT regexp_full_match(c.value,
-                        '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?'))) = 0),
+CONSUME_STREAM_SQL = TOPIC_RECORDS_SQL + """,
 x AS (SELECT table_name, region, seq, unnest(cells) AS c, unnest(range(len(cells))) AS pos FROM ok)
 SELECT DISTINCT
        CASE WHEN strpos(table_name, ':') > 0 THEN split_part(table_name, ':', 1) ELSE 'default' END AS namespace,
@@ -159,3 +141,16 @@ SELECT DISTINCT
        c.type AS type, from_base64(c.value) AS value, region, seq, pos::INTEGER AS pos
 FROM x
 """
+
+# Shipped cells of routed tables, for entries whose rows and qualifiers are all UTF-8 text.
+REPLICATE_VIA_TOPICS_SQL = FLAT_LOG_SQL + """,
+s AS (SELECT f.*, (row_number() OVER (PARTITION BY batch_id, entry_no ORDER BY pos) - 1)::INTEGER AS rpos
+      FROM f JOIN family_specs p ON p.namespace = f.namespace AND p.table_name = f.table_name AND p.family = f.family
+      WHERE p.scope = 1 AND f.namespace <> 'hbase'),
+t AS (SELECT batch_id, entry_no FROM s GROUP BY batch_id, entry_no
+      HAVING bool_and(try(decode("row")) IS NOT NULL AND try(decode(qualifier)) IS NOT NULL))
+SELECT DISTINCT s.namespace, s.table_name, s."row", s.family, s.qualifier, s.ts, s.type, s.value, s.region, s.seq,
+       s.rpos AS pos
+FROM s JOIN t USING (batch_id, entry_no)
+WHERE s.table_full IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profile')
+"""

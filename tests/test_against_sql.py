@@ -57,6 +57,8 @@ CASES = {
     "stream_to_sink": (streams.stream_to_sink, streams.STREAM_TO_SINK_SQL),
     "catch_up_replica": (streams.catch_up_replica, streams.CATCH_UP_REPLICA_SQL),
     "consume_stream": (streams.consume_stream, streams.CONSUME_STREAM_SQL),
+    "replicate_via_topics": (streams.replicate_via_topics, streams.REPLICATE_VIA_TOPICS_SQL),
+    "entries_from_json": (changelog.entries_from_json, changelog.ENTRIES_FROM_JSON_SQL),
     "write_jdbc": (relational.write_jdbc, relational.WRITE_JDBC_SQL),
     "read_jdbc": (relational.read_jdbc, relational.READ_JDBC_SQL),
     "load_series_to_db": (relational.load_series_to_db, relational.LOAD_SERIES_TO_DB_SQL),
