@@ -167,6 +167,22 @@ def entries_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return good.select("batch_id", "entry_no", "key", "value")
 
 
+# Entries whose rows and qualifiers are UTF-8, as the JSON key and edit of the topics.
+ENTRIES_TO_JSON_SQL = """
+WITH a AS (""" + ASSEMBLE_ENTRIES_SQL + """)
+SELECT batch_id, entry_no,
+       to_json({'clusterIds': cluster_ids, 'encodedRegionName': region, 'sequenceId': seq, 'tableName': table_name,
+                'writeTime': write_time}) AS key,
+       to_json({'cells': list_transform(cells, lambda c: {'family': c.family, 'qualifier': decode(c.qualifier),
+                                                          'row': decode(c."row"), 'timestamp': c.ts, 'type': c.type,
+                                                          'value': to_base64(c.value)}),
+                'families': list_sort(list_distinct(list_transform(cells, lambda c: c.family))),
+                'replay': replay}) AS value
+FROM a
+WHERE len(list_filter(cells, lambda c: try(decode(c."row")) IS NULL OR try(decode(c.qualifier)) IS NULL)) = 0
+"""
+
+
 def entries_from_json(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records decoded back into entries; undecodable records set aside."""
     good, _rejects = L.entries_from_json(read_table(spark, folder, "topic_records"))

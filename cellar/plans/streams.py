@@ -154,3 +154,30 @@ SELECT DISTINCT s.namespace, s.table_name, s."row", s.family, s.qualifier, s.ts,
 FROM s JOIN t USING (batch_id, entry_no)
 WHERE s.table_full IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profile')
 """
+
+# One JSON record per in-scope entry of a routed table whose rows and qualifiers are UTF-8.
+PUBLISH_STREAM_SQL = FLAT_LOG_SQL + """,
+s AS (SELECT f.* FROM f JOIN family_specs p ON p.namespace = f.namespace AND p.table_name = f.table_name
+                                        AND p.family = f.family
+      WHERE p.scope = 1 AND f.namespace <> 'hbase'),
+e AS (SELECT batch_id, entry_no, any_value(table_full) AS table_name, any_value(region) AS region,
+             any_value(seq) AS seq, any_value(write_time) AS write_time, any_value(cluster_ids) AS cluster_ids,
+             any_value(replay) AS replay,
+             list({'row': "row", 'family': family, 'qualifier': qualifier, 'ts': ts, 'type': type, 'value': value}
+                  ORDER BY pos) AS cells
+      FROM s GROUP BY batch_id, entry_no)
+SELECT DISTINCT
+       CASE table_name WHEN 'retail:basket' THEN 'basket' WHEN 'retail:price' THEN 'price'
+                       WHEN 'fleet:telemetry' THEN 'telemetry' WHEN 'profile' THEN 'profile' END AS topic,
+       region, seq,
+       to_json({'clusterIds': cluster_ids, 'encodedRegionName': region, 'sequenceId': seq, 'tableName': table_name,
+                'writeTime': write_time}) AS key,
+       to_json({'cells': list_transform(cells, lambda c: {'family': c.family, 'qualifier': decode(c.qualifier),
+                                                          'row': decode(c."row"), 'timestamp': c.ts, 'type': c.type,
+                                                          'value': to_base64(c.value)}),
+                'families': list_sort(list_distinct(list_transform(cells, lambda c: c.family))),
+                'replay': replay}) AS value
+FROM e
+WHERE table_name IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profile')
+  AND len(list_filter(cells, lambda c: try(decode(c."row")) IS NULL OR try(decode(c.qualifier)) IS NULL)) = 0
+"""

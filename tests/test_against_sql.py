@@ -59,6 +59,8 @@ CASES = {
     "consume_stream": (streams.consume_stream, streams.CONSUME_STREAM_SQL),
     "replicate_via_topics": (streams.replicate_via_topics, streams.REPLICATE_VIA_TOPICS_SQL),
     "entries_from_json": (changelog.entries_from_json, changelog.ENTRIES_FROM_JSON_SQL),
+    "entries_to_json": (changelog.entries_to_json, changelog.ENTRIES_TO_JSON_SQL),
+    "publish_stream": (streams.publish_stream, streams.PUBLISH_STREAM_SQL),
     "write_jdbc": (relational.write_jdbc, relational.WRITE_JDBC_SQL),
     "read_jdbc": (relational.read_jdbc, relational.READ_JDBC_SQL),
     "load_series_to_db": (relational.load_series_to_db, relational.LOAD_SERIES_TO_DB_SQL),
