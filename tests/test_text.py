@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from cellar.functions.columns import java_split
 from cellar.operators import text as T
