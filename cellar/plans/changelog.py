@@ -29,7 +29,7 @@ def _log(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "log_entries"), read_table(spark, folder, "log_cells")
 
 
-# Assembled cells of the shipped log (shared by the reference SQL below).
+# Assembled cells of the shipped log, shared by the SQL statements below.
 FLAT_LOG_SQL = """
 WITH c AS (SELECT DISTINCT ON (batch_id, cell_no) * FROM log_cells),
 h AS (SELECT *, coalesce(sum(cell_count) OVER (PARTITION BY batch_id ORDER BY entry_no
