@@ -123,6 +123,7 @@ def test_fixed_width_odd_records(spark):
     assert FD.records_to_json(record(spark, blank_number, 28), FRUIT_FIELDS)[1].count() == 1
     truncated = record(spark, FRUIT_TEXT[:30], 0)
     assert FD.decode_records(truncated, FRUIT_FIELDS)[1].count() == 1
+    # Made up for the test: the name's bytes deliberately corrupted into invalid UTF-8.
     invalid = spark.createDataFrame([("Q", "p", 0, FRUIT_TEXT.encode().replace("🍉".encode(), b"\xff\xfe\xfd\xfc"))],
                                     "queue string, pointer string, record_no bigint, data binary")
     assert FD.decode_records(invalid, FRUIT_FIELDS)[1].count() == 1
