@@ -13,8 +13,9 @@ is an entry in protocol-buffer wire format::
 
 Only the first cluster id is written, and no family set.
 
-Writing is distributed: entries are laid out by region and sequence id, and
-every task writes its own files straight to the target folder through
+Writing is distributed: entries are range-partitioned on (region, sequence
+id), so a region holding a large share of the log is cut across tasks and
+each file covers a contiguous run of it; every task writes its own files straight to the target folder through
 Arrow's file systems, starting a new file past ``max_file_bytes``.  A file is
 written under a temporary name and renamed when complete, and its name
 depends only on the task's partition and file number, so a retried task
@@ -206,7 +207,7 @@ def write_entry_log(entries: DataFrame, path: str, files: int, max_file_bytes: i
     if "cluster_id" not in entries.columns:
         entries = entries.withColumn("cluster_id", F.try_element_at("cluster_ids", F.lit(1)))
     laid = (entries.select("table_name", "region", "seq", "write_time", "cluster_id", "replay", "cells")
-            .repartition(files, "region").sortWithinPartitions("region", "seq"))
+            .repartitionByRange(files, "region", "seq").sortWithinPartitions("region", "seq"))
     root = path.rstrip("/")
 
     def write(batches):
