@@ -128,3 +128,27 @@ def test_feed_stream_equals_batch_export(spark, data_root, tmp_path):
                    files_per_trigger=1).run(600)
     expected, _ = records_as_json(read_table(spark, folder, "feed_fragments"), fields)
     assert rows_of(RS.read_batches(spark, out)) == rows_of(expected)
+
+
+def test_pause_and_resume_a_running_stream(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first, second = land_headers(folder, str(landing), 2)
+    os.rename(second, str(tmp_path / "later.parquet"))
+    cells, families = read_table(spark, folder, "log_cells"), read_table(spark, folder, "family_specs")
+    target = str(tmp_path / "target")
+    job = RS.replicate_stream(spark, str(landing), cells, families, target, str(tmp_path / "ckpt"),
+                              SCHEMAS["log_entries"], available_now=False)
+    job.start()
+    job.query.processAllAvailable()
+    job.pause()
+    assert not job.query.isActive
+    paused_batches = len([n for n in os.listdir(target) if n.startswith("batch=")])
+    os.rename(str(tmp_path / "later.parquet"), second)          # lands while paused
+    job.resume()
+    job.query.processAllAvailable()
+    job.pause()
+    assert len([n for n in os.listdir(target) if n.startswith("batch=")]) == paused_batches + 1
+    expected = RS.replication_cells(read_table(spark, folder, "log_entries"), cells, families).distinct()
+    assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
