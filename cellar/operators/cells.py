@@ -58,10 +58,12 @@ def put_versions(cells: DataFrame) -> DataFrame:
                .groupBy(*COLUMN_KEY, "ts")
                .agg(F.max(F.struct("seq", "pos")).alias("w"))
                .select(*COLUMN_KEY, "ts", "w.seq", "w.pos"))
-    exact = (cells.filter(F.col("type").isin("Delete", "DeleteFamilyVersion"))
-             .select(*[F.col(c).alias("m_" + c) for c in FAMILY_KEY],
-                     F.col("ts").alias("m_ts"),
-                     F.when(F.col("type") == "Delete", F.col("qualifier")).alias("m_qualifier"))
+    exact = (marker_types(cells)
+             .filter(F.array_contains("types", "Delete") | F.array_contains("types", "DeleteFamilyVersion"))
+             .select(*FAMILY_KEY, "qualifier", "ts",
+                     F.explode(F.filter("types", lambda t: t.isin("Delete", "DeleteFamilyVersion"))).alias("t"))
+             .select(*[F.col(c).alias("m_" + c) for c in FAMILY_KEY], F.col("ts").alias("m_ts"),
+                     F.when(F.col("t") == "Delete", F.col("qualifier")).alias("m_qualifier"))
              .distinct())
     cond = [winners[c] == exact["m_" + c] for c in FAMILY_KEY] + [winners["ts"] == exact["m_ts"]]
     hit = exact["m_qualifier"].isNull() | (exact["m_qualifier"] == winners["qualifier"])
@@ -90,11 +92,28 @@ def cond_and(conds: list[Column]) -> Column:
     return out
 
 
+def marker_types(cells: DataFrame) -> DataFrame:
+    """Every marker coordinate ``COLUMN_KEY, ts`` with the set of marker ``types`` there (at most four).
+
+    The three marker uses filter on ``types``, an aggregate output that no
+    filter can be pushed beneath, and the key columns are required non-null
+    here (markers with a null coordinate hide nothing), so no join adds a
+    filter of its own below the aggregation.  Their plans therefore share it
+    and Spark reuses its shuffle: the cell table is scanned for markers once,
+    not three times.  Keyed by the whole coordinate, so a hot row spreads.
+    """
+    keyed = F.col("type") != "Put"
+    for c in COLUMN_KEY + ["ts"]:
+        keyed = keyed & F.col(c).isNotNull()
+    return cells.filter(keyed).groupBy(*COLUMN_KEY, "ts").agg(F.collect_set("type").alias("types"))
+
+
 def range_markers(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Newest DeleteFamily time per family and newest DeleteColumn time per column."""
-    family = (cells.filter(F.col("type") == "DeleteFamily")
+    markers = marker_types(cells)
+    family = (markers.filter(F.array_contains("types", "DeleteFamily"))
               .groupBy(*FAMILY_KEY).agg(F.max("ts").alias("family_deleted_ts")))
-    column = (cells.filter(F.col("type") == "DeleteColumn")
+    column = (markers.filter(F.array_contains("types", "DeleteColumn"))
               .groupBy(*COLUMN_KEY).agg(F.max("ts").alias("column_deleted_ts")))
     return family, column
 
