@@ -43,8 +43,8 @@ def read_published(spark: SparkSession, topics: str) -> DataFrame:
 
 
 def consume_stream(spark: SparkSession, records_folder: str, target: str, rejects: str, checkpoint: str,
-                   available_now: bool = True, name: str = "topic_records", recursive: bool = False
-                   ) -> RS.StreamJob:
+                   available_now: bool = True, name: str = "topic_records", recursive: bool = False,
+                   files_per_trigger: int | None = None) -> RS.StreamJob:
     """Decode topic records into cells and append them to ``target``; undecodable records go to ``rejects``.
 
     Records are the files ``<name>*.parquet`` under ``records_folder``
@@ -59,7 +59,7 @@ def consume_stream(spark: SparkSession, records_folder: str, target: str, reject
         RS.write_batch(cells.distinct(), target, batch_id)
         RS.write_batch(bad, rejects, batch_id)
         batch.unpersist()
-    source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, recursive=recursive)
+    source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, files_per_trigger, recursive=recursive)
     return RS.StreamJob(source, handle, checkpoint, "consume", available_now)
 
 

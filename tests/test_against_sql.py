@@ -87,3 +87,22 @@ def test_job_matches_sql(spark, data_root, tables_folder, name):
     expected = con.sql(sql)
     assert [c.lower() for c in got.columns] == [c.lower() for c in expected.columns]
     assert rows_of(got) == sql_rows(con, sql)
+
+
+
+def test_scan_table_text_matches_sql_where_text_is_valid(spark, data_root):
+    """Cells whose bytes are valid UTF-8 decode as DuckDB decodes them; the others carry U+FFFD."""
+    folder = os.path.join(data_root, "sf0.01")
+    con = _duck(folder)
+    decoded = tables.VISIBLE_CELLS_SQL + """
+    SELECT namespace, table_name, row, family, try(decode(qualifier)) AS qualifier, try(decode(value)) AS value
+    FROM n
+    """
+    rows = con.sql(decoded).fetchall()
+    valid = {(r[0], r[1], bytes(r[2]), r[3], r[4], r[5]) for r in rows if r[4] is not None and r[5] is not None}
+    invalid = sum(1 for r in rows if r[4] is None or r[5] is None)
+    got = {(r["namespace"], r["table_name"], bytes(r["row"]), r["family"], r["qualifier"], r["value"])
+           for r in tables.scan_table(spark, folder).collect()}
+    assert valid <= got
+    assert len(got) == len(valid) + invalid
+    assert all("\ufffd" in (g[4] + g[5]) for g in got - valid)

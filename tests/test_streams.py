@@ -152,3 +152,29 @@ def test_pause_and_resume_a_running_stream(spark, data_root, tmp_path):
     assert len([n for n in os.listdir(target) if n.startswith("batch=")]) == paused_batches + 1
     expected = RS.replication_cells(read_table(spark, folder, "log_entries"), cells, families).distinct()
     assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
+
+
+def test_consume_stream_resumes_and_ignores_repeats(spark, data_root, tmp_path):
+    from cellar.operators import changelog as L
+    folder = os.path.join(data_root, "sf0.001")
+    table = pq.read_table(os.path.join(folder, "topic_records.parquet"))
+    offsets = sorted(table.column("offset").to_pylist())
+    middle = offsets[len(offsets) // 2]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    first = str(landing / "topic_records-0.parquet")
+    pq.write_table(table.filter(pc.less(table["offset"], middle)), first)
+    later = table.filter(pc.greater_equal(table["offset"], middle))
+    target, ckpt = str(tmp_path / "target"), str(tmp_path / "ckpt")
+
+    def run():
+        TS.consume_stream(spark, str(landing), target, str(tmp_path / "rejects"), ckpt, files_per_trigger=1).run(600)
+
+    run()
+    pq.write_table(later, str(landing / "topic_records-1.parquet"))
+    run()                                                      # resumes with the new file only
+    shutil.copy(first, str(landing / "topic_records-2.parquet"))
+    run()                                                      # records delivered again
+    assert len([n for n in os.listdir(target) if n.startswith("batch=")]) == 3
+    cells, _ = L.records_to_cells(read_table(spark, folder, "topic_records"))
+    assert rows_of(RS.read_target(spark, target)) == rows_of(cells.distinct())
