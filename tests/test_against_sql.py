@@ -106,3 +106,28 @@ def test_scan_table_text_matches_sql_where_text_is_valid(spark, data_root):
     assert valid <= got
     assert len(got) == len(valid) + invalid
     assert all("\ufffd" in (g[4] + g[5]) for g in got - valid)
+
+
+def test_scan_columns_matches_sql_where_text_is_valid(spark, data_root):
+    """retail:basket as flat rows: values that are valid UTF-8 equal DuckDB's; others carry U+FFFD."""
+    folder = os.path.join(data_root, "sf0.01")
+    con = _duck(folder)
+    flat = tables.VISIBLE_CELLS_SQL + """
+    , b AS (SELECT * FROM n WHERE namespace = 'retail' AND table_name = 'basket')
+    SELECT row, max(CASE WHEN family = 'cf' AND qualifier = 'total'::BLOB THEN try(decode(value)) END) AS total,
+           max(CASE WHEN family = 'cf' AND qualifier = 'total'::BLOB THEN 1 ELSE 0 END) AS has_total,
+           max(CASE WHEN family = 'cf' AND qualifier = 'status'::BLOB THEN try(decode(value)) END) AS status,
+           max(CASE WHEN family = 'cf' AND qualifier = 'status'::BLOB THEN 1 ELSE 0 END) AS has_status
+    FROM b GROUP BY row
+    """
+    expected = {bytes(r[0]): r[1:] for r in con.sql(flat).fetchall()}
+    got = {bytes(r["row"]): (r["total"], r["status"]) for r in tables.scan_columns(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for row, (total, has_total, status, has_status) in expected.items():
+        for mine, theirs, present in [(got[row][0], total, has_total), (got[row][1], status, has_status)]:
+            if not present:
+                assert mine is None
+            elif theirs is not None:
+                assert mine == theirs
+            else:
+                assert "�" in mine
