@@ -36,16 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local-mode session without the setting gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    current = jdir.get() if jdir.isDefined() else None
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = current
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="cellar-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if current is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
