@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, records
+from cellar.llm import bpe, language, mixing, quality, records, shingle_join, topk, vector_dedup
 from cellar.sources.tables import table_path
 
 #: Vocabulary file within the folder that TOKENIZER_DIR names.
@@ -38,3 +38,54 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     index = records.write_records(_table(spark, folder, "documents"), _tokenizer(spark), END_ID)
     return records.read_records(records.with_starts(index)).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding, the five others with the highest integer inner product."""
+    vectors = _table(spark, folder, "embeddings").filter(topk.is_usable(F.col("embedding"))).select(
+        F.col("vec_id").alias("id"), "label",
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("bigint")).alias("weights"))
+    found = topk.top_k(vectors, vectors.filter("id % 50 = 0"), k=5, near=["label"])
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is at least 0.98."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return vector_dedup.near_duplicate_vectors(vectors).withColumnRenamed("id", "vec_id")
+
+
+#: Weights among siblings; what is not named weighs 1.
+MIX_WEIGHTS = {"long": 2.0, "short": 1.0, "long/en": 4.0, "short/en": 4.0, "long/de": 2.0, "long/fr": 2.0}
+
+
+def mix_levels() -> list:
+    """Domain (by length of text), language and source of a document."""
+    return [F.when(F.length("text") >= 5000, "long").otherwise("short"), F.col("lang"), F.col("source")]
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose documents and their number of epochs so that domains, languages and sources meet their weights."""
+    chosen = mixing.mix(_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS)
+    return chosen.select("doc_id", "lang", "source", "copies")
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a model that never saw a fifth of them."""
+    docs = _table(spark, folder, "documents")
+    model = language.fit_on(docs.select("doc_id", "text", "lang"), ~_held_out())
+    return language.identify(docs.select("doc_id", _held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones and from confident guesses about the others."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are at least 80 % alike."""
+    return shingle_join.similar_texts(_table(spark, folder, "documents"))
