@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, language, mixing, quality, records, shingle_join, topk, vector_dedup
+from cellar.llm import bpe, language, mixing, quality, records, shingle_join, suffix_dedup, topk, vector_dedup
 from cellar.sources.tables import table_path
 
 #: Vocabulary file within the folder that TOKENIZER_DIR names.
@@ -20,13 +20,14 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _tokenizer(spark: SparkSession):
+def load_vocabulary(spark: SparkSession):
+    """The vocabulary of the jobs, shipped to the workers."""
     return bpe.load_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    tokenizer = _tokenizer(spark)
+    tokenizer = load_vocabulary(spark)
     docs = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
     return docs.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer)).select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
@@ -35,7 +36,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token records and report each one as read back from the files."""
-    index = records.write_records(_table(spark, folder, "documents"), _tokenizer(spark), END_ID)
+    index = records.write_records(_table(spark, folder, "documents"), load_vocabulary(spark), END_ID)
     return records.read_records(records.with_starts(index)).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -89,3 +90,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are at least 80 % alike."""
     return shingle_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    return suffix_dedup.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
