@@ -32,6 +32,7 @@ _STEPS = {(i, j): next(s for s in range(4, 4 + CYCLE) if (i + s) % CYCLE in COVE
           for i in range(CYCLE) for j in range(i, CYCLE)}
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
+_LAST_SIX = np.uint64(2 ** 48 - 1)  # bytes of a big-endian word
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def _classes(*keys: np.ndarray) -> np.ndarray:
 def repeated_windows(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Which of the windows at ``starts`` equal another one of them.
 
-    A window's first 10 bytes and last 8 are compared as they are; ranks of the cover sample compare the rest.
+    A window's first 10 bytes and last 6 are compared as they are; ranks of the cover sample compare the rest.
     """
     if len(starts) < 2:
         return np.zeros(len(starts), dtype=bool)
@@ -89,8 +90,8 @@ def repeated_windows(text: np.ndarray, starts: np.ndarray, length: int = LENGTH)
         after = np.where(beyond < cover[-1], place[beyond], 0)
         rank = np.unique(rank * (int(rank.max()) + 1) + rank[after], return_inverse=True)[1]
         covered += shift
-    edges = _classes(words[starts].astype(np.uint64), words[starts + 2].astype(np.uint64),
-                     words[starts + length - 16].astype(np.uint64), words[starts + length - 8].astype(np.uint64))
+    ends = (words[starts + 8].astype(np.uint64) & ~_LAST_SIX) | (words[starts + length - 8].astype(np.uint64) & _LAST_SIX)
+    edges = _classes(words[starts].astype(np.uint64), ends)
     keys, top = edges * (int(rank.max()) + 1), np.zeros(len(starts), dtype=bool)
     members = [np.flatnonzero(starts % CYCLE == i) for i in range(CYCLE)]
     for (i, j), step in _STEPS.items():
@@ -139,17 +140,20 @@ def _bytes(text: str) -> np.ndarray:
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, text in zip(batch["doc_id"], batch["text"]):
-            anchor, first, last = anchor_runs(_bytes(text))
-            yield pd.DataFrame({"anchor": anchor, "doc_id": doc, "first": first, "last": last})
+        found = [anchor_runs(_bytes(text)) for text in batch["text"]]
+        if found:
+            anchor, first, last = (np.concatenate(x) for x in zip(*found))
+            yield pd.DataFrame({"anchor": anchor, "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                                "first": first, "last": last})
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"]):
-            data = text.encode("utf-8", "surrogatepass")
-            yield pd.DataFrame({"anchor": [r["anchor"] for r in runs], "doc_id": doc, "first": [r["first"] for r in runs],
-                                "slice": [data[r["first"]:r["last"] + LENGTH] for r in runs]})
+        if len(batch):
+            columns = {c: np.concatenate(batch[c].to_list()) for c in ("anchor", "first")}
+            slices = [data[i:j + LENGTH] for text, first, last in zip(batch["text"], batch["first"], batch["last"])
+                      for data in [text.encode("utf-8", "surrogatepass")] for i, j in zip(first.tolist(), last.tolist())]
+            yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), batch["first"].map(len)), "slice": slices})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,6 +197,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = stored(texts.join(others, "doc_id", "left_anti").mapInPandas(_runs, "anchor bigint, doc_id bigint, first int, last int"), "runs")
     again = runs.groupBy("anchor").count().filter("count > 1").select("anchor")
     live = runs.join(again, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
+    live = live.select("doc_id", "runs.anchor", "runs.first", "runs.last")
     slices = stored(texts.join(live, "doc_id").mapInPandas(_slices, "anchor bigint, doc_id bigint, first int, slice binary")
                     .withColumn("hash", F.xxhash64("slice")), "slices")
 
