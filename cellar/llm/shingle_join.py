@@ -6,7 +6,8 @@ n-grams among the first third of each (the prefix), so only prefixes are indexed
 1. Texts with equal sets become one.  Texts with too few prefix n-grams that occur elsewhere drop out.
 2. Texts with the same first or last n-gram are compared with one of them.  This joins most members of a large
    group of copies with few comparisons.
-3. T-occurrence search finds the pairs that are left, between texts not yet joined.  Each text merges its short
+3. Texts whose n-grams mostly occur nowhere else drop out, however many share one passage.  For the rest,
+   T-occurrence search over the rarest n-grams finds the pairs between texts not yet joined.  Each text merges its short
    inverted lists with a heap, looks candidates up in the long ones by binary search (DivideSkip), and keeps those that
    occur often enough.  Lists are cut by document into parts, each searched by itself.
 4. Every candidate pair is compared n-gram by n-gram.
@@ -22,7 +23,7 @@ from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellar.llm.components import connected_components
@@ -103,8 +104,7 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    def linked(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    def linked(x: np.ndarray, y: np.ndarray) -> bool:
         both = len(np.intersect1d(x, y, assume_unique=True))
         return 100 * both >= PERCENT * (len(x) + len(y) - both)
     return pd.Series([linked(x, y) for x, y in zip(a, b)], dtype=bool)
@@ -134,35 +134,46 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     equal = stored(found.filter("n > 0").groupBy("n", "key").agg(F.min("doc_id").alias("rep")), "equal")
 
     postings = (found.join(equal.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-                .select(F.col("doc_id").alias("doc"), "n", F.explode("prefix").alias("gram")).repartition("gram"))
+                .select(F.col("doc_id").alias("doc"), "n", F.size("prefix").alias("size"), F.explode("prefix").alias("gram")).repartition("gram"))
     shared = postings.groupBy("gram").count().filter("count > 1").select("gram")
     shared = stored(postings.join(shared, "gram", "left_semi"), "shared")
     # A partner may be smaller by a fifth.
     least = F.floor(F.lit(1) + F.floor(F.ceil(F.col("n") * PERCENT / 100) / 10)).cast("int")
-    likely = stored(shared.groupBy(F.col("doc").alias("doc_id"), "n").count().filter(F.col("count") >= least).select("doc_id"), "likely")
+    likely = stored(shared.groupBy(F.col("doc").alias("doc_id"), "n", "size").count().filter(F.col("count") >= least)
+                    .select("doc_id", (F.col("size") - F.col("count")).alias("own")), "likely")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({"doc": batch["doc_id"], "first": [int(s[:1].view(np.int64)[0]) for s in sets],
-                                "last": [int(s[-1:].view(np.int64)[0]) for s in sets], "grams": [s.tobytes() for s in sets]})
+                                "last": [int(s[-1:].view(np.int64)[0]) for s in sets], "grams": [s.view(np.int64) for s in sets]})
 
-    sets = stored(docs.join(likely, "doc_id", "left_semi").mapInPandas(whole, "doc bigint, first bigint, last bigint, grams binary"), "sets")
+    sets = stored(docs.join(likely.select("doc_id"), "doc_id", "left_semi").mapInPandas(whole, "doc bigint, first bigint, last bigint, grams array<bigint>"), "sets")
 
     def links(pairs: DataFrame) -> DataFrame:
         grams = sets.select(F.col("doc").alias("a"), F.col("grams").alias("grams_a"))
         pairs = pairs.join(grams, "a").join(grams.toDF("b", "grams_b"), "b")
         return pairs.filter(F.pandas_udf(_linked, "boolean")("grams_a", "grams_b")).select("a", "b")
 
-    ends = sets.select("doc", F.explode(F.array("first", "last")).alias("gram"))
-    heads = ends.groupBy("gram").agg(F.min("doc").alias("b"))
+    # A text with few n-grams of its own is closest to what its copies have in common.
+    ends = (sets.select("doc", F.explode(F.array("first", "last")).alias("gram"))
+            .join(likely.withColumnRenamed("doc_id", "doc"), "doc"))
+    heads = ends.groupBy("gram").agg(F.min(F.struct("own", "doc")).getField("doc").alias("b"))
     near = stored(links(ends.join(heads, "gram").select(F.col("doc").alias("a"), "b").filter("a != b").distinct()), "near")
     joined = connected_components(near).withColumnRenamed("node", "doc")
 
-    lists = (shared.join(likely.select(F.col("doc_id").alias("doc")), "doc", "left_semi").join(joined, "doc", "left")
-             .withColumn("component", F.coalesce("component", "doc")))
-    open_ = lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("gram")
-    lists = stored(lists.join(open_, "gram", "left_semi"), "open")
+    # All n-grams of these texts: four fifths must occur in another one.  The rarest come first in a new prefix.
+    grams = sets.select("doc", F.size("grams").alias("n"), F.explode("grams").alias("gram")).repartition("gram")
+    common = grams.join(grams.groupBy("gram").agg(F.count("*").alias("length")).filter("length > 1"), "gram")
+    rarest, whole_text = Window.partitionBy("doc").orderBy("length", "gram"), Window.partitionBy("doc")
+    required = F.ceil(F.col("n") * PERCENT / 100)
+    common = common.withColumn("found", F.count("*").over(whole_text)).withColumn("place", F.col("n") - F.col("found") + F.row_number().over(rarest))
+    lists = stored(common.filter((F.col("found") >= required) & (F.col("place") <= F.col("n") - required + 1 + F.floor(F.col("n") / 10)))
+                   .select("doc", "n", "gram"), "lists")
+    lists = lists.join(joined, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    open_ = (lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("gram"))
+    lists = stored(lists.join(open_, "gram"), "open")
     inverted = lists.groupBy("gram", "component", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).alias("part")).agg(F.sort_array(F.collect_list("doc")).alias("docs"))
     asked = lists.select("gram", F.col("doc").alias("a"), F.col("component").alias("own"), least.alias("least"))
     gathered = asked.join(inverted, "gram").filter("own < component").select("a", "part", "least", "docs")
