@@ -43,7 +43,7 @@ def java_split(c: Column | str, sep: str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     pattern = _regex_literal(sep)
-    stripped = F.regexp_replace(c, f"({pattern})+$", "")
+    stripped = F.regexp_replace(c, rf"({pattern})+\z", "")
     return (F.when(c == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, pattern, -1)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellar.operators import changelog as L
 from cellar.operators import topics as TP
 from cellar.session import run_folder
+from cellar.sources import store
 from cellar.sources.entrylog import read_entry_log, write_entry_log
 from cellar.sources.tables import read_table
 
@@ -25,6 +26,11 @@ CONSUMER_GROUP = "replica-apply"
 log = logging.getLogger(__name__)
 
 
+def _set_aside(spark: SparkSession, job: str, rejects: DataFrame) -> None:
+    """Write what a job rejects to ``rejects`` in its run folder."""
+    store.write_version(rejects, run_folder(spark, job) + "/rejects", replace=True)
+
+
 def _log(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "log_entries"), read_table(spark, folder, "log_cells")
 
@@ -109,7 +115,8 @@ WHERE f.table_full IN ('retail:basket', 'profile') GROUP BY batch_id, entry_no
 
 def route_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Topic of every shipped header by its table name; unmapped headers are set aside."""
-    routed, _rejects = L.route_topics(read_table(spark, folder, "log_entries"), TABLE_TOPICS, by="table_name")
+    routed, rejects = L.route_topics(read_table(spark, folder, "log_entries"), TABLE_TOPICS, by="table_name")
+    _set_aside(spark, "route_topics", rejects)
     return routed.select("batch_id", "entry_no", "table_name", "topic")
 
 
@@ -125,7 +132,8 @@ def route_topics_by_namespace(spark: SparkSession, folder: str) -> DataFrame:
     """Topic of every shipped header by its namespace."""
     from cellar.functions.columns import namespace_of
     headers = read_table(spark, folder, "log_entries").withColumn("namespace", namespace_of("table_name"))
-    routed, _rejects = L.route_topics(headers, NAMESPACE_TOPICS, by="namespace")
+    routed, rejects = L.route_topics(headers, NAMESPACE_TOPICS, by="namespace")
+    _set_aside(spark, "route_topics_by_namespace", rejects)
     return routed.select("batch_id", "entry_no", "namespace", "topic")
 
 
@@ -163,7 +171,8 @@ FROM (""" + ASSEMBLE_ENTRIES_SQL + """)
 
 def entries_to_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every assembled entry as the JSON key and edit of the topic wire format."""
-    good, _rejects = L.entries_to_json(L.assemble_entries(*_log(spark, folder)))
+    good, rejects = L.entries_to_json(L.assemble_entries(*_log(spark, folder)))
+    _set_aside(spark, "entries_to_json", rejects)
     return good.select("batch_id", "entry_no", "key", "value")
 
 
@@ -185,7 +194,8 @@ WHERE len(list_filter(cells, lambda c: try(decode(c."row")) IS NULL OR try(decod
 
 def entries_from_json(spark: SparkSession, folder: str) -> DataFrame:
     """Topic records decoded back into entries; undecodable records set aside."""
-    good, _rejects = L.entries_from_json(read_table(spark, folder, "topic_records"))
+    good, rejects = L.entries_from_json(read_table(spark, folder, "topic_records"))
+    _set_aside(spark, "entries_from_json", rejects)
     return good.select("topic", "partition", "offset", "table_name", "region", "seq", "write_time", "cluster_id",
                        "replay", "families", "cells")
 
@@ -261,7 +271,8 @@ FROM x WHERE upper(c.name) <> 'ROW' AND strpos(c.name, '.') > 0 AND c.value IS N
 def changes_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert changes of the shipped log turned back into put cells."""
     changes = L.entries_to_changes(L.flatten_entries(*_log(spark, folder)))
-    cells, _rejects = L.changes_to_cells(changes, NOW_MS)
+    cells, rejects = L.changes_to_cells(changes, NOW_MS)
+    _set_aside(spark, "changes_to_cells", rejects)
     return cells
 
 

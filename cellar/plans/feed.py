@@ -85,7 +85,7 @@ def fixed_width_to_json(spark: SparkSession, folder: str) -> DataFrame:
 def json_tagged(fragments: DataFrame, fields: DataFrame) -> DataFrame:
     """JSON rows of every queue named in the field metadata, tagged ``_reject``."""
     out = None
-    for queue in sorted(r[0] for r in fields.select("queue").distinct().limit(FD.MAX_FIELDS).collect()):
+    for queue in sorted(r[0] for r in fields.select("queue").distinct().collect()):
         records = FD.merge_fragments(fragments.filter(F.col("queue") == queue), fields)
         tagged = FD.json_tagged(records.drop("n_fragments"), FD.queue_fields(fields, queue))
         out = tagged if out is None else out.unionByName(tagged)

@@ -18,31 +18,21 @@ from cellar.streaming import feed as FS
 from cellar.streaming import replication as RS
 from cellar.streaming import topics as TS
 
-STREAM_TIMEOUT_S = 3600
-
-
-def _headers(folder: str) -> str:
-    """The landing folder itself: streams pick their files by name in it."""
-    return folder
-
-
 def replicate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live replication job drained over the shipped log: the cells appended to the target."""
     run = run_folder(spark, "replicate_stream")
-    job = RS.replicate_stream(spark, _headers(folder), read_table(spark, folder, "log_cells"),
-                              read_table(spark, folder, "family_specs"), run + "/target", run + "/checkpoint",
+    job = RS.replicate_stream(spark, folder, read_table(spark, folder, "family_specs"), run + "/target", run + "/checkpoint",
                               SCHEMAS["log_entries"])
-    job.run(STREAM_TIMEOUT_S)
+    job.run()
     return RS.read_target(spark, run + "/target")
 
 
 def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every in-scope entry published as a JSON record on its table's topic."""
     run = run_folder(spark, "publish_stream")
-    job = TS.publish_stream(spark, _headers(folder), read_table(spark, folder, "log_cells"),
-                            read_table(spark, folder, "family_specs"), TABLE_TOPICS, run + "/topics",
+    job = TS.publish_stream(spark, folder, read_table(spark, folder, "family_specs"), TABLE_TOPICS, run + "/topics",
                             run + "/rejects", run + "/checkpoint", SCHEMAS["log_entries"])
-    job.run(STREAM_TIMEOUT_S)
+    job.run()
     return TS.read_published(spark, run + "/topics")
 
 
@@ -51,20 +41,19 @@ def consume_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "consume_stream")
     job = TS.consume_stream(spark, folder, run + "/target", run + "/rejects",
                             run + "/checkpoint")
-    job.run(STREAM_TIMEOUT_S)
+    job.run()
     return RS.read_target(spark, run + "/target")
 
 
 def replicate_via_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the shipped log to topics, consume them as a stream, and return the target's cells."""
     run = run_folder(spark, "replicate_via_topics")
-    publish = TS.publish_stream(spark, _headers(folder), read_table(spark, folder, "log_cells"),
-                                read_table(spark, folder, "family_specs"), TABLE_TOPICS, run + "/topics",
+    publish = TS.publish_stream(spark, folder, read_table(spark, folder, "family_specs"), TABLE_TOPICS, run + "/topics",
                                 run + "/publish_rejects", run + "/publish_checkpoint", SCHEMAS["log_entries"])
-    publish.run(STREAM_TIMEOUT_S)
+    publish.run()
     consume = TS.consume_stream(spark, run + "/topics", run + "/target", run + "/consume_rejects",
                                 run + "/consume_checkpoint", name="", recursive=True)
-    consume.run(STREAM_TIMEOUT_S)
+    consume.run()
     return RS.read_target(spark, run + "/target")
 
 
@@ -77,9 +66,9 @@ def stream_to_sink(spark: SparkSession, folder: str) -> DataFrame:
         RS.write_batch(batch, seen, batch_id)
         RS.log_entries_sink(batch, batch_id)
 
-    job = RS.stream_to_sink(spark, _headers(folder), read_table(spark, folder, "log_cells"), run + "/checkpoint",
+    job = RS.stream_to_sink(spark, folder, read_table(spark, folder, "log_cells"), run + "/checkpoint",
                             SCHEMAS["log_entries"], sink=record_and_log)
-    job.run(STREAM_TIMEOUT_S)
+    job.run()
     schema = "batch_id bigint, entry_no int, table_name string, region string, seq bigint, n_cells int"
     return RS.read_batches(spark, seen, schema)
 
@@ -98,7 +87,7 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "feed_stream")
     job = FS.feed_stream(spark, folder, read_table(spark, folder, "feed_fields"),
                          run + "/json", run + "/rejects", run + "/checkpoint")
-    job.run(STREAM_TIMEOUT_S)
+    job.run()
     return RS.read_batches(spark, run + "/json",
                            "queue string, pointer string, record_no bigint, json string").select(
         "queue", "pointer", F.col("record_no").cast("long"), "json")

@@ -2,10 +2,9 @@
 
 The shipped log arrives as files of batch headers (``log_entries*.parquet``)
 beside files of cell blocks (``log_cells*.parquet``) in a landing folder.  A
-stream reads the headers; each micro-batch is assembled against the cell
-files shipped with its own header files (or, when a pair is missing, the cell
-table semi-joined on the batch ids in hand), filtered to the peer's scope and
-appended to the target.
+stream reads the headers; each micro-batch is assembled against the cells of
+its batches, in whichever files they landed, filtered to the peer's scope and
+appended to the target.  A shipment's cells land before its headers.
 
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
 named by its batch id, replacing a partial write of the same id, so a
@@ -29,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
-from cellar.operators.sizing import broadcast_if_small
 from cellar.sources import store
 from cellar.sources.tables import SCHEMAS
 
@@ -47,47 +45,18 @@ def replication_cells(headers: DataFrame, cells: DataFrame, families: DataFrame)
 
 HEADER_FILE = "log_entries"
 CELL_FILE = "log_cells"
-MAX_PAIRED_FILES = 10_000
 
 
-def batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cell blocks of the batches in ``batch_headers`` only (semi join on batch id)."""
-    ids = batch_headers.select("batch_id").distinct()
-    return cells.join(broadcast_if_small(ids), on="batch_id", how="left_semi")
-
+def micro_batch_cells(batch_headers: DataFrame, landing: str) -> DataFrame:
+    """Cells of the batches in a micro-batch, from all cell files that have landed.
 
-def paired_cell_files(spark: SparkSession, header_files: list[str]) -> list[str] | None:
-    """The cell-block files shipped beside the given header files, or None if any is missing.
-
-    A shipment lands as ``log_entries<suffix>.parquet`` beside
-    ``log_cells<suffix>.parquet``.
-    """
-    paired = []
-    for path in header_files:
-        folder, _, name = path.rpartition("/")
-        if HEADER_FILE not in name:
-            return None
-        cell_path = f"{folder}/{name.replace(HEADER_FILE, CELL_FILE, 1)}"
-        if not store.exists(spark, cell_path):
-            return None
-        paired.append(cell_path)
-    return sorted(set(paired))
-
-
-def micro_batch_cells(batch_headers: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells of the batches in a micro-batch, read from the files shipped with its headers.
-
-    Only the paired cell files are read, so a long-running stream does not
-    rescan earlier shipments; when a header file has no pair, the whole cell
-    table is semi-joined on the batch ids instead.
+    The range of batch ids in hand is pushed down to the files, so those of earlier shipments are skipped by their statistics.
     """
     spark = batch_headers.sparkSession
-    if "_file" in batch_headers.columns:
-        files = [r[0] for r in batch_headers.select("_file").distinct().limit(MAX_PAIRED_FILES + 1).collect()]
-        paired = paired_cell_files(spark, files) if len(files) <= MAX_PAIRED_FILES else None
-        if paired:
-            return batch_cells(batch_headers, spark.read.schema(SCHEMAS["log_cells"]).parquet(*paired))
-    return batch_cells(batch_headers, cells)
+    cells = spark.read.schema(SCHEMAS["log_cells"]).parquet(f"{landing.rstrip('/')}/{CELL_FILE}*.parquet")
+    ids = batch_headers.select("batch_id").distinct()
+    low, high = ids.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return cells.filter(F.col("batch_id").between(low, high)).join(ids, on="batch_id", how="left_semi")
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -154,38 +123,41 @@ class StreamJob:
     def run(self, timeout_s: int | None = None) -> None:
         """Start, drain and wait; raise the query's error if a batch failed."""
         self.start()
-        self.query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            self.query.awaitTermination()
+        elif not self.query.awaitTermination(timeout_s):
+            self.pause()
+            raise TimeoutError(f"stream {self.name} was stopped after {timeout_s} s with input left")
         if self.query.exception() is not None:
             raise RuntimeError(f"stream {self.name} failed: {self.query.exception()}")
 
 
 def landed_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_trigger: int | None = None,
-                  recursive: bool = False, with_file: bool = False) -> Callable[[], DataFrame]:
-    """A file stream over the Parquet files ``<name>*.parquet`` landing in ``folder``.
+                  recursive: bool = False) -> Callable[[], DataFrame]:
+    """A file stream over the tables ``<name>*.parquet`` landing in ``folder``, each a file or a folder of part files.
 
-    ``with_file`` adds ``_file``, the path each row was read from.
+    ``recursive`` finds such files at any depth instead.
     """
     def source() -> DataFrame:
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-        if recursive:
-            reader = reader.option("recursiveFileLookup", "true")
+        reader = spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        df = reader.parquet(folder)
-        return df.select("*", F.col("_metadata.file_path").alias("_file")) if with_file else df
+        if recursive:
+            return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(folder)
+        return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     return source
 
 
-def replicate_stream(spark: SparkSession, landing: str, cells: DataFrame, families: DataFrame, target: str,
+def replicate_stream(spark: SparkSession, landing: str, families: DataFrame, target: str,
                      checkpoint: str, header_schema: str, available_now: bool = True,
                      files_per_trigger: int | None = None) -> StreamJob:
     """The live replication job: shipped headers in, scoped cells appended to ``target``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        out = replication_cells(batch, micro_batch_cells(batch, cells), families).distinct()
+        out = replication_cells(batch, micro_batch_cells(batch, landing), families).distinct()
         write_batch(out, target, batch_id)
         batch.unpersist()
-    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger, with_file=True),
+    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger),
                      handle, checkpoint, "replicate", available_now)
 
 
@@ -205,15 +177,15 @@ def log_entries_sink(batch: DataFrame, batch_id: int) -> None:
     batch.foreachPartition(emit)
 
 
-def stream_to_sink(spark: SparkSession, landing: str, cells: DataFrame, checkpoint: str, header_schema: str,
+def stream_to_sink(spark: SparkSession, landing: str, checkpoint: str, header_schema: str,
                    sink: Callable[[DataFrame, int], None] = log_entries_sink, available_now: bool = True,
                    files_per_trigger: int | None = None) -> StreamJob:
     """Hand each micro-batch of assembled entries (with ``n_cells``) to ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        sized = L.entry_sizes(batch, micro_batch_cells(batch, cells)).select(
+        sized = L.entry_sizes(batch, micro_batch_cells(batch, landing)).select(
             "batch_id", "entry_no", "table_name", "region", "seq", "n_cells")
         sink(sized, batch_id)
         batch.unpersist()
-    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger, with_file=True),
+    return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger),
                      handle, checkpoint, "stream_to_sink", available_now)

@@ -12,24 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
-from cellar.sources import store
 from cellar.streaming import replication as RS
 
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
 
-def publish_stream(spark: SparkSession, landing: str, cells: DataFrame, families: DataFrame,
+def publish_stream(spark: SparkSession, landing: str, families: DataFrame,
                    mapping: dict[str, str], topics: str, rejects: str, checkpoint: str, header_schema: str,
                    available_now: bool = True) -> RS.StreamJob:
     """Publish one JSON record per in-scope entry on its table's topic."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = L.scoped_entries(batch, RS.micro_batch_cells(batch, cells), families)
+        entries = L.scoped_entries(batch, RS.micro_batch_cells(batch, landing), families)
         records, bad = L.topic_records(entries, mapping, batch_id)
         RS.write_batch(records, topics, batch_id)
         RS.write_batch(bad, rejects, batch_id)
         batch.unpersist()
-    return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema, with_file=True), handle,
+    return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema), handle,
                         checkpoint, "publish", available_now)
 
 
@@ -61,14 +60,3 @@ def consume_stream(spark: SparkSession, records_folder: str, target: str, reject
         batch.unpersist()
     source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, files_per_trigger, recursive=recursive)
     return RS.StreamJob(source, handle, checkpoint, "consume", available_now)
-
-
-def published_files(spark: SparkSession, topics: str) -> list[str]:
-    """The latest complete version folder of every published micro-batch."""
-    out = []
-    for name in store.list_names(spark, topics):
-        if name.startswith("batch="):
-            latest = store.latest_version(spark, f"{topics.rstrip('/')}/{name}")
-            if latest is not None:
-                out.append(latest)
-    return out

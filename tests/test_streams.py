@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import shutil
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.plans.feed import records_as_json
@@ -29,6 +31,10 @@ def land_headers(source_folder: str, landing: str, parts: int) -> list[str]:
         name = os.path.join(landing, f"log_entries-{i:04d}.parquet")
         pq.write_table(table.filter(mask), name)
         names.append(name)
+    cells = pq.read_table(os.path.join(source_folder, "log_cells.parquet"))
+    for i in range(3):                                         # a shipment's cells lie in several files
+        pq.write_table(cells.filter(pa.array([n % 3 == i for n in range(len(cells))])),
+                       os.path.join(landing, f"log_cells-{i:04d}.parquet"))
     return names
 
 
@@ -42,7 +48,7 @@ def test_replicate_stream_restart_and_redelivery(spark, data_root, tmp_path):
     target, ckpt = str(tmp_path / "target"), str(tmp_path / "ckpt")
 
     def run():
-        RS.replicate_stream(spark, str(landing), cells, families, target, ckpt, SCHEMAS["log_entries"],
+        RS.replicate_stream(spark, str(landing), families, target, ckpt, SCHEMAS["log_entries"],
                             files_per_trigger=1).run(600)
 
     run()
@@ -56,33 +62,31 @@ def test_replicate_stream_restart_and_redelivery(spark, data_root, tmp_path):
     assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
 
 
-def test_paired_cell_files_are_read_per_shipment(spark, data_root, tmp_path):
-    folder = os.path.join(data_root, "sf0.001")
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    names = land_headers(folder, str(landing), 2)
-    cells = pq.read_table(os.path.join(folder, "log_cells.parquet"))
-    for name in names:
-        ids = pq.read_table(name).column("batch_id").to_pylist()
-        pq.write_table(cells.filter(pc.is_in(cells["batch_id"], value_set=pa.array(sorted(set(ids))))),
-                       name.replace("log_entries", "log_cells"))
-    empty = spark.createDataFrame([], SCHEMAS["log_cells"])      # no fallback cells: pairs must be used
-    families = read_table(spark, folder, "family_specs")
-    target = str(tmp_path / "target")
-    RS.replicate_stream(spark, str(landing), empty, families, target, str(tmp_path / "ckpt"),
-                        SCHEMAS["log_entries"], files_per_trigger=1).run(600)
+def test_tables_may_be_folders_of_part_files(spark, data_root, tmp_path):
+    folder, landing = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing")
+    for name in ("log_entries", "log_cells"):
+        read_table(spark, folder, name).repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    families, target = read_table(spark, folder, "family_specs"), str(tmp_path / "target")
+    RS.replicate_stream(spark, landing, families, target, str(tmp_path / "ckpt"), SCHEMAS["log_entries"]).run(600)
     expected = RS.replication_cells(read_table(spark, folder, "log_entries"),
                                     read_table(spark, folder, "log_cells"), families).distinct()
     assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
 
 
+def test_a_drain_that_runs_out_of_time_fails(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    job = RS.stream_to_sink(spark, folder, str(tmp_path / "ckpt"), SCHEMAS["log_entries"], sink=lambda df, i: time.sleep(30))
+    with pytest.raises(TimeoutError):
+        job.run(1)
+
+
 def test_sink_sees_every_header_once(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.001")
     landing = tmp_path / "landing"
     landing.mkdir()
     land_headers(folder, str(landing), 3)
     seen = str(tmp_path / "seen")
-    job = RS.stream_to_sink(spark, str(landing), read_table(spark, folder, "log_cells"), str(tmp_path / "ckpt"),
+    job = RS.stream_to_sink(spark, str(landing), str(tmp_path / "ckpt"),
                             SCHEMAS["log_entries"], sink=lambda df, i: RS.write_batch(df, seen, i),
                             files_per_trigger=1)
     job.run(600)
@@ -97,7 +101,7 @@ def test_publish_then_consume_round_trip(spark, data_root, tmp_path):
     cells, families = read_table(spark, folder, "log_cells"), read_table(spark, folder, "family_specs")
     topics = str(tmp_path / "topics")
     mapping = {"retail:basket": "basket", "retail:price": "price", "fleet:telemetry": "telemetry", "profile": "profile"}
-    TS.publish_stream(spark, folder, cells, families, mapping, topics, str(tmp_path / "rej1"), str(tmp_path / "c1"),
+    TS.publish_stream(spark, folder, families, mapping, topics, str(tmp_path / "rej1"), str(tmp_path / "c1"),
                       SCHEMAS["log_entries"]).run(600)
     target = str(tmp_path / "target")
     TS.consume_stream(spark, topics, target, str(tmp_path / "rej2"), str(tmp_path / "c2"), name="",
@@ -138,7 +142,7 @@ def test_pause_and_resume_a_running_stream(spark, data_root, tmp_path):
     os.rename(second, str(tmp_path / "later.parquet"))
     cells, families = read_table(spark, folder, "log_cells"), read_table(spark, folder, "family_specs")
     target = str(tmp_path / "target")
-    job = RS.replicate_stream(spark, str(landing), cells, families, target, str(tmp_path / "ckpt"),
+    job = RS.replicate_stream(spark, str(landing), families, target, str(tmp_path / "ckpt"),
                               SCHEMAS["log_entries"], available_now=False)
     job.start()
     job.query.processAllAvailable()
