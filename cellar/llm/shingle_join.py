@@ -6,16 +6,14 @@ n-grams among the first third of each (the prefix), so only prefixes are indexed
 1. Texts with equal sets become one.  Texts with too few prefix n-grams that occur elsewhere drop out.
 2. Texts with the same first or last n-gram are compared with one of them.  This joins most members of a large
    group of copies with few comparisons.
-3. Texts whose n-grams mostly occur nowhere else drop out, however many share one passage.  For the rest,
-   T-occurrence search over the rarest n-grams finds the pairs between texts not yet joined.  Each text merges its short
-   inverted lists with a heap, looks candidates up in the long ones by binary search (DivideSkip), and keeps those that
-   occur often enough.  Lists are cut by document into parts, each searched by itself.
-4. Every candidate pair is compared n-gram by n-gram.
+3. Texts whose n-grams mostly occur nowhere else drop out, however many share one passage.  The rest form blocks of
+   alike texts with inverted lists.  A text goes once to each block that shares enough of its rarest n-grams.
+4. T-occurrence search finds the links to a block's texts.  It merges the short inverted lists with a heap, looks
+   candidates up in the long ones by binary search (DivideSkip), and keeps those with the required overlap.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from heapq import merge
 from itertools import groupby
@@ -31,8 +29,10 @@ from cellar.session import run_folder
 
 WORDS = 5
 PERCENT = 80
-#: An inverted list is cut by document into this many parts.
-PARTS = 16
+#: N-grams in a block of inverted lists, and texts that one task compares with it.
+BLOCK_GRAMS, ASKING = 1 << 16, 1 << 8
+#: How much a step of the heap merge costs against a binary search; more leaves more lists to the merge.
+MERGE_COST = 0.001
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], dtype=np.uint64)
 _BYTES = np.random.default_rng(7).integers(0, 2 ** 64, 256, dtype=np.uint64)
 
@@ -73,34 +73,54 @@ def prefix_length(size: int) -> int:
     return min(size, size - -(-PERCENT * size // 100) + extra(size))
 
 
-def divide_skip(lists: list[list[int]], least: int) -> list[int]:
-    """Numbers that occur in at least ``least`` of the sorted lists.
+def divide_skip(lists: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that occur in at least ``least`` of the sorted lists, and in how many.
 
-    The longest lists, fewer than ``least``, are left out of the merge and searched for each candidate instead.
+    The longest lists, fewer than ``least``, are left out of the heap merge and searched for each candidate instead.
     """
-    lists = sorted(lists, key=len, reverse=True)
-    n_long = min(least - 1, int(least / (0.1 * log(max(len(lists[0]), 2), 2) + 1))) if lists else 0
-    long, short, found = lists[:n_long], lists[n_long:], []
-    for number, same in groupby(merge(*short)):
-        count = sum(1 for _ in same)
-        if count >= least - n_long:
-            for numbers in long:
-                at = bisect_left(numbers, number)
-                count += at < len(numbers) and numbers[at] == number
-            if count >= least:
-                found.append(number)
-    return found
+    lists = sorted((numbers for numbers in lists if len(numbers)), key=len, reverse=True)
+    if len(lists) < least:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    n_long = min(least - 1, int(least / (MERGE_COST * log(len(lists[0]) + 1, 2) + 1)))
+    merged = [(number, sum(1 for _ in same)) for number, same in groupby(merge(*(numbers.tolist() for numbers in lists[n_long:])))]
+    found, counts = np.array([m for m in merged if m[1] >= least - n_long], dtype=np.int64).reshape(-1, 2).T
+    for numbers in lists[:n_long] if len(found) else []:
+        counts = counts + (numbers[np.minimum(np.searchsorted(numbers, found), len(numbers) - 1)] == found)
+    return found[counts >= least], counts[counts >= least]
+
+
+class _Block:
+    """Inverted lists of some sets: for each n-gram, the places of the sets that hold it."""
+
+    def __init__(self, rows: list):
+        self.docs, self.components = (np.array([getattr(r, c) for r in rows], dtype=np.int64) for c in ("doc", "component"))
+        self.sizes = np.array([len(r.grams) for r in rows])
+        grams, places = np.concatenate([r.grams for r in rows]), np.repeat(np.arange(len(rows)), self.sizes)
+        order = np.argsort(grams, kind="stable")
+        self.grams, self.places = grams[order], places[order]
+
+    def links(self, component: int, grams: np.ndarray) -> np.ndarray:
+        """Linked sets of higher components, one of each."""
+        from_, to = (np.searchsorted(self.grams, grams, side).tolist() for side in ("left", "right"))
+        found, both = divide_skip([self.places[i:j] for i, j in zip(from_, to)], -(-PERCENT * len(grams) // 100))
+        linked = found[(100 * both >= PERCENT * (len(grams) + self.sizes[found] - both)) & (self.components[found] > component)]
+        return self.docs[linked[np.unique(self.components[linked], return_index=True)[1]]]
 
 
 def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = ((r.a, r.part, r.least, r.docs) for batch in batches for r in batch.itertuples(index=False))
-    pairs: list[tuple[int, int]] = []
-    for (a, _, least), group in groupby(rows, key=lambda r: r[:3]):
-        pairs += [(a, b) for b in divide_skip([r[3].tolist() for r in group], least)]
-        if len(pairs) > 10_000:
-            yield pd.DataFrame(pairs, columns=["a", "b"])
-            pairs = []
-    yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+    """Links between blocks and the texts that ask them; a block's own rows come before those."""
+    place, rows, block = None, [], None
+    for batch in batches:
+        pairs: list[tuple[int, int]] = []
+        for row in batch.itertuples(index=False):
+            if (row.top, row.part, row.share) != place:
+                place, rows, block = (row.top, row.part, row.share), [], None
+            if not row.asks:
+                rows.append(row)
+            else:
+                block = block or _Block(rows)
+                pairs += [(row.doc, b) for b in block.links(row.component, row.grams).tolist()]
+        yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
 
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -174,11 +194,23 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     open_ = (lists.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("gram"))
     lists = stored(lists.join(open_, "gram"), "open")
-    inverted = lists.groupBy("gram", "component", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).alias("part")).agg(F.sort_array(F.collect_list("doc")).alias("docs"))
-    asked = lists.select("gram", F.col("doc").alias("a"), F.col("component").alias("own"), least.alias("least"))
-    gathered = asked.join(inverted, "gram").filter("own < component").select("a", "part", "least", "docs")
-    candidates = (gathered.repartition("a", "part").sortWithinPartitions("a", "part").mapInPandas(_search, "a bigint, b bigint"))
-    rest = stored(links(candidates), "rest")
+
+    # Texts with the same most common n-gram lie in the same blocks.  A text asks the blocks that share enough of its prefix.
+    tops = common.groupBy("doc").agg(F.max(F.struct("length", "gram")).getField("gram").alias("top"), F.first("n").alias("n"))
+    tops = stored(tops.join(lists.select("doc", "component").distinct(), "doc"), "tops")
+    parts = tops.groupBy("top").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("parts"))
+    placed = stored(tops.join(parts, "top").select("doc", "component", "top", F.pmod(F.xxhash64("doc"), "parts").alias("part")), "placed")
+    holds = lists.select("doc", "gram").join(placed, "doc").groupBy("gram", "top", "part").agg(F.max("component").alias("high"))
+    asked = (lists.select("gram", F.col("doc"), "component", least.alias("least")).join(holds, "gram").filter("component < high")
+             .groupBy("doc", "component", "least", "top", "part").count().filter("count >= least"))
+    asked = stored(asked.select("doc", "component", "top", "part"), "asked")
+    shares = asked.groupBy("top", "part").agg(F.ceil(F.count("*") / ASKING).alias("shares"))
+    own = placed.join(shares, ["top", "part"]).withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)))
+    asking = asked.join(shares, ["top", "part"]).withColumn("share", F.pmod(F.xxhash64("doc"), "shares"))
+    columns = ["top", "part", "share", "asks", "doc", "component"]
+    search = own.withColumn("asks", F.lit(False)).select(columns).union(asking.withColumn("asks", F.lit(True)).select(columns))
+    rest = stored(search.join(sets.select("doc", "grams"), "doc").repartition("top", "part", "share")
+                  .sortWithinPartitions("top", "part", "share", "asks").mapInPandas(_search, "a bigint, b bigint"), "rest")
     groups = connected_components(near.union(rest))
     group = equal.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("n", "key", F.coalesce("component", "rep").alias("component"))
     return found.drop("prefix").join(group, ["n", "key"], "left").select(

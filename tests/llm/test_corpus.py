@@ -63,27 +63,52 @@ def test_repeated_strings_match_a_count_of_all_windows(docs, texts):
     assert suffix_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_similar_texts_match_all_pairs(docs, texts):
+def similar_by_all_pairs(texts):
+    """Size of the set and smallest linked id of each text, from comparing all pairs."""
     sets = {}
     for i, t in texts:
         w = (t or "").encode().lower().split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    group = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, changed = {i: i for i in sets}, True
+    while changed:
+        changed = False
+        for a, b in links:
+            if group[a] != group[b]:
+                group[a] = group[b] = min(group[a], group[b])
+                changed = True
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def test_similar_texts_match_all_pairs(docs, texts):
     got = {r[0]: (r[1], r[2]) for r in shingle_join.similar_texts(docs).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == similar_by_all_pairs(texts)
     assert shingle_join.similar_texts(docs.limit(0)).count() == 0
 
 
+def test_similar_texts_in_a_large_group_of_variants(spark, monkeypatch):
+    """Variants of one text, many of them just above or below the threshold, spread over several blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_GRAMS", 1000)
+    monkeypatch.setattr(shingle_join, "ASKING", 20)
+    r, base, texts = random.Random(3), [f"w{n}" for n in range(90)], []
+    for i in range(120):
+        words = list(base)
+        for at in r.sample(range(90), r.randint(1, 4)):
+            words[at] = r.choice(["x", "y"])
+        texts.append((i, " ".join(words)))
+    wanted = similar_by_all_pairs(texts)
+    assert 1 < len({group for _, group in wanted.values()}) < 100
+    got = {r[0]: (r[1], r[2]) for r in shingle_join.similar_texts(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert got == wanted
+
+
 def test_divide_skip_counts_occurrences():
     r = random.Random(0)
     lists = [sorted(r.sample(range(60), k)) for k in (3, 40, 8, 50, 5, 30)]
     for least in range(1, 7):
-        assert shingle_join.divide_skip(lists, least) == [n for n in range(60) if sum(n in x for x in lists) >= least]
+        found, counts = shingle_join.divide_skip([np.array(x, dtype=np.int64) for x in lists], least)
+        wanted = {n: c for n in range(60) if (c := sum(n in x for x in lists)) >= least}
+        assert dict(zip(found.tolist(), counts.tolist())) == wanted
 
 
 def test_components_of_a_chain_and_a_star(spark):
