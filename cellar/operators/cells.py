@@ -284,6 +284,12 @@ def family_markers(keys: DataFrame, namespace: str, table: str, families: list[s
     return pairs.select(*_cell(namespace, table, F.col("row"), F.col("family"), empty, ts, "DeleteFamily", empty))
 
 
+def append_cells(cells: DataFrame, target: str) -> None:
+    """Append puts or markers to a stored table; cells that come from no log have no ``seq`` and ``pos``."""
+    missing = {c: F.lit(None).cast(t) for c, t in (("seq", "long"), ("pos", "int")) if c not in cells.columns}
+    cells.withColumns(missing).select(*CELL_COLUMNS).write.mode("append").parquet(target)
+
+
 MAX_FAMILIES = 1000
 
 

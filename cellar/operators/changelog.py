@@ -199,22 +199,34 @@ def entries_to_entry_json(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 KEY_SCHEMA = ("clusterIds array<string>, encodedRegionName string, sequenceId bigint, tableName string, "
               "writeTime bigint, _corrupt string")
 VALUE_SCHEMA = ("cells array<struct<family:string,qualifier:string,row:string,timestamp:bigint,type:string,"
-                "value:string>>, families array<string>, replay boolean, _corrupt string")
+                "value:string>>, replay boolean, _corrupt string")
 BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
-def entries_from_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _is_one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text is read as an array's first member, with a mark after it.
+    """
+    members = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), "array<struct<_end:int>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(members) == 2) & (F.element_at(members, -1)["_end"] == 1), F.lit(False))
+
+
+def entries_from_json(records: DataFrame, timed: bool = True) -> tuple[DataFrame, DataFrame]:
     """Decode topic records (UTF-8 JSON key and edit) back into entries.
 
     Returns ``(entries, rejects)``.  A record is rejected when its key is null,
     either side is not JSON, a required field is missing, or a cell lacks a
     field, has an unknown type or bad base64.  Unknown extra fields are
-    ignored.  Entries keep the record's topic, partition and offset.
+    ignored, and so is the write time unless entries are ``timed``.  Entries
+    keep the record's topic, partition and offset.
     """
-    opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+    opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    key_schema = KEY_SCHEMA if timed else KEY_SCHEMA.replace("writeTime bigint, ", "")
+    write_time = F.col("k.writeTime") if timed else F.lit(None).cast("bigint")
     parsed = records.select(
         "*",
-        F.from_json(F.make_valid_utf8("key"), KEY_SCHEMA, opts).alias("k"),
+        F.from_json(F.make_valid_utf8("key"), key_schema, opts).alias("k"),
         F.from_json(F.make_valid_utf8("value"), VALUE_SCHEMA, opts).alias("v"))
     cells = F.col("v.cells")
     cell_ok = F.forall(cells, lambda c: (
@@ -224,7 +236,8 @@ def entries_from_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
           & F.col("k").isNotNull() & F.col("k._corrupt").isNull()
           & F.col("v").isNotNull() & F.col("v._corrupt").isNull()
           & F.col("k.tableName").isNotNull() & F.col("k.sequenceId").isNotNull()
-          & F.col("k.encodedRegionName").isNotNull() & F.col("k.writeTime").isNotNull()
+          & F.col("k.encodedRegionName").isNotNull() & (write_time.isNotNull() if timed else F.lit(True))
+          & _is_one_json_value(F.make_valid_utf8("key")) & _is_one_json_value(F.make_valid_utf8("value"))
           & cells.isNotNull() & F.coalesce(cell_ok, F.lit(False)))
     decoded_cells = F.transform(cells, lambda c: F.struct(
         c["row"].cast("binary").alias("row"), c["family"].alias("family"),
@@ -233,7 +246,7 @@ def entries_from_json(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.filter(ok).select(
         *[c for c in records.columns if c not in ("key", "value")],
         F.col("k.tableName").alias("table_name"), F.col("k.encodedRegionName").alias("region"),
-        F.col("k.sequenceId").alias("seq"), F.col("k.writeTime").alias("write_time"),
+        F.col("k.sequenceId").alias("seq"), write_time.alias("write_time"),
         F.try_element_at(F.col("k.clusterIds"), F.lit(1)).alias("cluster_id"),
         F.coalesce(F.col("v.replay"), F.lit(False)).alias("replay"),
         F.array_sort(F.array_distinct(F.transform(cells, lambda c: c["family"]))).alias("families"),
@@ -358,7 +371,7 @@ def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
 
 def records_to_cells(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells of decodable topic records with their entry's region, seq and position; ``(cells, rejects)``."""
-    entries, rejects = entries_from_json(records)
+    entries, rejects = entries_from_json(records, timed=False)
     cells = entries.select("table_name", "region", "seq", F.posexplode("cells").alias("pos", "c")).select(
         namespace_of("table_name").alias("namespace"), table_of("table_name").alias("table_name"),
         F.col("c.row").alias("row"), F.col("c.family").alias("family"), F.col("c.qualifier").alias("qualifier"),

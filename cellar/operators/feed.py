@@ -19,7 +19,9 @@ generate the projections (checked against ``MAX_FIELDS``).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +33,18 @@ from cellar.operators.sizing import broadcast_if_small
 FRAGMENT_BYTES = 250
 MAX_FIELDS = 10_000
 
-# Character field types: cut by UTF-16 units in the typed decoder.
-CHARACTER_TYPES = ["CHAR", "NUMC", "STRING", "SSTRING", "CUKY", "UNIT", "LANG", "CLNT", "ACCP", "LCHR"]
+# Field types cut by bytes.  The typed decoder takes every other type, unknown ones included, as text.
 SMALL_INTEGER_TYPES = ["INT1", "INT2", "INT4"]
-DECIMAL_TYPES = ["DEC", "CURR", "QUAN"]
+DECIMAL_TYPES = ["DEC", "CURR", "QUAN", "PREC", "DF16_DEC", "DF16_SCL", "DF34_DEC", "DF34_SCL"]
+DOUBLE_TYPES = ["FLTP", "DF16_RAW", "DF34_RAW"]
+BINARY_TYPES = ["RAW", "LRAW", "RAWSTRING"]
+BYTE_TYPES = SMALL_INTEGER_TYPES + ["INT8", "DATS", "TIMS"] + DECIMAL_TYPES + DOUBLE_TYPES + BINARY_TYPES
 # Control fields every queue ends with.
 CHANGE_MODE = "ODQ_CHANGEMODE"
 ENTITY_COUNTER = "ODQ_ENTITYCNTR"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Java's String.trim: every character up to U+0020 at either end, NUL included.
 TRIM_CHARACTERS = "".join(chr(c) for c in range(0x21))
 
@@ -65,6 +69,11 @@ def queue_fields(fields: DataFrame, queue: str) -> list[Field]:
     return [Field(r[0], r[1], r[2], r[3], r[4], r[5], bool(r[6])) for r in rows]
 
 
+def character_types(fields: list[Field]) -> list[str]:
+    """The types among ``fields`` that the typed decoder cuts by UTF-16 units."""
+    return sorted({f.type for f in fields} - set(BYTE_TYPES))
+
+
 def queue_info(fields: DataFrame, queue: str) -> dict:
     """``context`` and ``source_name`` of a queue."""
     row = fields.filter(F.col("queue") == queue).select("context", "source_name").first()
@@ -244,7 +253,7 @@ def decode_tagged(records: DataFrame, fields: list[Field]) -> DataFrame:
     A record that is short, holds invalid UTF-8 in a field, splits a surrogate
     pair at a field edge or has an unparsable number is rejected.
     """
-    df = _prepared(records, fields, CHARACTER_TYPES, blank_as_null=True)
+    df = _prepared(records, fields, character_types(fields), blank_as_null=True)
     values, failed = [], [F.col("_short"), F.col("_split")]
     for i, f in enumerate(fields):
         source = F.col(f"_m{i}") if (f.type in SMALL_INTEGER_TYPES or f.type in ("INT8",) or f.type in DECIMAL_TYPES) \
@@ -288,26 +297,43 @@ def _parse(text: Column, f: Field) -> tuple[Column, DataType]:
     if t in DECIMAL_TYPES:
         target = DecimalType(max(min(int(f.length), 38), 1), max(min(int(f.decimals), int(f.length), 38), 0))
         return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(target)), target
-    if t == "FLTP":
+    if t in DOUBLE_TYPES:
         return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")), DoubleType()
     if t == "DATS":
         return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd")), DateType()
     if t == "TIMS":
         return F.when(text.rlike(r"^[0-9]{6}$"), F.concat_ws(":", F.substring(text, 1, 2), F.substring(text, 3, 2),
                                                               F.substring(text, 5, 2))), StringType()
-    if t == "RAW":
+    if t in BINARY_TYPES:
         return F.encode(text, "UTF-8"), BinaryType()
     return text, StringType()
 
 
 def _fails_parse(t: str) -> bool:
-    return t in SMALL_INTEGER_TYPES or t == "INT8" or t in DECIMAL_TYPES or t == "FLTP"
+    return t in SMALL_INTEGER_TYPES or t == "INT8" or t in DECIMAL_TYPES or t in DOUBLE_TYPES
 
 
 # ------------------------------------------------------------------ JSON export
 
 JSON_UNIT_TYPES = ["CHAR"]
-JSON_DECIMAL = DecimalType(38, 18)
+
+
+def _json_number(text: Column) -> Column:
+    """A decimal number's text as JSON writes it, with all of its digits."""
+    text = F.regexp_replace(F.regexp_replace(text, r"^\+", ""), r"^(-?)0*(?=[0-9])", "$1")
+    return F.regexp_replace(F.regexp_replace(text, r"^(-?)\.", "$10."), r"\.(?=\z|[eE])", "")
+
+
+def _json_object(members: list[Column], fields: list[Field]) -> Column:
+    """A JSON object of the members; DEC members hold the text of their number."""
+    parts = []
+    for is_number, group in groupby(zip(members, fields), key=lambda mf: mf[1].type == "DEC"):
+        if is_number:
+            parts += [F.concat(F.lit(json.dumps(f.name) + ":"), m) for m, f in group]
+        else:
+            whole = F.to_json(F.struct(*[m for m, _ in group]))
+            parts.append(F.substring(whole, F.lit(2), F.length(whole) - 2))
+    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
 def records_to_json(records: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
@@ -332,7 +358,7 @@ def json_tagged(records: DataFrame, fields: list[Field]) -> DataFrame:
         elif f.type == "FLTP":
             value = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
         elif f.type == "DEC":
-            value = F.when(m.rlike(DECIMAL_PATTERN), m.try_cast(JSON_DECIMAL))
+            value = F.when(m.rlike(DECIMAL_PATTERN), _json_number(m))
         else:
             value = None
         if value is None:
@@ -348,7 +374,7 @@ def json_tagged(records: DataFrame, fields: list[Field]) -> DataFrame:
     for c in failed:
         bad = bad | F.coalesce(c, F.lit(True))
     keep = [c for c in records.columns if c != "data"]
-    return _settle(df.select(*keep, "data", bad.alias("_reject"), F.to_json(F.struct(*members)).alias("json")))
+    return _settle(df.select(*keep, "data", bad.alias("_reject"), _json_object(members, fields).alias("json")))
 
 
 # ------------------------------------------------------------------ row changes
@@ -360,9 +386,9 @@ def _filler(f: Field) -> Column:
     """The placeholder of a non-key column in an update's before image."""
     if f.type in SMALL_INTEGER_TYPES or f.type == "INT8" or f.type in DECIMAL_TYPES:
         return F.lit(0)
-    if f.type == "FLTP":
+    if f.type in DOUBLE_TYPES:
         return F.lit(0.0)
-    if f.type in ("DATS", "RAW"):
+    if f.type in ["DATS"] + BINARY_TYPES:
         return F.lit(None)
     return F.lit("")
 

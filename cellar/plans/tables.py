@@ -206,11 +206,12 @@ def _basket_keys_ending_in_7(cells: DataFrame) -> DataFrame:
     return basket.filter(F.substring("row", -1, 1) == F.lit(b"7")).select("row").distinct()
 
 
-def _append_markers(spark: SparkSession, job: str, markers: DataFrame) -> DataFrame:
-    """Append markers to a table store and return what was appended, read back."""
+def _append_markers(spark: SparkSession, job: str, cells: DataFrame, markers: DataFrame) -> DataFrame:
+    """Store retail:basket, append the markers to it and return those read back from the table."""
     target = run_folder(spark, job) + "/retail/basket"
-    markers.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    cells.filter((F.col("namespace") == "retail") & (F.col("table_name") == "basket")).select(*C.CELL_COLUMNS).write.parquet(target)
+    C.append_cells(markers, target)
+    return spark.read.parquet(target).select(*markers.columns).intersect(markers)
 
 
 def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,14 +219,14 @@ def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
     cells = read_table(spark, folder, "table_cells")
     markers = C.family_markers(_basket_keys_ending_in_7(cells), "retail", "basket",
                                read_table(spark, folder, "family_specs"), NOW_MS)
-    return _append_markers(spark, "delete_rows", markers)
+    return _append_markers(spark, "delete_rows", cells, markers)
 
 
 def delete_family(spark: SparkSession, folder: str) -> DataFrame:
     """Delete family meta of retail:basket rows ending in 7."""
     cells = read_table(spark, folder, "table_cells")
     markers = C.family_markers(_basket_keys_ending_in_7(cells), "retail", "basket", ["meta"], NOW_MS)
-    return _append_markers(spark, "delete_family", markers)
+    return _append_markers(spark, "delete_family", cells, markers)
 
 
 DELETE_FAMILY_SQL = """

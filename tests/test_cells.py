@@ -114,3 +114,10 @@ def test_scan_columns_flat_rows(spark):
             cell(b"b2", "meta", b"x", 1, "Put", b"m")]
     out = C.scan_columns(frame(spark, rows), "n", "t", [("cf", "total", "total"), ("cf", "status", "status")])
     assert rows_of(out) == [(b"b1", "9.5", "�paid"), (b"b2", None, None)]
+
+
+def test_appended_markers_hide_stored_rows(spark, tmp_path):
+    target = str(tmp_path / "table")
+    C.append_cells(frame(spark, [cell(b"r", "f", b"a", 10, "Put", b"1"), cell(b"s", "f", b"a", 10, "Put", b"2")]), target)
+    C.append_cells(C.family_markers(spark.createDataFrame([(b"r",)], "row binary"), "n", "t", ["f"], 20), target)
+    assert [bytes(r["row"]) for r in C.replay_log(spark.read.parquet(target)).collect()] == [b"s"]

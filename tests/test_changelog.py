@@ -70,6 +70,18 @@ def test_from_json_rejects_bad_records(spark):
     assert sorted(r["offset"] for r in bad.collect()) == [2, 3, 4]
 
 
+def test_from_json_is_strict(spark):
+    # Made-up topic records: single quotes, text after the value, a second value, and no write time.
+    key = b'{"clusterIds":[],"encodedRegionName":"r","sequenceId":1,"tableName":"t","writeTime":2}'
+    value = b'{"cells":[],"families":3}'
+    records = spark.createDataFrame([
+        ("t", 0, 1, key, value), ("t", 0, 2, key.replace(b'"', b"'"), value), ("t", 0, 3, key, value + b" x"),
+        ("t", 0, 4, key, value + b",{}"), ("t", 0, 5, key + b"]", value), ("t", 0, 6, key.replace(b',"writeTime":2', b""), value)],
+        "topic string, partition int, offset bigint, key binary, value binary")
+    assert [r["offset"] for r in L.entries_from_json(records)[0].collect()] == [1]
+    assert [r["offset"] for r in L.entries_from_json(records, timed=False)[0].collect()] == [1, 6]
+
+
 def test_changes_and_back_to_cells(spark):
     headers = spark.createDataFrame([header(1, 0, "retail:basket", 4)], HEADER_SCHEMA)
     cells = spark.createDataFrame([cell_row(1, 0, b"a", qualifier=b"x", value=b"1"),

@@ -134,7 +134,7 @@ def test_typed_decoder_matches_brute_force(feed, queue):
     for r in records.collect():
         k = (r["pointer"], r["record_no"])
         try:
-            expected[k] = [typed(t, f) for t, f in zip(cut(bytes(r["data"]), spec, FD.CHARACTER_TYPES, True), spec)]
+            expected[k] = [typed(t, f) for t, f in zip(cut(bytes(r["data"]), spec, FD.character_types(spec), True), spec)]
         except Reject:
             expected_rejects.add(k)
     assert rejected == expected_rejects
@@ -185,6 +185,30 @@ def test_json_export_matches_brute_force(feed, queue):
             assert same(got[k][name], v), (k, name, got[k][name], v)
 
 
+def test_every_field_type(spark):
+    """One field of each type, eight wide, with a made-up value."""
+    texts = {"12-": ["INT1", "INT2", "INT4", "INT8", "DEC", "CURR", "QUAN", "PREC", "DF16_DEC", "DF16_SCL", "DF34_DEC", "DF34_SCL"],
+             "1.5": ["FLTP", "DF16_RAW", "DF34_RAW"], "20260331": ["DATS"], "123456": ["TIMS"], "ab": ["RAW", "LRAW", "RAWSTRING"],
+             "äö": ["CHAR", "NUMC", "STRING", "SSTRING", "CUKY", "UNIT", "LANG", "CLNT", "ACCP", "LCHR", "VARC", "NEW"]}
+    wanted = {"12-": -12, "1.5": 1.5, "20260331": datetime.date(2026, 3, 31), "123456": "12:34:56", "ab": b"ab", "äö": "äö"}
+    spec = [FD.Field(n, t, t, 8, 10, 2, False) for n, (t, _) in enumerate((t, x) for x in texts for t in texts[x])]
+    data = "".join(x.ljust(8) for x in texts for _ in texts[x]).encode()
+    good, bad = FD.decode_records(spark.createDataFrame([("q", data)], "queue string, data binary"), spec)
+    assert bad.count() == 0
+    row = good.first()
+    for text, types in texts.items():
+        assert all(row[t] == wanted[text] for t in types), text
+
+
+def test_json_export_keeps_all_digits(spark):
+    spec = [FD.Field(0, "A", "CHAR", 2, 2, 0, True), FD.Field(1, "N", "DEC", 36, 31, 3, False), FD.Field(2, "M", "DEC", 6, 5, 2, False)]
+    numbers = {"1234567890123456789012345678.901": ".50-", "007.": "+0"}
+    rows = [("q", ("a ".ljust(2) + n.ljust(36) + m.ljust(6)).encode()) for n, m in numbers.items()]
+    good, _ = FD.records_to_json(spark.createDataFrame(rows, "queue string, data binary"), spec)
+    got = [json.loads(r["json"], parse_float=Decimal) for r in good.collect()]
+    assert got == [{"A": "a", "N": Decimal("1234567890123456789012345678.901"), "M": Decimal("-0.50")}, {"A": "a", "N": 7, "M": 0}]
+
+
 def test_merge_keeps_short_last_run(spark):
     fields = spark.createDataFrame([("Q", 1, 300)], "queue string, field_no int, width int")
     frags = spark.createDataFrame([("Q", "p", "1", i, bytes([i])) for i in range(5)],
