@@ -83,9 +83,12 @@ class PairEncoder:
             self.rank[k], self.left[k], self.right[k] = rank, i, j
         table = sorted((i * size + j, r, k) for (i, j), (r, k) in self.merges.items())
         self.pair_keys, self.pair_ranks, self.pair_made = np.array(table, dtype=np.int64).T.copy()
-        every = np.arange(size)
-        whole = self._merge_short([self._symbols_of(i) for i in range(size)], every)
-        self.stable = np.array([len(ids) == 1 for ids in whole])
+        self.stable = np.zeros(size, dtype=bool)
+        symbols = [self._symbols_of(i) for i in range(size)]
+        by_length = sorted(range(size), key=lambda i: len(symbols[i]))  # few long ones together keep the tables small
+        for n in range(0, size, 2000):
+            some = by_length[n:n + 2000]
+            self.stable[some] = [len(ids) == 1 for ids in self._merge_short([symbols[i] for i in some], np.array(some))]
         self.cache: dict[str, bytes] = {}
 
     @staticmethod
@@ -287,3 +290,16 @@ def decode(ids: Column, tokenizer: Broadcast) -> Column:
             yield values.map(encoder.decode)
 
     return text(ids)
+
+
+def round_trip(text: Column, tokenizer: Broadcast) -> Column:
+    """``ids`` as of :func:`encode` and the text ``decoded`` from them, in one pass through one worker."""
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(tokenizer)
+        for texts in batches:
+            ids = encoder.encode(texts.tolist())
+            yield pd.DataFrame({"ids": ids, "decoded": [*map(encoder.decode, ids)]}, dtype=object)
+
+    return both(F.coalesce(text, F.lit("")))

@@ -28,8 +28,8 @@ def load_vocabulary(spark: SparkSession):
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = load_vocabulary(spark)
-    docs = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return docs.withColumn("decoded", bpe.decode(F.col("ids"), tokenizer)).select(
+    docs = _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), tokenizer).alias("t"))
+    return docs.select("doc_id", "t.ids", "t.decoded").select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -26,6 +26,8 @@ LENGTH = 200
 GRAM = 32
 #: Bytes of slices sorted together; only a single larger bucket exceeds it.
 BLOCK_BYTES = 1 << 20
+#: Documents that a worker cuts into slices together.
+DOCS_AT_ONCE = 500
 CYCLE, COVER = 7, (0, 1, 3)
 #: For two positions modulo 7, the step (4 to 10 bytes) by which both reach the cover.
 _STEPS = {(i, j): next(s for s in range(4, 4 + CYCLE) if (i + s) % CYCLE in COVER and (j + s) % CYCLE in COVER)
@@ -138,26 +140,31 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time, as one row can turn into very many."""
     for batch in batches:
+        for n in range(0, len(batch), DOCS_AT_ONCE):
+            yield batch.iloc[n:n + DOCS_AT_ONCE]
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in _few(batches):
         found = [anchor_runs(_bytes(text)) for text in batch["text"]]
-        if found:
-            anchor, first, last = (np.concatenate(x) for x in zip(*found))
-            yield pd.DataFrame({"anchor": anchor, "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
-                                "first": first, "last": last})
+        anchor, first, last = (np.concatenate(x) for x in zip(*found))
+        yield pd.DataFrame({"anchor": anchor, "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                            "first": first, "last": last})
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        if len(batch):
-            columns = {c: np.concatenate(batch[c].to_list()) for c in ("anchor", "first")}
-            slices = [data[i:j + LENGTH] for text, first, last in zip(batch["text"], batch["first"], batch["last"])
-                      for data in [text.encode("utf-8", "surrogatepass")] for i, j in zip(first.tolist(), last.tolist())]
-            yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), batch["first"].map(len)), "slice": slices})
+    for batch in _few(batches):
+        columns = {c: np.concatenate(batch[c].to_list()) for c in ("anchor", "first")}
+        slices = [data[i:j + LENGTH] for text, first, last in zip(batch["text"], batch["first"], batch["last"])
+                  for data in [text.encode("utf-8", "surrogatepass")] for i, j in zip(first.tolist(), last.tolist())]
+        yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), batch["first"].map(len)), "slice": slices})
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _few(batches):
         rows = []
         for doc, text, copied, ranges in zip(batch["doc_id"], batch["text"], batch["copied"], batch["ranges"]):
             data = _bytes(text)

@@ -43,9 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and digest what the ids decode to."""
     tokenizer = jobs.load_vocabulary(spark)
-    ids = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return ids.withColumn("decoded_sha256", F.sha2(bpe.decode(F.col("ids"), tokenizer).cast("binary"), 256)).withColumn(
-        "n_tokens", (F.length("ids") / 4).cast("bigint"))
+    tokens = docs.select("doc_id", "lang", "source", bpe.round_trip(F.col("text"), tokenizer).alias("t"))
+    return tokens.select("doc_id", "lang", "source", "t.ids", F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"),
+                         (F.length("t.ids") / 4).cast("bigint").alias("n_tokens"))
 
 
 STAGES = [
