@@ -57,20 +57,21 @@ class PairEncoder:
         self.normalize = library.normalizer.normalize_str
         self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
         self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
-        self.symbols = _byte_symbols()
+        hidden = _byte_symbols()
+        self.symbols = np.array([hidden.get(b, b) for b in range(256)], dtype="<u4")
         self.specials = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
         suffix, vocabulary = model["end_of_word_suffix"], model["vocab"]
         size = max([*vocabulary.values(), *self.specials.values()]) + 1
         self.size, self.tokens = size, [""] * size
-        self.single: dict[str, int] = {}
+        self.single = np.full(2 * _END, -1, dtype=np.int64)  # token of a lone symbol
         self.longest = ahocorasick.Automaton()
         for text, i in vocabulary.items():
             self.tokens[i] = text
             word = self._ended(text[: -len(suffix)]) if text.endswith(suffix) else text
             self.longest.add_word(word, i)
             if len(word) == 1:
-                self.single[word] = i
+                self.single[ord(word)] = i
         self.longest.make_automaton()
         for text, i in self.specials.items():
             self.tokens[i] = text
@@ -88,7 +89,9 @@ class PairEncoder:
         by_length = sorted(range(size), key=lambda i: len(symbols[i]))  # few long ones together keep the tables small
         for n in range(0, size, 2000):
             some = by_length[n:n + 2000]
-            self.stable[some] = [len(ids) == 1 for ids in self._merge_short([symbols[i] for i in some], np.array(some))]
+            lengths = np.array([len(symbols[i]) for i in some])
+            _, counts = self._merge_short(np.array([*chain.from_iterable(symbols[i] for i in some)]), lengths)
+            self.stable[some] = counts == 1
         self.cache: dict[str, bytes] = {}
 
     @staticmethod
@@ -108,32 +111,29 @@ class PairEncoder:
         known = (self.pair_keys[at] == keys) & (a >= 0) & (b >= 0)
         return np.where(known, self.pair_ranks[at], _NEVER), self.pair_made[at]
 
-    def _merge_short(self, words: list[list[int]], numbers: np.ndarray) -> list[list[int]]:
-        """Exact encoding of many words at once: each step applies every word's first merge."""
-        out: list[list[int]] = [[]] * len(words)
-        if not words:
-            return out
-        ids = np.full((len(words), max(map(len, words)) + 1), -1, dtype=np.int64)
-        for row, word in zip(ids, words):
-            row[: len(word)] = word
+    def _merge_short(self, flat: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact encoding of many words at once: each step applies the first merge of every word that has one.
+
+        Words lie end to end in ``flat``, as do the tokens returned with their number per word.
+        """
+        ids = np.full((len(lengths), lengths.max() + 1), -1, dtype=np.int64)
+        ids[np.arange(ids.shape[1]) < lengths[:, None]] = flat
+        out, rows = ids.copy(), np.arange(len(lengths))
         ranks, _ = self._rank_of(ids[:, :-1], ids[:, 1:])
-        rows = np.arange(len(words))
         while True:
             at = ranks.argmin(axis=1)
             go = ranks[np.arange(len(ranks)), at] != _NEVER
-            for i, row in zip(rows[~go].tolist(), ids[~go].tolist()):
-                out[i] = row[: row.index(-1)]
+            out[rows[~go]] = -1
+            out[rows[~go], :ids.shape[1]] = ids[~go]
             ids, ranks, rows, at = ids[go], ranks[go], rows[go], at[go]
             if not len(rows):
-                return out
-            n, columns = np.arange(len(rows)), np.arange(ids.shape[1])
+                found = out >= 0
+                return out[found], found.sum(axis=1)
+            n, keep = np.arange(len(rows)), np.ones(ids.shape, dtype=bool)
+            keep[n, at + 1] = False
             _, made = self._rank_of(ids[n, at], ids[n, at + 1])
-            take = np.minimum(columns + (columns > at[:, None]), ids.shape[1] - 1)
-            ids = np.take_along_axis(ids, take, axis=1)
-            ids[:, -1] = -1
+            ids, ranks = ids[keep].reshape(len(n), -1), ranks[keep[:, :-1]].reshape(len(n), -1)
             ids[n, at] = made
-            ranks = np.take_along_axis(ranks, np.minimum(take[:, :-1], ranks.shape[1] - 1), axis=1)
-            ranks[:, -1] = _NEVER
             ranks[n, at] = self._rank_of(made, ids[n, at + 1])[0]
             before = np.maximum(at - 1, 0)
             ranks[n, before] = np.where(at > 0, self._rank_of(ids[n, before], made)[0], ranks[n, before])
@@ -177,30 +177,39 @@ class PairEncoder:
             a, b, rows = np.where(undo_a, self.right[a], a)[go], np.where(undo_a, b, self.left[b])[go], rows[go]
         return fine
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Encode byte-level words, the last symbol of each marked as a word's end."""
-        if not words:
-            return []
-        found = np.array([*self.longest.iter_long("".join(words))], dtype=np.int64)
-        ends = np.cumsum([len(w) for w in words]) - 1
-        flat, owner = found[:, 1], np.searchsorted(ends, found[:, 0])
+    def encode_words(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode byte-level words that lie end to end, the last symbol of each marked as a word's end.
+
+        Returns token ids, and where among them each word's tokens start and how many they are.
+        """
+        if not len(lengths):
+            return np.zeros((3, 0), dtype=np.int64)
+        proposed = self.longest.iter_long(symbols.tobytes().decode("utf-32-le"))
+        at, flat = np.fromiter(chain.from_iterable(proposed), dtype=np.int64).reshape(-1, 2).T
+        owner = np.repeat(np.arange(len(lengths)), lengths)[at]
+        counts = np.bincount(owner, minlength=len(lengths))
+        starts = np.cumsum(counts) - counts
         same = owner[1:] == owner[:-1]
         pairs, back = np.unique(flat[:-1][same] * self.size + flat[1:][same], return_inverse=True)
-        bad = ~self.compatible(pairs // self.size, pairs % self.size)[back]
-        failed = np.unique(np.concatenate([owner[1:][same][bad], owner[~self.stable[flat]]]))
-        cuts = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
-        ids = flat.tolist()
-        out = [ids[i:j] for i, j in zip(cuts, cuts[1:])]
-        lengths = np.array([len(words[i]) for i in failed.tolist()], dtype=np.int64)
-        for i in failed[lengths > _SHORT].tolist():
-            out[i] = self._merge_long([self.single[c] for c in words[i]])
-        short = failed[lengths <= _SHORT]
-        for n in range(0, len(short), 20_000):
-            some = short[n:n + 20_000].tolist()
-            merged = self._merge_short([[self.single[c] for c in words[i]] for i in some], short)
-            for i, tokens in zip(some, merged):
-                out[i] = tokens
-        return out
+        failed = np.zeros(len(lengths), dtype=bool)
+        failed[owner[1:][same][~self.compatible(pairs // self.size, pairs % self.size)[back]]] = True
+        failed[owner[~self.stable[flat]]] = True
+        first, parts, size = np.cumsum(lengths) - lengths, [flat], len(flat)
+        short = np.flatnonzero(failed & (lengths <= _SHORT))
+        short = short[np.argsort(lengths[short], kind="stable")]
+        for n in range(0, len(short), 5000):
+            some = short[n:n + 5000]
+            within = np.arange(lengths[some].sum()) - np.repeat(np.cumsum(lengths[some]) - lengths[some], lengths[some])
+            merged, counts[some] = self._merge_short(self.single[symbols[np.repeat(first[some], lengths[some]) + within]], lengths[some])
+            starts[some] = size + np.cumsum(counts[some]) - counts[some]
+            parts.append(merged)
+            size += len(merged)
+        for i in np.flatnonzero(failed & (lengths > _SHORT)).tolist():
+            merged = self._merge_long(self.single[symbols[first[i]:first[i] + lengths[i]]].tolist())
+            starts[i], counts[i] = size, len(merged)
+            parts.append(np.array(merged))
+            size += len(merged)
+        return np.concatenate(parts), starts, counts
 
     def _words_of(self, piece: str) -> list[str | int]:
         """Byte-level words of one piece by the library's own rules; special tokens come as their ids."""
@@ -216,23 +225,25 @@ class PairEncoder:
         latin = [p for p in pieces if _LATIN.fullmatch(p) and "<|" not in p]
         words = self.words.findall(unicodedata.normalize("NFC", "\n".join([*latin, ""])).lower())
         numbers = {w: i for i, w in enumerate(dict.fromkeys(["\n", *words]))}
-        byte_level = [self._ended(w.encode().decode("latin-1").translate(self.symbols)) for w in [*numbers][1:]]
-        ids = [[], *self.encode_words(byte_level)]
-        counts = np.array([len(x) for x in ids])
-        starts = np.cumsum(counts) - counts
-        flat = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=counts.sum())
+        raw = np.frombuffer("\n".join([*[*numbers][1:], ""]).encode(), dtype=np.uint8)
+        stops, symbols = np.flatnonzero(raw == 10), self.symbols[raw]
+        symbols[stops - 1] += _END
+        flat, starts, counts = self.encode_words(symbols[raw != 10], np.diff(stops, prepend=-1) - 1)
+        starts, counts = np.append(0, starts), np.append(0, counts)  # the line break has no tokens
         order = np.fromiter(map(numbers.__getitem__, words), dtype=np.int64, count=len(words))
         stops = np.cumsum(counts[order])
         within = np.arange(stops[-1] if len(stops) else 0) - np.repeat(stops - counts[order], counts[order])
-        packed = flat[np.repeat(starts[order], counts[order]) + within].tobytes()
+        packed = flat[np.repeat(starts[order], counts[order]) + within].astype("<u4").tobytes()
         ends = (4 * stops[order == 0]).tolist()
         self.cache.update(zip(latin, [packed[i:j] for i, j in zip([0, *ends], ends)]))
-        for piece in pieces:
-            if piece not in self.cache:
-                words = self._words_of(piece)
-                ids = iter(self.encode_words([w for w in words if isinstance(w, str)]))
-                tokens = [i for w in words for i in ([w] if isinstance(w, int) else next(ids))]
-                self.cache[piece] = np.array(tokens, dtype="<u4").tobytes()
+        others = {p: self._words_of(p) for p in pieces if p not in self.cache}
+        words = [w for cut in others.values() for w in cut if isinstance(w, str)]
+        symbols, lengths = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4"), np.array([*map(len, words)], dtype=np.int64)
+        flat, starts, counts = self.encode_words(symbols, lengths)
+        found = (flat[i:i + n].tolist() for i, n in zip(starts.tolist(), counts.tolist()))
+        for piece, cut in others.items():
+            ids = [*chain.from_iterable([w] if isinstance(w, int) else next(found) for w in cut)]
+            self.cache[piece] = np.array(ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts as little-endian unsigned 32-bit integers."""
