@@ -27,13 +27,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Pieces kept per worker; a full cache is emptied, which costs time but changes no result.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 250_000
 #: White space for Python's str.split but not for the tokenizer.
 _NO_SPACE = "\x1c\x1d\x1e\x1f"
 #: Added to the last symbol of a word, so that a word's end is part of its last symbol.
 _END = 0x1000
 #: Longer words are merged one at a time with a heap, shorter ones together.
 _SHORT = 40
+#: Texts encoded and handed on together.
+_STEP = 2000
 _LATIN = re.compile("[!-\u024f]*", re.ASCII)
 _NEVER = np.iinfo(np.int64).max
 
@@ -248,8 +250,8 @@ class PairEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts as little-endian unsigned 32-bit integers."""
         out = []
-        for n in range(0, len(texts), 2000):
-            cut = [[text] if any(c in text for c in _NO_SPACE) else text.split() for text in texts[n:n + 2000]]
+        for n in range(0, len(texts), _STEP):
+            cut = [[text] if any(c in text for c in _NO_SPACE) else text.split() for text in texts[n:n + _STEP]]
             if len(self.cache) > CACHE_PIECES:
                 self.cache.clear()
             if new := [p for p in {p for pieces in cut for p in pieces} if p not in self.cache]:
@@ -310,7 +312,8 @@ def round_trip(text: Column, tokenizer: Broadcast) -> Column:
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(tokenizer)
         for texts in batches:
-            ids = encoder.encode(texts.tolist())
-            yield pd.DataFrame({"ids": ids, "decoded": [*map(encoder.decode, ids)]}, dtype=object)
+            for n in range(0, len(texts), _STEP):
+                ids = encoder.encode(texts.iloc[n:n + _STEP].tolist())
+                yield pd.DataFrame({"ids": ids, "decoded": [*map(encoder.decode, ids)]}, dtype=object)
 
     return both(F.coalesce(text, F.lit("")))
