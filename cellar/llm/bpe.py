@@ -26,6 +26,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cellar.llm.workers import release_memory
+
 #: Pieces kept per worker; a full cache is emptied, which costs time but changes no result.
 CACHE_PIECES = 250_000
 #: White space for Python's str.split but not for the tokenizer.
@@ -35,7 +37,7 @@ _END = 0x1000
 #: Longer words are merged one at a time with a heap, shorter ones together.
 _SHORT = 40
 #: Texts encoded and handed on together.
-_STEP = 2000
+_STEP = 1000
 _LATIN = re.compile("[!-\u024f]*", re.ASCII)
 _NEVER = np.iinfo(np.int64).max
 
@@ -272,6 +274,7 @@ def encoder_of(spec: Broadcast) -> PairEncoder:
     key = hash(spec.value)
     if key not in _encoders:
         _encoders[key] = PairEncoder(spec.value)
+        release_memory()
     return _encoders[key]
 
 
@@ -315,5 +318,6 @@ def round_trip(text: Column, tokenizer: Broadcast) -> Column:
             for n in range(0, len(texts), _STEP):
                 ids = encoder.encode(texts.iloc[n:n + _STEP].tolist())
                 yield pd.DataFrame({"ids": ids, "decoded": [*map(encoder.decode, ids)]}, dtype=object)
+            release_memory()
 
     return both(F.coalesce(text, F.lit("")))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellar.llm.workers import release_memory
+
 UNKNOWN = "und"
 #: The model is fitted on this many documents of each language at most, and on one passage of each.
 SAMPLE_DOCUMENTS, PASSAGE_CHARS = 200, 500
@@ -214,6 +216,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for texts in batches:
             labels, scores = shared.value.predict(texts.tolist()) if shared.value else ([UNKNOWN] * len(texts), [0.0] * len(texts))
             yield pd.DataFrame({"lang": labels, "score": scores})
+            release_memory()
 
     found = docs.withColumn("_found", predicted(F.coalesce("text", F.lit(""))))
     return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.llm.workers import release_memory
 from cellar.session import run_folder
 
 LENGTH = 200
@@ -134,6 +135,8 @@ def _sort_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             size += len(row.slice)
     if kept:
         yield block(kept)
+    del kept
+    release_memory()
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -145,6 +148,7 @@ def _few(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for n in range(0, len(batch), DOCS_AT_ONCE):
             yield batch.iloc[n:n + DOCS_AT_ONCE]
+        release_memory()
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
