@@ -266,16 +266,12 @@ class PairEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-_encoders: dict[int, PairEncoder] = {}
-
-
 def encoder_of(spec: Broadcast) -> PairEncoder:
-    """This worker's encoder for a broadcast tokenizer file, built once."""
-    key = hash(spec.value)
-    if key not in _encoders:
-        _encoders[key] = PairEncoder(spec.value)
-        release_memory()
-    return _encoders[key]
+    """A new encoder for a broadcast tokenizer file.
+
+    Each task builds its own and lets it go, since Spark keeps more Python workers than tasks run at a time.
+    """
+    return PairEncoder(spec.value)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -292,6 +288,8 @@ def encode(text: Column, tokenizer: Broadcast) -> Column:
         encoder = encoder_of(tokenizer)
         for texts in batches:
             yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+        del encoder
+        release_memory()
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -318,6 +316,7 @@ def round_trip(text: Column, tokenizer: Broadcast) -> Column:
             for n in range(0, len(texts), _STEP):
                 ids = encoder.encode(texts.iloc[n:n + _STEP].tolist())
                 yield pd.DataFrame({"ids": ids, "decoded": [*map(encoder.decode, ids)]}, dtype=object)
-            release_memory()
+        del encoder
+        release_memory()
 
     return both(F.coalesce(text, F.lit("")))
