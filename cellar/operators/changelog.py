@@ -317,6 +317,7 @@ def changes_to_cells(changes: DataFrame, ts: int) -> tuple[DataFrame, DataFrame]
 # ---------------------------------------------------------------- topic records
 
 TOPIC_PARTITIONS = 16
+BATCH_OFFSET_BITS = 36  # room for 6.8e10 records of one topic partition in a micro-batch
 
 
 def shipped_cells(headers: DataFrame, cells: DataFrame, families: DataFrame) -> DataFrame:
@@ -354,14 +355,17 @@ def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
 
     Entries are routed by table name; unrouted entries and entries whose rows
     or qualifiers are not UTF-8 are returned as rejects.  The partition is a
-    hash of the key; offsets grow with the micro-batch id so a later batch
-    always follows an earlier one in every partition.
+    hash of the key.  Offsets number a partition's records in log order from a
+    start of the micro-batch's own, so a later batch always follows an earlier
+    one and a batch written again gets the same offsets.
     """
     routed, unrouted = route_topics(entries, mapping, by="table_name")
     encoded, not_text = entries_to_json(routed)
+    in_partition = Window.partitionBy("topic", "partition").orderBy("batch_id", "entry_no")
+    encoded = encoded.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
     records = encoded.select(
-        "topic", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-        (F.lit(int(batch_id)) * F.lit(1 << 43) + F.monotonically_increasing_id()).alias("offset"),
+        "topic", "partition",
+        (F.lit(int(batch_id) << BATCH_OFFSET_BITS) + F.row_number().over(in_partition) - 1).alias("offset"),
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
         F.current_timestamp().alias("timestamp"))
     rejects = unrouted.select("batch_id", "entry_no", "table_name").withColumn("reason", F.lit("unrouted")) \

@@ -9,12 +9,16 @@ replaced by a newer version rather than deleted.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import cells as C
 from cellar.sources import store
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_COLUMNS = ["snapshot_name"] + C.CELL_COLUMNS
 
 
@@ -61,41 +65,36 @@ def clone_snapshot(spark: SparkSession, name: str, root: str, namespace: str, ta
     return store.write_version(restored, table_path(root, namespace, table), replace=True)
 
 
-def full_sync(cells: DataFrame, namespaces: list[str], day: str, source_root: str, target_root: str
-              ) -> DataFrame:
-    """Initial copy of every table in the given namespaces.
+def full_sync(cells: DataFrame, day: str, source_root: str, target_root: str, namespaces: list[str] | None = None,
+              tables: list[str] | None = None) -> DataFrame:
+    """Initial copy of the tables in ``namespaces``, of the ``tables`` named ``namespace:table``, or of all tables.
 
-    One job writes all snapshots (partitioned by snapshot name), one exports
-    them, one clones them as dated tables on the target, and the row counts
-    are computed from the clones read back from the target.  Returns
-    ``namespace, table_name, snapshot_name, clone_name, row_count`` with -1
-    for a table whose copy is missing on the target.
+    Each table is frozen as a snapshot of its own, exported and cloned as a dated table; row counts are read back from
+    the clones.  A table whose copy fails is logged and counts -1, and the others go on.  Returns
+    ``namespace, table_name, snapshot_name, clone_name, row_count``.
     """
     spark = cells.sparkSession
-    stamp = f"{day[2:4]}{day[5:7]}{day[8:10]}"
-    in_scope = cells.filter(F.col("namespace").isin(list(namespaces)))
-    named = in_scope.select(
-        F.concat_ws("-", "namespace", F.concat(F.col("table_name"), F.lit("_" + stamp))).alias("snapshot_name"),
-        *C.CELL_COLUMNS)
-    snaps = store.write_version(named, f"{source_root.rstrip('/')}/snapshots/full_sync_{stamp}", replace=True,
-                                partition_by=["snapshot_name"])
-    exported = store.write_version(spark.read.parquet(snaps), f"{target_root.rstrip('/')}/snapshots/full_sync_{stamp}",
-                                   replace=True, partition_by=["snapshot_name"])
-    clones = spark.read.parquet(exported).select(
-        "namespace", F.concat(F.col("table_name"), F.lit("_" + stamp)).alias("table_name"), *C.CELL_COLUMNS[2:])
-    cloned = store.write_version(clones, f"{target_root.rstrip('/')}/tables/full_sync_{stamp}", replace=True,
-                                 partition_by=["namespace", "table_name"])
-    back = spark.read.parquet(cloned).select(*C.CELL_COLUMNS)
-    present = back.select("namespace", "table_name").distinct().withColumn("_present", F.lit(True))
-    counts = (C.visible_keys(back).select("namespace", "table_name", "row").distinct()
-              .groupBy("namespace", "table_name").agg(F.count(F.lit(1)).alias("rows")))
-    scope = in_scope.select("namespace", F.col("table_name").alias("source_table")).distinct()
-    out = (scope.withColumn("table_name", F.concat(F.col("source_table"), F.lit("_" + stamp)))
-           .join(present, on=["namespace", "table_name"], how="left")
-           .join(counts, on=["namespace", "table_name"], how="left"))
-    row_count = F.when(F.col("_present").isNull(), F.lit(-1)).otherwise(F.coalesce("rows", F.lit(0)))
-    return out.select(
-        "namespace", F.col("source_table").alias("table_name"),
-        F.concat_ws("-", "namespace", F.col("table_name")).alias("snapshot_name"),
-        F.concat_ws(":", "namespace", F.col("table_name")).alias("clone_name"),
-        row_count.cast("long").alias("row_count"))
+    scope = cells.select("namespace", "table_name").distinct()
+    if namespaces is not None:
+        scope = scope.filter(F.col("namespace").isin(list(namespaces)))
+    if tables is not None:
+        scope = scope.filter(F.concat_ws(":", "namespace", "table_name").isin(list(tables)))
+    found, clones = [], []
+    for namespace, table in scope.collect():  # names of tables only
+        name, clone = snapshot_name(namespace, table, day), clone_name(namespace, table, day)
+        copied = True
+        try:
+            create_snapshot(cells, namespace, table, day, source_root)
+            export_snapshot(spark, name, source_root, target_root)
+            clones.append(clone_snapshot(spark, name, target_root, namespace, clone))
+        except Exception:
+            log.exception("copy of %s:%s failed", namespace, table)
+            copied = False
+        found.append((namespace, table, name, clone, copied))
+    out = spark.createDataFrame(found, "namespace string, table_name string, snapshot_name string, clone string, copied boolean")
+    back = spark.read.schema(cells.select(*C.CELL_COLUMNS).schema).parquet(*clones) if clones else cells.limit(0)
+    counts = (C.visible_keys(back).select("namespace", F.col("table_name").alias("clone"), "row").distinct()
+              .groupBy("namespace", "clone").agg(F.count(F.lit(1)).alias("rows")))
+    return out.join(counts, on=["namespace", "clone"], how="left").select(
+        "namespace", "table_name", "snapshot_name", F.concat_ws(":", "namespace", "clone").alias("clone_name"),
+        F.when(F.col("copied"), F.coalesce("rows", F.lit(0))).otherwise(-1).cast("long").alias("row_count"))

@@ -93,8 +93,8 @@ UNION ALL
 def full_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Initial copy of the retail and default namespaces as tables dated 2026-03-31 on a target store."""
     run = run_folder(spark, "full_sync")
-    return S.full_sync(read_table(spark, folder, "table_cells"), SYNC_NAMESPACES, SNAPSHOT_DAY,
-                       run + "/source", run + "/target")
+    return S.full_sync(read_table(spark, folder, "table_cells"), SNAPSHOT_DAY, run + "/source", run + "/target",
+                       namespaces=SYNC_NAMESPACES)
 
 
 def verify_replication(spark: SparkSession, folder: str) -> DataFrame:

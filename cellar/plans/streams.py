@@ -66,8 +66,7 @@ def stream_to_sink(spark: SparkSession, folder: str) -> DataFrame:
         RS.write_batch(batch, seen, batch_id)
         RS.log_entries_sink(batch, batch_id)
 
-    job = RS.stream_to_sink(spark, folder, read_table(spark, folder, "log_cells"), run + "/checkpoint",
-                            SCHEMAS["log_entries"], sink=record_and_log)
+    job = RS.stream_to_sink(spark, folder, run + "/checkpoint", SCHEMAS["log_entries"], sink=record_and_log)
     job.run()
     schema = "batch_id bigint, entry_no int, table_name string, region string, seq bigint, n_cells int"
     return RS.read_batches(spark, seen, schema)

@@ -22,9 +22,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
@@ -168,13 +168,19 @@ def read_target(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, schema).select(*TARGET_COLUMNS).distinct()
 
 
+def log_rows(rows: Iterable[Row], batch_id: int) -> None:
+    """Log each row as a line of the process's standard error, which Spark keeps as the executor's log."""
+    sink_log = logging.getLogger("cellar.sink")
+    sink_log.setLevel(logging.INFO)
+    if not sink_log.hasHandlers():
+        sink_log.addHandler(logging.StreamHandler())
+    for r in rows:
+        sink_log.info("batch %d entry %s", batch_id, r.asDict())
+
+
 def log_entries_sink(batch: DataFrame, batch_id: int) -> None:
     """Default sink: log every entry of the micro-batch from the executors."""
-    def emit(rows):
-        sink_log = logging.getLogger("cellar.sink")
-        for r in rows:
-            sink_log.info("batch %d entry %s", batch_id, r.asDict())
-    batch.foreachPartition(emit)
+    batch.foreachPartition(lambda rows: log_rows(rows, batch_id))
 
 
 def stream_to_sink(spark: SparkSession, landing: str, checkpoint: str, header_schema: str,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellar.operators import keyed as K
 from cellar.operators import reconcile as R
+from cellar.operators import snapshots as S
 from cellar.plans import replicas
 from cellar.sources.tables import read_table
 from test_cells import SCHEMA, cell
@@ -95,3 +96,21 @@ def test_full_sync_counts_match_source(spark, data_root):
         assert row["row_count"] == r["rows"]
         assert row["clone_name"] == f"{r['namespace']}:{r['table_name']}_260331"
         assert row["snapshot_name"] == f"{r['namespace']}-{r['table_name']}_260331"
+
+
+def test_full_sync_keeps_a_snapshot_per_table_and_goes_on_after_a_failure(spark, data_root, tmp_path, monkeypatch):
+    cells = read_table(spark, os.path.join(data_root, "sf0.001"), "table_cells")
+    export = S.export_snapshot
+
+    def failing(spark, name, source, target):
+        if name.startswith("retail-price"):
+            raise OSError("no space left")
+        return export(spark, name, source, target)
+
+    monkeypatch.setattr(S, "export_snapshot", failing)
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    out = S.full_sync(cells, "2026-03-31", source, target, tables=["retail:basket", "retail:price"]).collect()
+    counts = {r["table_name"]: r["row_count"] for r in out}
+    assert set(counts) == {"basket", "price"} and counts["price"] == -1 and counts["basket"] > 0
+    kept = S.read_snapshot(spark, target, "retail-basket_260331")
+    assert kept.count() == cells.filter("namespace = 'retail' AND table_name = 'basket'").count()

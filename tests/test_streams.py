@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import shutil
 import time
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cellar.operators.changelog import topic_records
 from cellar.plans.feed import records_as_json
 from cellar.sources.tables import SCHEMAS, read_table
 from cellar.streaming import feed as FS
@@ -182,3 +184,25 @@ def test_consume_stream_resumes_and_ignores_repeats(spark, data_root, tmp_path):
     assert len([n for n in os.listdir(target) if n.startswith("batch=")]) == 3
     cells, _ = L.records_to_cells(read_table(spark, folder, "topic_records"))
     assert rows_of(RS.read_target(spark, target)) == rows_of(cells.distinct())
+
+
+def test_topic_offsets_are_unique_and_rise_over_micro_batches(spark):
+    cell = "named_struct('family', 'f', 'qualifier', X'71', 'row', X'72', 'ts', 1L, 'type', 'Put', 'value', X'76')"
+    entries = spark.range(0, 3000, 1, 1500).selectExpr(
+        "1L AS batch_id", "int(id) AS entry_no", "'a:b' AS table_name", "'r' AS region", "id AS seq", "1L AS write_time",
+        "array('c') AS cluster_ids", "false AS replay", f"array({cell}) AS cells")
+    both = [topic_records(entries, {"a:b": "t"}, n)[0].select("partition", "offset") for n in (7, 8)]
+    found = both[0].union(both[1]).distinct()
+    assert found.count() == 6000
+    assert both[0].agg(F.max("offset")).first()[0] < both[1].agg(F.min("offset")).first()[0]
+
+
+def test_default_sink_logs_each_entry(spark, capfd):
+    logger = logging.getLogger("cellar.sink")
+    handler = logging.StreamHandler()
+    logger.addHandler(handler)
+    try:
+        RS.log_rows(spark.range(2).collect(), 5)
+    finally:
+        logger.removeHandler(handler)
+    assert capfd.readouterr().err.count("batch 5 entry") == 2
