@@ -1,6 +1,6 @@
 """Byte-pair encoding of whole texts by proposing tokens greedily and verifying them.
 
-A text is cut at white space and every distinct piece is encoded once per worker.  For a new
+A text is cut at white space and every distinct piece is encoded once per task.  For a new
 piece the longest vocabulary entries are proposed from left to right.  A proposal equals the
 true encoding exactly when each proposed token encodes to itself and no merge would ever cross
 the border of two neighbours.  The second condition depends on the two tokens only, so it is tested for all
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cellar.llm.workers import release_memory
 
-#: Pieces kept per worker; a full cache is emptied, which costs time but changes no result.
+#: Pieces kept per task; a full cache is emptied, which costs time but changes no result.
 CACHE_PIECES = 250_000
 #: White space for Python's str.split but not for the tokenizer.
 _NO_SPACE = "\x1c\x1d\x1e\x1f"
