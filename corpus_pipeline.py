@@ -5,6 +5,9 @@ Each stage takes the session, the documents its predecessor kept and the folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,25 @@ from cellar.sources.tables import table_path
 #: Share of the remaining words that the mixture takes; no document is taken twice.
 MIX_SHARE = 0.9
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def by_unique_id(stage: Stage) -> Stage:
+    """Let a stage that tells documents apart by ``doc_id`` take tables in which ids are repeated.
+
+    Every row is a document of its own then.  The stage sees numbers in the order of the ids, and its result has the ids again.
+    """
+    @wraps(stage)
+    def numbered(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+            return stage(spark, docs, sf_dir)
+        path = f"{run_folder(spark, 'numbered')}/documents"
+        # Random numbers spread the copies of one row over tasks.
+        rows = docs.orderBy("doc_id", F.xxhash64("text"), F.rand(0))
+        rows.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
+        return stage(spark, spark.read.parquet(path), sf_dir).withColumn("doc_id", F.col("given_id")).select(docs.columns)
+    return numbered
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told, and fill in missing languages."""
@@ -23,18 +45,24 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@by_unique_id
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
+    """Keep the document with the smallest id of each group of similar ones.
+
+    This leaves one row of a document that the table repeats.  Different texts with the same id are different documents, and both stay.
+    """
     kept = shingle_join.similar_texts(docs).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
+@by_unique_id
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur elsewhere out of the texts."""
     texts = suffix_dedup.remove_repeats(docs).select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("bigint").alias("n_chars"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
 
 
+@by_unique_id
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents so that domains, languages and sources come close to their weights."""
     return mixing.mix(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1).select(docs.columns)

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cellar.llm import bpe, chat, language, mixing, quality, records, shingle_join, suffix_dedup, template, topk, vector_dedup
 from cellar.llm.components import connected_components
 
@@ -221,3 +222,18 @@ def test_conversations_read_back(spark):
     assert [*chat.read_turns(iter([got[1]["text"]]))] == [("user", "[INST] hi"), ("assistant", "<|end|>\n&l </s>")]
     assert [*chat.read_turns(iter([got[2]["text"]]))] == [("assistant", "x" * 10), ("", "")]
     assert [chat.unescape(got[1]["text"][s["start"]:s["stop"]]) for s in got[1]["learned"]] == ["<|end|>\n&l </s>"]
+
+
+def prepared(spark, folder, rows) -> list:
+    """Ids and token ids of what the whole preparation keeps; every row has a source of its own."""
+    rows = [(i, text, "en", f"s{n}", len(text)) for n, (i, text) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    table.write.parquet(f"{folder}/documents.parquet")
+    return sorted(((r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in corpus_pipeline.run(spark, str(folder)).collect()), key=repr)
+
+
+def test_preparation_keeps_each_document_once(spark, tmp_path):
+    long, short, same_id = (5, prose(80, 20)), (6, prose(12, 21)), (6, prose(70, 22))
+    once = [long, short, same_id, (7, prose(75, 23))]
+    wanted = [(i, library_ids([(0, text)])[0]) for i, text in once]
+    assert prepared(spark, tmp_path, [*once, long, short]) == sorted(wanted, key=repr)
