@@ -207,6 +207,15 @@ def fit_on(docs: DataFrame, usable: Column, documents: int = SAMPLE_DOCUMENTS) -
     return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
+def _has_letters(texts: pd.Series) -> pd.Series:
+    return pd.Series([any(map(str.isalpha, t)) for t in texts], dtype=bool)
+
+
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter, without which no language can be told; false for null."""
+    return F.pandas_udf(_has_letters, "boolean")(F.coalesce(text, F.lit("")))
+
+
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from ``text``; null text and text without letters is ``und`` with score 0."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights

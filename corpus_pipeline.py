@@ -39,8 +39,13 @@ def by_unique_id(stage: Stage) -> Stage:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, and fill in missing languages."""
+    """Drop documents in which no language can be told, and fill in missing languages.
+
+    If no document has a usable label, there is nothing to learn from: those with letters stay, and their languages stay missing.
+    """
     model = language.fit_on(docs.select("doc_id", "text", "lang"), F.lit(True))
+    if model is None:
+        return docs.filter(language.has_letters(F.col("text")))
     found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

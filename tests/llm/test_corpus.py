@@ -196,6 +196,12 @@ def test_languages_of_odd_rows(docs):
     assert {r["doc_id"]: r["lang_pred"] for r in found if r["doc_id"] in (1, 5, 6, 7)} == {1: "en", 5: "und", 6: "und", 7: "und"}
 
 
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(0, "the cat"), (1, "12 日本"), (2, None), (3, ""), (4, "12 !")]
+    table = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id bigint, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.identify_languages(spark, table, "").collect())) == [(0, "the cat", None), (1, "12 日本", None)]
+
+
 def test_quality_from_labels(spark):
     rows = [(i, prose(50, i) if i % 2 else "### $$$ | " * 20, "en", "s") for i in range(200)] + [(500, None, None, None), (501, "", None, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
