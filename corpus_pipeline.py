@@ -22,17 +22,17 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def by_unique_id(stage: Stage) -> Stage:
-    """Let a stage that tells documents apart by ``doc_id`` take tables in which ids are repeated.
+    """Let a stage that tells documents apart by ``doc_id`` take tables in which ids are repeated or missing.
 
-    Every row is a document of its own then.  The stage sees numbers in the order of the ids, and its result has the ids again.
+    Every row is a document of its own then.  The stage sees numbers in the order of the ids, nulls last, and its result has the ids again.
     """
     @wraps(stage)
     def numbered(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        if docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
             return stage(spark, docs, sf_dir)
         path = f"{run_folder(spark, 'numbered')}/documents"
         # Random numbers spread the copies of one row over tasks.
-        rows = docs.orderBy("doc_id", F.xxhash64("text"), F.rand(0))
+        rows = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.rand(0))
         rows.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
         return stage(spark, spark.read.parquet(path), sf_dir).withColumn("doc_id", F.col("given_id")).select(docs.columns)
     return numbered
@@ -55,6 +55,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of similar ones.
 
     This leaves one row of a document that the table repeats.  Different texts with the same id are different documents, and both stay.
+    So do documents without an id, unless they are similar to another one.
     """
     kept = shingle_join.similar_texts(docs).filter("doc_id = component_id").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")

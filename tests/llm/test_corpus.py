@@ -240,6 +240,6 @@ def prepared(spark, folder, rows) -> list:
 
 def test_preparation_keeps_each_document_once(spark, tmp_path):
     long, short, same_id = (5, prose(80, 20)), (6, prose(12, 21)), (6, prose(70, 22))
-    once = [long, short, same_id, (7, prose(75, 23))]
+    once = [long, short, same_id, (7, prose(75, 23)), (None, prose(72, 24)), (None, prose(15, 25))]
     wanted = [(i, library_ids([(0, text)])[0]) for i, text in once]
-    assert prepared(spark, tmp_path, [*once, long, short]) == sorted(wanted, key=repr)
+    assert prepared(spark, tmp_path, [*once, long, short, (None, long[1])]) == sorted(wanted, key=repr)
