@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.llm import bpe, language, mixing, quality, records, shingle_join, suffix_dedup, topk, vector_dedup
+from cellar.llm import bpe, language, mixing, quality, records, resampling, sharding, shingle_join, suffix_dedup, topk, vector_dedup
 from cellar.sources.tables import table_path
 
 #: Vocabulary file within the folder that TOKENIZER_DIR names.
@@ -95,3 +95,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     return suffix_dedup.remove_repeats(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by likeness to the benchmark's texts in single words, and draw a tenth of those with 20 words or more."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), longest=1, seed=2024)
+
+
+#: Folders that the documents are dealt to.
+SHARDS = 24
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into shards by their ids and report each one as read back: its size with an 8-byte length, and its place."""
+    text = F.coalesce("document.text", F.lit("")).cast("binary")
+    return sharding.write_shards(_table(spark, folder, "documents"), SHARDS).select(
+        "document.doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        "shard", "slot", "grown_shard")
