@@ -21,5 +21,6 @@ def number_rows(rows: DataFrame, name: str, order: list[Column], folder: str, gr
     ranges = stored.groupBy(*groups, "_range").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(*groups, "_range", (F.coalesce(F.sum("_size").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
-    return (stored.join(ranges, [*groups, "_range"]).withColumn(name, F.col("_place") + F.col("_shift"))
+    # There are at most as many ranges as tasks and groups together.
+    return (stored.join(F.broadcast(ranges), [*groups, "_range"]).withColumn(name, F.col("_place") + F.col("_shift"))
             .select(*rows.columns, name))
