@@ -25,11 +25,17 @@ CELL_FIELDS = ["row", "family", "qualifier", "ts", "type", "value"]
 CELL_STRUCT = "struct<row:binary,family:string,qualifier:binary,ts:bigint,type:string,value:binary>"
 
 
-def _claims(headers: DataFrame) -> DataFrame:
-    """Headers with ``first_cell`` and one row per claimed cell number (outer)."""
-    before = Window.partitionBy("batch_id").orderBy("entry_no").rowsBetween(Window.unboundedPreceding, -1)
+def place_entries(headers: DataFrame) -> DataFrame:
+    """Headers with ``first_cell``, the number of their first cell, and ``gapless``: whether all lower entry numbers of the batch are there."""
+    in_order = Window.partitionBy("batch_id").orderBy("entry_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.col("cell_count").cast("long")).over(before), F.lit(0).cast("long"))
-    h = headers.withColumn("first_cell", start)
+    return headers.withColumn("first_cell", start).withColumn("gapless", F.row_number().over(in_order) == F.col("entry_no") + 1)
+
+
+def _claims(headers: DataFrame) -> DataFrame:
+    """Headers, placed already or all there, with one row per claimed cell number (outer)."""
+    h = headers if "first_cell" in headers.columns else place_entries(headers)
     numbers = F.when(F.col("cell_count") > 0,
                      F.sequence(F.col("first_cell"), F.col("first_cell") + F.col("cell_count") - 1)
                      ).otherwise(F.array().cast("array<bigint>"))

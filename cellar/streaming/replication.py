@@ -6,6 +6,10 @@ stream reads the headers; each micro-batch is assembled against the cells of
 its batches, in whichever files they landed, filtered to the peer's scope and
 appended to the target.  A shipment's cells land before its headers.
 
+The headers of one shipment may land in several files and in any order.  Which cells an entry owns depends on all entries
+before it, so an entry goes on once all lower entry numbers of its shipment have landed.  Until then its header is kept on
+a waiting list that every micro-batch writes anew beside the checkpoint.
+
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
 named by its batch id, replacing a partial write of the same id, so a
 micro-batch replayed after a failure or restart lands in the same place and
@@ -22,7 +26,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +58,43 @@ def micro_batch_cells(batch_headers: DataFrame, landing: str) -> DataFrame:
 
     The range of batch ids in hand is pushed down to the files, so those of earlier shipments are skipped by their statistics.
     """
-    spark = batch_headers.sparkSession
-    cells = spark.read.schema(SCHEMAS["log_cells"]).parquet(f"{landing.rstrip('/')}/{CELL_FILE}*.parquet")
-    ids = batch_headers.select("batch_id").distinct()
+    return _landed_of(batch_headers, landing, CELL_FILE, SCHEMAS["log_cells"])
+
+
+def _landed_of(headers: DataFrame, landing: str, name: str, schema: str) -> DataFrame:
+    """All landed rows of table ``name`` that belong to the shipments of ``headers``."""
+    ids = headers.select("batch_id").distinct()
     low, high = ids.agg(F.min("batch_id"), F.max("batch_id")).first()
-    return cells.filter(F.col("batch_id").between(low, high)).join(ids, on="batch_id", how="left_semi")
+    rows = headers.sparkSession.read.schema(schema).parquet(f"{landing.rstrip('/')}/{name}*.parquet")
+    return rows.filter(F.col("batch_id").between(low, high)).join(ids, on="batch_id", how="left_semi")
+
+
+@contextmanager
+def complete_headers(batch: DataFrame, batch_id: int, landing: str, waiting: str) -> Iterator[DataFrame]:
+    """Headers of a micro-batch, and of those before it, whose lower entry numbers have all landed by now, each with its place among the cells.
+
+    The others are written to the waiting list of this micro-batch.  A micro-batch that runs again starts from its predecessor's list, so it
+    loses nothing.
+    """
+    spark = batch.sparkSession
+    before = store.latest_version(spark, batch_folder(waiting, batch_id - 1))
+    read = batch if before is None else batch.unionByName(spark.read.schema(batch.schema).parquet(before))
+    read = read.persist()
+    landed = _landed_of(read, landing, HEADER_FILE, SCHEMAS["log_entries"]).dropDuplicates(["batch_id", "entry_no"])
+    placed = L.place_entries(landed).join(read.select("batch_id", "entry_no").distinct(), ["batch_id", "entry_no"], "left_semi").persist()
+    write_batch(placed.filter("NOT gapless").select(batch.columns), waiting, batch_id)
+    yield placed.filter("gapless")
+    placed.unpersist()
+    read.unpersist()
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def waiting_list(checkpoint: str) -> str:
+    """Folder of the headers that wait for others; a new checkpoint starts with an empty one."""
+    return checkpoint.rstrip("/") + "-waiting"
 
 
 def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
@@ -65,7 +103,7 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     A retry or a replay after restart writes a new complete version of the same
     batch folder; readers take the latest complete version of each.
     """
-    folder = f"{target.rstrip('/')}/batch={batch_id:012d}"
+    folder = batch_folder(target, batch_id)
     for attempt in range(1, RETRIES + 1):
         try:
             store.write_version(df, folder, replace=True)
@@ -103,7 +141,8 @@ class StreamJob:
         self.query = None
 
     def start(self):
-        writer = (self.source().writeStream.queryName(self.name).option("checkpointLocation", self.checkpoint)
+        name = f"{self.name}-{uuid.uuid4().hex[:8]}"             # two streams of one kind may run in one session
+        writer = (self.source().writeStream.queryName(name).option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self.handle))
         if self.available_now:
             writer = writer.trigger(availableNow=True)
@@ -153,10 +192,8 @@ def replicate_stream(spark: SparkSession, landing: str, families: DataFrame, tar
                      files_per_trigger: int | None = None) -> StreamJob:
     """The live replication job: shipped headers in, scoped cells appended to ``target``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        out = replication_cells(batch, micro_batch_cells(batch, landing), families).distinct()
-        write_batch(out, target, batch_id)
-        batch.unpersist()
+        with complete_headers(batch, batch_id, landing, waiting_list(checkpoint)) as headers:
+            write_batch(replication_cells(headers, micro_batch_cells(headers, landing), families).distinct(), target, batch_id)
     return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger),
                      handle, checkpoint, "replicate", available_now)
 
@@ -188,10 +225,8 @@ def stream_to_sink(spark: SparkSession, landing: str, checkpoint: str, header_sc
                    files_per_trigger: int | None = None) -> StreamJob:
     """Hand each micro-batch of assembled entries (with ``n_cells``) to ``sink``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        sized = L.entry_sizes(batch, micro_batch_cells(batch, landing)).select(
-            "batch_id", "entry_no", "table_name", "region", "seq", "n_cells")
-        sink(sized, batch_id)
-        batch.unpersist()
+        with complete_headers(batch, batch_id, landing, waiting_list(checkpoint)) as headers:
+            sink(L.entry_sizes(headers, micro_batch_cells(headers, landing)).select(
+                "batch_id", "entry_no", "table_name", "region", "seq", "n_cells"), batch_id)
     return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger),
                      handle, checkpoint, "stream_to_sink", available_now)

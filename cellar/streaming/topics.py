@@ -19,16 +19,15 @@ TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value bi
 
 def publish_stream(spark: SparkSession, landing: str, families: DataFrame,
                    mapping: dict[str, str], topics: str, rejects: str, checkpoint: str, header_schema: str,
-                   available_now: bool = True) -> RS.StreamJob:
+                   available_now: bool = True, files_per_trigger: int | None = None) -> RS.StreamJob:
     """Publish one JSON record per in-scope entry on its table's topic."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        entries = L.scoped_entries(batch, RS.micro_batch_cells(batch, landing), families)
-        records, bad = L.topic_records(entries, mapping, batch_id)
-        RS.write_batch(records, topics, batch_id)
-        RS.write_batch(bad, rejects, batch_id)
-        batch.unpersist()
-    return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema), handle,
+        with RS.complete_headers(batch, batch_id, landing, RS.waiting_list(checkpoint)) as headers:
+            entries = L.scoped_entries(headers, RS.micro_batch_cells(headers, landing), families)
+            records, bad = L.topic_records(entries, mapping, batch_id)
+            RS.write_batch(records, topics, batch_id)
+            RS.write_batch(bad, rejects, batch_id)
+    return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema, files_per_trigger), handle,
                         checkpoint, "publish", available_now)
 
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.operators.changelog import topic_records
+from cellar.operators.changelog import entry_sizes, scoped_entries, topic_records
 from cellar.plans.feed import records_as_json
 from cellar.sources.tables import SCHEMAS, read_table
 from cellar.streaming import feed as FS
@@ -64,6 +64,51 @@ def test_replicate_stream_restart_and_redelivery(spark, data_root, tmp_path):
     assert rows_of(RS.read_target(spark, target)) == rows_of(expected)
 
 
+def scatter_headers(source_folder: str, landing: str, order: list[int]) -> None:
+    """Land every ``len(order)``-th header in the same file, so each shipment is spread over all files; files are read in ``order``."""
+    table = pq.read_table(os.path.join(source_folder, "log_entries.parquet"))
+    shutil.copyfile(os.path.join(source_folder, "log_cells.parquet"), os.path.join(landing, "log_cells.parquet"))
+    for age, part in enumerate(order):
+        name = os.path.join(landing, f"log_entries-{part}.parquet")
+        pq.write_table(table.filter(pa.array([n % len(order) == part for n in range(len(table))])), name)
+        os.utime(name, (1_700_000_000 + age, 1_700_000_000 + age))
+
+
+@pytest.mark.parametrize("order", [[0, 1], [2, 0, 1]])
+def test_shipments_split_over_micro_batches_are_assembled_whole(spark, data_root, tmp_path, order):
+    folder, landing = os.path.join(data_root, "sf0.001"), tmp_path / "landing"
+    landing.mkdir()
+    headers, cells, families = (read_table(spark, folder, n) for n in ("log_entries", "log_cells", "family_specs"))
+    scatter_headers(folder, str(landing), order)
+    RS.replicate_stream(spark, str(landing), families, str(tmp_path / "target"), str(tmp_path / "c1"), SCHEMAS["log_entries"], files_per_trigger=1).run(600)
+    assert len([n for n in os.listdir(tmp_path / "target") if n.startswith("batch=")]) == len(order)
+    assert rows_of(RS.read_target(spark, str(tmp_path / "target"))) == rows_of(RS.replication_cells(headers, cells, families).distinct())
+
+    seen = str(tmp_path / "seen")
+    RS.stream_to_sink(spark, str(landing), str(tmp_path / "c2"), SCHEMAS["log_entries"], sink=lambda df, i: RS.write_batch(df, seen, i), files_per_trigger=1).run(600)
+    handed = RS.read_batches(spark, seen)
+    assert rows_of(handed) == rows_of(entry_sizes(headers, cells).select(handed.columns))
+
+
+def test_entries_wait_for_those_before_them(spark, data_root, tmp_path):
+    folder, landing = os.path.join(data_root, "sf0.001"), tmp_path / "landing"
+    landing.mkdir()
+    scatter_headers(folder, str(landing), [1, 0])
+    os.rename(landing / "log_entries-0.parquet", tmp_path / "later.parquet")
+    headers, cells, families = (read_table(spark, folder, n) for n in ("log_entries", "log_cells", "family_specs"))
+    mapping, topics = {"retail:basket": "basket", "retail:price": "price"}, str(tmp_path / "topics")
+
+    def run():
+        TS.publish_stream(spark, str(landing), families, mapping, topics, str(tmp_path / "rejects"), str(tmp_path / "ckpt"), SCHEMAS["log_entries"]).run(600)
+
+    run()
+    os.rename(tmp_path / "later.parquet", landing / "log_entries-0.parquet")
+    run()                                                      # a restart takes up what waited
+    expected, _ = topic_records(scoped_entries(headers, cells, families), mapping, 0)
+    text = ["topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
+    assert rows_of(TS.read_published(spark, topics).select("topic", "key", "value")) == rows_of(expected.select(text).distinct())
+
+
 def test_tables_may_be_folders_of_part_files(spark, data_root, tmp_path):
     folder, landing = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing")
     for name in ("log_entries", "log_cells"):
