@@ -28,6 +28,8 @@ four, and jobs that only count rows never read them.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -285,18 +287,17 @@ def family_markers(keys: DataFrame, namespace: str, table: str, families: list[s
 
 
 def append_cells(cells: DataFrame, target: str) -> None:
-    """Append puts or markers to a stored table; cells that come from no log have no ``seq`` and ``pos``."""
-    missing = {c: F.lit(None).cast(t) for c, t in (("seq", "long"), ("pos", "int")) if c not in cells.columns}
-    cells.withColumns(missing).select(*CELL_COLUMNS).write.mode("append").parquet(target)
-
+    """Append puts or markers to a stored table.
 
-MAX_FAMILIES = 1000
+    Cells that come from no log get the time of this call, in microseconds, as their ``seq``.  Sequence ids of a log are far smaller, so of two
+    puts at the same coordinates and time the one appended last wins.
+    """
+    written = {c: v for c, v in (("seq", F.lit(time.time_ns() // 1000).cast("long")), ("pos", F.lit(0))) if c not in cells.columns}
+    cells.withColumns(written).select(*CELL_COLUMNS).write.mode("append").parquet(target)
 
 
 def table_families(families: DataFrame, namespace: str, table: str) -> list[str]:
     """Family names of one table from the family catalogue (a few per table)."""
     rows = (families.filter((F.col("namespace") == namespace) & (F.col("table_name") == table))
-            .select("family").distinct().limit(MAX_FAMILIES + 1).collect())
-    if len(rows) > MAX_FAMILIES:
-        raise ValueError(f"{namespace}:{table} lists more than {MAX_FAMILIES} families")
+            .select("family").distinct().collect())
     return sorted(r[0] for r in rows)

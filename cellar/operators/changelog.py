@@ -382,9 +382,13 @@ def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
 def records_to_cells(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cells of decodable topic records with their entry's region, seq and position; ``(cells, rejects)``."""
     entries, rejects = entries_from_json(records, timed=False)
-    cells = entries.select("table_name", "region", "seq", F.posexplode("cells").alias("pos", "c")).select(
+    return entry_cells(entries), rejects
+
+
+def entry_cells(entries: DataFrame) -> DataFrame:
+    """Cells of decoded entries, each with its entry's region and seq and its position there."""
+    return entries.select("table_name", "region", "seq", F.posexplode("cells").alias("pos", "c")).select(
         namespace_of("table_name").alias("namespace"), table_of("table_name").alias("table_name"),
         F.col("c.row").alias("row"), F.col("c.family").alias("family"), F.col("c.qualifier").alias("qualifier"),
         F.col("c.ts").alias("ts"), F.col("c.type").alias("type"), F.col("c.value").alias("value"),
         "region", "seq", F.col("pos").cast("int").alias("pos"))
-    return cells, rejects

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import cells as C
 from cellar.sources import store
+from cellar.sources.tables import CELL_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,31 @@ def clone_snapshot(spark: SparkSession, name: str, root: str, namespace: str, ta
     return store.write_version(restored, table_path(root, namespace, table), replace=True)
 
 
+def in_scope(namespaces: list[str] | None = None, tables: list[str] | None = None) -> Column:
+    """Condition on ``namespace, table_name``: the listed namespaces, the listed ``namespace:table`` names, or every user table."""
+    kept = F.col("namespace") != "hbase"
+    if namespaces is not None:
+        kept = kept & F.col("namespace").isin(list(namespaces))
+    if tables is not None:
+        kept = kept & F.concat_ws(":", "namespace", "table_name").isin(list(tables))
+    return kept
+
+
+def snapshot_tables(cells: DataFrame, day: str, root: str) -> str:
+    """Freeze every table among ``cells`` as a snapshot of its own, all in one pass; returns the folder that holds them by ``snapshot_name``."""
+    name = F.concat("namespace", F.lit("-"), "table_name", F.lit(f"_{day[2:4]}{day[5:7]}{day[8:10]}"))
+    return store.write_version(cells.select(name.alias("snapshot_name"), *C.CELL_COLUMNS), f"{root.rstrip('/')}/snapshot_sets/{day}",
+                               replace=True, partition_by=["snapshot_name"])
+
+
+def copy_snapshots(spark: SparkSession, folder: str, day: str, target_root: str) -> DataFrame:
+    """Copy the snapshots in ``folder`` to another store and return the cells found there, under their tables' own names."""
+    schema = f"{CELL_SCHEMA}, snapshot_name string"
+    copied = store.write_version(spark.read.schema(schema).parquet(folder), f"{target_root.rstrip('/')}/snapshot_sets/{day}",
+                                 replace=True, partition_by=["snapshot_name"])
+    return spark.read.schema(schema).parquet(copied).select(*C.CELL_COLUMNS)
+
+
 def full_sync(cells: DataFrame, day: str, source_root: str, target_root: str, namespaces: list[str] | None = None,
               tables: list[str] | None = None) -> DataFrame:
     """Initial copy of the tables in ``namespaces``, of the ``tables`` named ``namespace:table``, or of all tables.

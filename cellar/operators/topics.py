@@ -30,6 +30,20 @@ def read_from_position(records: DataFrame, commits: DataFrame, group: str) -> Da
     return kept.select(*records.columns)
 
 
+def positions_after(records: DataFrame, commits: DataFrame, group: str, counts: DataFrame) -> DataFrame:
+    """Where ``group`` started and where it stands after reading: one row per (topic, partition) with records or a commit of the group.
+
+    ``counts(topic, partition, last_offset, read, rejected, cells)`` describes what was read.  Columns: ``topic, partition, start_offset,
+    next_offset, read, rejected, cells``.  A partition of which nothing was read keeps its position.
+    """
+    committed = commits.filter(F.col("group_id") == group).groupBy(*PARTITION_KEY).agg(F.max("committed_offset").alias("committed"))
+    firsts = records.groupBy(*PARTITION_KEY).agg(F.min("offset").alias("first_offset"))
+    known = firsts.join(committed, PARTITION_KEY, "full_outer").join(counts, PARTITION_KEY, "left")
+    start = F.coalesce("committed", "first_offset")
+    return known.select(*PARTITION_KEY, start.alias("start_offset"), F.coalesce(F.col("last_offset") + 1, start).alias("next_offset"),
+                        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("read", "rejected", "cells")])
+
+
 def partition_ends(records: DataFrame) -> DataFrame:
     """End offset (greatest offset + 1) of every partition that holds records."""
     return records.groupBy(*PARTITION_KEY).agg((F.max("offset") + 1).alias("end_offset"))

@@ -13,10 +13,12 @@ from cellar.operators import cells as C
 from cellar.plans.changelog import FLAT_LOG_SQL, TABLE_TOPICS, TOPIC_RECORDS_SQL
 from cellar.plans.tables import visible_cells_ctes
 from cellar.session import run_folder
-from cellar.sources.tables import SCHEMAS, read_table
+from cellar.sources import store
+from cellar.sources.tables import SCHEMAS, read_table, table_path
 from cellar.streaming import feed as FS
 from cellar.streaming import replication as RS
 from cellar.streaming import topics as TS
+from cellar.streaming.migration import migrate
 
 def replicate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live replication job drained over the shipped log: the cells appended to the target."""
@@ -45,6 +47,18 @@ def consume_stream(spark: SparkSession, folder: str) -> DataFrame:
     return RS.read_target(spark, run + "/target")
 
 
+#: The consumer group whose reading is taken up again.
+APPLY_GROUP = "replica-apply"
+
+
+def resume_topic_consumer(spark: SparkSession, folder: str) -> DataFrame:
+    """A stopped consumer group reads on: its cells are stored and its positions moved, with counts per partition."""
+    run = run_folder(spark, "resume_topic_consumer")
+    store.write_version(read_table(spark, folder, "topic_commits"), run + "/positions", replace=False)
+    records = TS.read_topics(spark, table_path(folder, "topic_records"))
+    return TS.resume_consumer(records, run + "/positions", APPLY_GROUP, run + "/target", run + "/rejects")
+
+
 def replicate_via_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the shipped log to topics, consume them as a stream, and return the target's cells."""
     run = run_folder(spark, "replicate_via_topics")
@@ -81,6 +95,16 @@ def catch_up_replica(spark: SparkSession, folder: str) -> DataFrame:
     return C.replay_log(combined).select(*C.COLUMN_KEY, "ts", "value")
 
 
+#: Day in the names of the snapshots of a migration.
+MIGRATION_DAY = "2026-03-31"
+
+
+def migrate_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user table moved to an empty target, which then follows the shipped log; rows that are equal and rows that differ per table."""
+    return migrate(read_table(spark, folder, "table_cells"), folder, read_table(spark, folder, "family_specs"),
+                   run_folder(spark, "migrate_cluster"), MIGRATION_DAY)
+
+
 def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Both feed queues streamed from their first pointer, every record emitted as JSON."""
     run = run_folder(spark, "feed_stream")
@@ -169,3 +193,38 @@ FROM e
 WHERE table_name IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profile')
   AND len(list_filter(cells, lambda c: try(decode(c."row")) IS NULL OR try(decode(c.qualifier)) IS NULL)) = 0
 """
+
+# What the group reads per partition; accepted records are those that decode.
+RESUME_TOPIC_CONSUMER_SQL = TOPIC_RECORDS_SQL + """,
+m AS (SELECT topic, partition, max(committed_offset) AS committed FROM topic_commits WHERE group_id = 'replica-apply' GROUP BY ALL),
+g AS (SELECT topic, partition, "offset", len(cells) AS n FROM ok),
+unread AS (SELECT t.topic, t.partition, t."offset", g.n FROM topic_records t LEFT JOIN m USING (topic, partition)
+      LEFT JOIN g ON g.topic = t.topic AND g."partition" = t."partition" AND g."offset" = t."offset"
+      WHERE m.committed IS NULL OR t."offset" >= m.committed),
+c AS (SELECT topic, partition, max("offset") AS last, count(*) AS read, count(*) - count(n) AS rejected, coalesce(sum(n), 0) AS cells FROM unread GROUP BY ALL),
+f AS (SELECT topic, partition, min("offset") AS first FROM topic_records GROUP BY ALL),
+k AS (SELECT topic, partition, coalesce(m.committed, f.first) AS start_offset FROM f FULL JOIN m USING (topic, partition))
+SELECT topic, partition, start_offset, coalesce(c.last + 1, start_offset)::BIGINT AS next_offset, coalesce(c.read, 0)::BIGINT AS read,
+       coalesce(c.rejected, 0)::BIGINT AS rejected, coalesce(c.cells, 0)::BIGINT AS cells
+FROM k LEFT JOIN c USING (topic, partition)
+"""
+
+# Both sides replayed over stored and shipped cells; the target only has the cells in a peer's scope.
+MIGRATE_CLUSTER_SQL = SHIPPED_SQL + """,
+cell AS (SELECT namespace, table_name, row, family, qualifier, ts, type, value, seq, pos FROM table_cells WHERE namespace <> 'hbase'),
+source_cells AS (FROM cell UNION ALL SELECT namespace, table_name, row, family, qualifier, ts, type, value, seq, pos FROM f WHERE namespace <> 'hbase'),
+target_cells AS (FROM cell UNION ALL SELECT namespace, table_name, row, family, qualifier, ts, type, value, seq, pos FROM shipped),
+""" + ", ".join(visible_cells_ctes(*names) for names in (("cell", "k"), ("source_cells", "s"), ("target_cells", "t"))) + """,
+j AS (SELECT coalesce(a.namespace, b.namespace) AS namespace, coalesce(a.table_name, b.table_name) AS table_name, coalesce(a.row, b.row) AS row,
+             bool_and(a.row IS NOT NULL AND b.row IS NOT NULL) AS good
+      FROM sn a FULL JOIN tn b ON a.namespace = b.namespace AND a.table_name = b.table_name AND a.row = b.row AND a.family = b.family
+        AND a.qualifier = b.qualifier AND a.ts = b.ts AND a.value = b.value GROUP BY 1, 2, 3),
+n AS (SELECT DISTINCT namespace, table_name FROM cell
+      UNION SELECT CASE WHEN strpos(table_name, ':') > 0 THEN split_part(table_name, ':', 1) ELSE 'default' END AS ns,
+                   CASE WHEN strpos(table_name, ':') > 0 THEN table_name[strpos(table_name, ':') + 1:] ELSE table_name END
+            FROM log_entries WHERE NOT starts_with(table_name, 'hbase:')),
+copied AS (SELECT namespace, table_name, count(DISTINCT row) AS n_copied FROM kn GROUP BY ALL),
+g AS (SELECT namespace, table_name, count(*) FILTER (good) AS good, count(*) FILTER (NOT good) AS bad FROM j GROUP BY ALL)
+SELECT n.namespace, n.table_name, coalesce(n_copied, 0)::BIGINT AS copied_rows, coalesce(good, 0)::BIGINT AS good_rows, coalesce(bad, 0)::BIGINT AS bad_rows
+FROM n LEFT JOIN copied USING (namespace, table_name) LEFT JOIN g USING (namespace, table_name)
+"""

@@ -182,10 +182,15 @@ SELECT t.namespace, t.table_name, r.table_name IS NULL AS is_empty FROM t LEFT J
 
 
 def put_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The product table upserted into retail:catalog as text cells."""
-    products = read_table(spark, folder, "products")
-    return C.put_rows(products, "retail", "catalog", "id",
-                      {"name": ("cf", "name"), "price": ("cf", "price")}, NOW_MS)
+    """The product table upserted into retail:catalog as text cells, read back from the stored table."""
+    puts, target = product_cells(read_table(spark, folder, "products")), run_folder(spark, "put_rows") + "/retail/catalog"
+    C.append_cells(puts, target)
+    return spark.read.parquet(target).select(*puts.columns)
+
+
+def product_cells(products: DataFrame) -> DataFrame:
+    """Products as cells of table retail:catalog."""
+    return C.put_rows(products, "retail", "catalog", "id", {"name": ("cf", "name"), "price": ("cf", "price")}, NOW_MS)
 
 
 # Text cells of the products; prices are printed by DuckDB, which agrees with the library's shortest

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.operators import changelog as L
+from cellar.operators import topics as T
+from cellar.sources import store
 from cellar.streaming import replication as RS
 
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
@@ -59,3 +61,33 @@ def consume_stream(spark: SparkSession, records_folder: str, target: str, reject
         batch.unpersist()
     source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, files_per_trigger, recursive=recursive)
     return RS.StreamJob(source, handle, checkpoint, "consume", available_now)
+
+
+def read_topics(spark: SparkSession, source: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """All records at ``source``, stored in any format that Spark reads with the columns of a topic."""
+    return spark.read.format(fmt).options(**(options or {})).load(source).select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def resume_consumer(records: DataFrame, positions: str, group: str, target: str, rejects: str) -> DataFrame:
+    """Apply the records that ``group`` has not read to ``target``, then move its committed positions past them.
+
+    ``positions`` is a stored table of committed positions of all groups (``group_id, topic, partition, committed_offset``).  Cells and rejects are
+    stored first, and a new version of the positions last.  A run that dies before that is repeated from the old positions into the same
+    folders, so nothing is lost and no cell is stored twice.  Returns what :func:`cellar.operators.topics.positions_after` reports.
+    """
+    spark = records.sparkSession
+    run, commits = len(store.versions(spark, positions)), store.read_latest(spark, positions)
+    entries, bad = L.entries_from_json(T.read_from_position(records, commits, group), timed=False)
+    RS.write_batch(entries, f"{target}-entries", run)
+    RS.write_batch(bad, rejects, run)
+    entries, bad = (spark.read.parquet(store.latest_version(spark, RS.batch_folder(root, run))) for root in (f"{target}-entries", rejects))
+    RS.write_batch(L.entry_cells(entries).distinct(), target, run)
+    read = entries.select(*T.PARTITION_KEY, "offset", F.lit(0).alias("rejected"), F.size("cells").alias("cells")).union(
+        bad.select(*T.PARTITION_KEY, "offset", F.lit(1), F.lit(0)))
+    counts = read.groupBy(*T.PARTITION_KEY).agg(F.max("offset").alias("last_offset"), F.count("*").alias("read"),
+                                                F.sum("rejected").alias("rejected"), F.sum("cells").alias("cells"))
+    moved = T.positions_after(records, commits, group, counts).persist()
+    others = commits.filter(~F.col("group_id").eqNullSafe(F.lit(group)))
+    store.write_version(others.unionByName(moved.select(F.lit(group).alias("group_id"), *T.PARTITION_KEY, F.col("next_offset").alias("committed_offset"))),
+                        positions, replace=True)
+    return moved

@@ -121,3 +121,13 @@ def test_appended_markers_hide_stored_rows(spark, tmp_path):
     C.append_cells(frame(spark, [cell(b"r", "f", b"a", 10, "Put", b"1"), cell(b"s", "f", b"a", 10, "Put", b"2")]), target)
     C.append_cells(C.family_markers(spark.createDataFrame([(b"r",)], "row binary"), "n", "t", ["f"], 20), target)
     assert [bytes(r["row"]) for r in C.replay_log(spark.read.parquet(target)).collect()] == [b"s"]
+
+
+def test_appended_puts_are_visible_and_the_last_one_wins(spark, tmp_path):
+    target = str(tmp_path / "table")
+    frame(spark, [cell(b"1", "cf", b"name", 9, "Put", b"stored")]).write.parquet(target)
+    for name in ("first", "second"):
+        rows = spark.createDataFrame([(1, name), (2, name)], "id bigint, name string")
+        C.append_cells(C.put_rows(rows, "n", "t", "id", {"name": ("cf", "name")}, 9), target)
+    got = {bytes(r["row"]): bytes(r["value"]) for r in C.replay_log(spark.read.parquet(target)).collect()}
+    assert got == {b"1": b"second", b"2": b"second"}

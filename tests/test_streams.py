@@ -13,12 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cellar.operators.changelog import entry_sizes, scoped_entries, topic_records
+from cellar.operators.changelog import entry_sizes, records_to_cells, scoped_entries, topic_records
 from cellar.plans.feed import records_as_json
+from cellar.plans.streams import migrate_cluster
+from cellar.sources import store
 from cellar.sources.tables import SCHEMAS, read_table
 from cellar.streaming import feed as FS
 from cellar.streaming import replication as RS
 from cellar.streaming import topics as TS
+from cellar.streaming.migration import migrate
 from conftest import rows_of
 
 
@@ -231,6 +234,35 @@ def test_consume_stream_resumes_and_ignores_repeats(spark, data_root, tmp_path):
     assert rows_of(RS.read_target(spark, target)) == rows_of(cells.distinct())
 
 
+def test_a_resumed_consumer_reads_each_record_once(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    records, positions, target = read_table(spark, folder, "topic_records"), str(tmp_path / "positions"), str(tmp_path / "target")
+    store.write_version(read_table(spark, folder, "topic_commits").limit(0), positions, replace=False)
+
+    def run(rows):
+        return {(r["topic"], r["partition"]): r for r in TS.resume_consumer(rows, positions, "g", target, str(tmp_path / "rejects")).collect()}
+
+    middle = records.filter("topic = 'basket'").agg(F.percentile_approx("offset", 0.5)).first()[0]
+    first, second, third = run(records.filter(F.col("offset") < middle)), run(records), run(records)
+    assert sum(r["read"] for r in (*first.values(), *second.values())) == records.count()
+    for key, r in third.items():
+        assert (r["read"], r["rejected"], r["cells"], r["start_offset"]) == (0, 0, 0, r["next_offset"])
+        assert r["next_offset"] == second[key]["next_offset"]
+    cells, _ = records_to_cells(records)
+    assert rows_of(RS.read_target(spark, target)) == rows_of(cells.distinct())
+
+
+def test_migration_takes_a_list_of_tables_or_namespaces(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    stored, families = read_table(spark, folder, "table_cells"), read_table(spark, folder, "family_specs")
+    of_all = {tuple(r)[:2]: r for r in migrate_cluster(spark, folder).collect()}
+    for n, (scope, wanted) in enumerate([({"tables": ["retail:basket"]}, {("retail", "basket")}),
+                                         ({"namespaces": ["retail"]}, {k for k in of_all if k[0] == "retail"})]):
+        got = migrate(stored, folder, families, str(tmp_path / str(n)), "2026-03-31", **scope).collect()
+        assert {tuple(r)[:2] for r in got} == wanted
+        assert all(r == of_all[tuple(r)[:2]] for r in got)
+
+
 def test_topic_offsets_are_unique_and_rise_over_micro_batches(spark):
     cell = "named_struct('family', 'f', 'qualifier', X'71', 'row', X'72', 'ts', 1L, 'type', 'Put', 'value', X'76')"
     entries = spark.range(0, 3000, 1, 1500).selectExpr(
