@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import pickle
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -21,7 +22,6 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,11 @@ class PairEncoder:
         library = Tokenizer.from_str(spec)
         self.normalize = library.normalizer.normalize_str
         self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
-        self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "|\n")
+        words = data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        characters = sorted({*"".join(map(chr, range(0x30, 0x250))).lower()})
+        for kind in "LN":  # Python's own expressions are faster but know no \\p
+            words = words.replace(f"\\p{{{kind}}}", "".join(c for c in characters if unicodedata.category(c)[0] == kind))
+        self.latin_words = re.compile(words + "|\n")
         hidden = _byte_symbols()
         self.symbols = np.array([hidden.get(b, b) for b in range(256)], dtype="<u4")
         self.specials = {t["content"]: t["id"] for t in data["added_tokens"]}
@@ -226,8 +230,8 @@ class PairEncoder:
 
         Latin pieces, where Python's case and character rules agree with the library's, are cut all together.
         """
-        latin = [p for p in pieces if _LATIN.fullmatch(p) and "<|" not in p]
-        words = self.words.findall(unicodedata.normalize("NFC", "\n".join([*latin, ""])).lower())
+        latin = [p for p in pieces if (p.isascii() and p.isprintable() or _LATIN.fullmatch(p)) and "<|" not in p]
+        words = self.latin_words.findall("\n".join([*latin, ""]).lower())
         numbers = {w: i for i, w in enumerate(dict.fromkeys(["\n", *words]))}
         raw = np.frombuffer("\n".join([*[*numbers][1:], ""]).encode(), dtype=np.uint8)
         stops, symbols = np.flatnonzero(raw == 10), self.symbols[raw]
@@ -256,8 +260,8 @@ class PairEncoder:
             cut = [[text] if any(c in text for c in _NO_SPACE) else text.split() for text in texts[n:n + _STEP]]
             if len(self.cache) > CACHE_PIECES:
                 self.cache.clear()
-            if new := [p for p in {p for pieces in cut for p in pieces} if p not in self.cache]:
-                self._learn(new)
+            if new := set().union(*cut) - self.cache.keys():
+                self._learn([*new])
             out += [b"".join(map(self.cache.__getitem__, pieces)) for pieces in cut]
         return out
 
@@ -266,18 +270,18 @@ class PairEncoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def encoder_of(spec: Broadcast) -> PairEncoder:
-    """A new encoder for a broadcast tokenizer file.
+def encoder_of(tokenizer: Broadcast) -> PairEncoder:
+    """A copy of the broadcast encoder.
 
-    Each task builds its own and lets it go, since Spark keeps more Python workers than tasks run at a time.
+    Each task takes its own and lets it go with the pieces it met, since Spark keeps more Python workers than tasks run at a time.
     """
-    return PairEncoder(spec.value)
+    return pickle.loads(tokenizer.value)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Ship a tokenizer file (a few MB, whatever the corpus) to the workers."""
+    """Build the encoder of a tokenizer file once and ship it (a few MB, whatever the corpus) to the workers."""
     with open(path, encoding="utf-8") as f:
-        return spark.sparkContext.broadcast(f.read())
+        return spark.sparkContext.broadcast(pickle.dumps(PairEncoder(f.read())))
 
 
 def encode(text: Column, tokenizer: Broadcast) -> Column:

@@ -1,9 +1,12 @@
 """Groups of near-duplicate vectors: an exact range join in a metric space.
 
-On unit vectors, cosine >= c means distance <= r = sqrt(2 - 2c).  Pivots cut the space into cells of
+On unit vectors, cosine >= c means distance <= r = sqrt(2 - 2c).  Pivots of the same label cut its vectors into cells of
 nearest pivot.  If x lies in cell p and y within r of it, the triangle inequality gives
 d(y, p) <= d(y, home of y) + 2r, so y is copied to every cell that satisfies this and each cell joins
 by itself.  Vectors travel in packed tiles, so a cell that holds most rows spreads over many tasks.
+
+Copies cost more than comparisons, which are matrix products.  So the number of pivots follows the number of vectors, and a label that fits into
+one cell has none.
 """
 
 from __future__ import annotations
@@ -19,8 +22,12 @@ from cellar.llm.components import connected_components
 from cellar.llm.topk import is_usable
 from cellar.session import run_folder
 
-PIVOTS = 24
-TILE = 1024
+#: Vectors to a pivot, on average; more where this would make over ``MOST_PIVOTS``, which every task holds.
+CELL = 4096
+MOST_PIVOTS = 4096
+TILE = 512
+#: Vectors copied to their cells and handed on together.
+STEP = 512
 #: Tiles of one cell are filled by this many tasks.
 SPREAD = 8
 _SLACK = 1e-6  # for rounding in distances; only widens what is copied
@@ -30,18 +37,32 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
-def _cells(reps: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
+def _pivots(reps: DataFrame) -> dict[tuple[str, int], np.ndarray]:
+    """Pivots by label and length of vector; a hash of the id chooses them, so large labels have more.  They decide on speed only."""
+    share = 1 / max(CELL, 2 * reps.count() / MOST_PIVOTS)
+    drawn = reps.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("label", "vector").limit(MOST_PIVOTS)
+    found: dict[tuple[str, int], list] = {}
+    for label, vector in drawn.collect():
+        found.setdefault((label, len(vector)), []).append(vector)
+    return {key: _unit(np.array(vectors)) for key, vectors in found.items() if len(vectors) > 1}
+
+
+def _cells(reps: DataFrame, pivots: dict[tuple[str, int], np.ndarray], radius: float) -> DataFrame:
     """One row per vector and cell it belongs to or is copied to."""
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            same = batch["vector"].map(len).to_numpy() == pivots.shape[1]
-            yield batch[~same].assign(cell=-1, home=True)  # other lengths are too few to cut up
-            if same.any():
-                vectors = _unit(np.stack(batch["vector"][same].to_list()).astype(np.float64))
-                distance = np.sqrt(np.maximum(2 - 2 * vectors @ pivots.T, 0))
-                row, cell = np.nonzero(distance <= distance.min(axis=1)[:, None] + 2 * radius + _SLACK)
-                yield batch[same].iloc[row].assign(cell=cell.astype(np.int32), home=distance.argmin(axis=1)[row] == cell)
+            for (label, width), rows in batch.groupby(["label", batch["vector"].map(len)], sort=False):
+                near = pivots.get((label, width))
+                if near is None:
+                    yield rows.assign(cell=0, home=True)
+                    continue
+                for n in range(0, len(rows), STEP):
+                    some = rows.iloc[n:n + STEP]
+                    distance = np.sqrt(np.maximum(2 - 2 * _unit(np.stack(some["vector"].to_list())) @ near.T, 0))
+                    home, copied = distance.argmin(axis=1), distance <= distance.min(axis=1)[:, None] + 2 * radius + _SLACK
+                    for cell in np.flatnonzero(copied.any(axis=0)):
+                        yield some[copied[:, cell]].assign(cell=np.int32(cell), home=home[copied[:, cell]] == cell)
 
     return reps.mapInPandas(cells, "label string, id bigint, copies bigint, vector array<double>, cell int, home boolean")
 
@@ -101,11 +122,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.98) -> Da
     groups.write.parquet(f"{root}/groups")
     groups = spark.read.parquet(f"{root}/groups")
     reps = groups.select("label", F.col("rep").alias("id"), "copies", "vector")
-    usual = reps.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    width = usual["width"] if usual else 1
-    sample = reps.filter(F.size("vector") == width).select("vector").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
-    pivots = _unit(np.array([r["vector"] for r in sample], dtype=np.float64)) if sample else np.ones((1, 1))
-    members = _cells(reps, pivots, float(np.sqrt(2 - 2 * least_cosine)))
+    members = _cells(reps, _pivots(reps), float(np.sqrt(2 - 2 * least_cosine)))
     _tiles(members).write.parquet(f"{root}/tiles")
     tiles = spark.read.parquet(f"{root}/tiles")
     others = tiles.select("label", "width", "cell", *[F.col(c).alias(f"b_{c}") for c in ("ids", "copies", "vectors")])

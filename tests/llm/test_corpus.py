@@ -127,7 +127,9 @@ def vectors() -> list:
     return rows + [(300, None, rows[0][2]), (301, 0, None), (302, 0, [0.0] * 8), (303, 0, [float("nan")] * 8), (304, 0, [None] * 8), (305, 0, [1.0, 2.0]), (306, 0, [])]
 
 
-def test_vector_groups_match_all_pairs(spark, vectors):
+@pytest.mark.parametrize("cell", [vector_dedup.CELL, 4])
+def test_vector_groups_match_all_pairs(spark, vectors, monkeypatch, cell):
+    monkeypatch.setattr(vector_dedup, "CELL", cell)  # a small one gives the labels several cells
     usable = {i: (l, np.array(v)) for i, l, v in vectors if l is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     links = {i: [j for j, (m, w) in usable.items() if i != j and l == m and len(v) == len(w)
                  and v @ w / np.sqrt((v @ v) * (w @ w)) >= 0.98] for i, (l, v) in usable.items()}
