@@ -14,7 +14,7 @@ they took.  Everything is a row-local expression inside whole-stage codegen;
 no shuffle, no Python.
 
 Field metadata is a handful of rows per queue; it is collected once to
-generate the projections (checked against ``MAX_FIELDS``).
+generate the projections.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from pyspark.sql.types import (BinaryType, DataType, DateType, DecimalType, Doub
 from cellar.operators.sizing import broadcast_if_small
 
 FRAGMENT_BYTES = 250
-MAX_FIELDS = 10_000
 
 # Field types cut by bytes.  The typed decoder takes every other type, unknown ones included, as text.
 SMALL_INTEGER_TYPES = ["INT1", "INT2", "INT4"]
@@ -62,11 +61,9 @@ class Field:
 
 def queue_fields(fields: DataFrame, queue: str) -> list[Field]:
     """The fields of one queue in record order."""
-    rows = (fields.filter(F.col("queue") == queue).orderBy("field_no").limit(MAX_FIELDS + 1)
+    rows = (fields.filter(F.col("queue") == queue).orderBy("field_no")
             .select("field_no", "field_name", "type", "width", "length", "decimals", "is_key").collect())
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"queue {queue} lists more than {MAX_FIELDS} fields")
-    return [Field(r[0], r[1], r[2], r[3], r[4], r[5], bool(r[6])) for r in rows]
+    return [Field(r[0], r[1], r[2].upper(), r[3], r[4], r[5], bool(r[6])) for r in rows]  # type names count in any case
 
 
 def character_types(fields: list[Field]) -> list[str]:
@@ -128,6 +125,56 @@ def fragment_gaps(fragments: DataFrame) -> DataFrame:
     return per_pointer.filter(F.col("last") - F.col("first") + 1 != F.col("fragments"))
 
 
+def split_records(fragments: DataFrame, fields: DataFrame) -> DataFrame:
+    """Records of which some fragments are missing among ``fragments``: ``queue, pointer, record_no, n``."""
+    sized = fragments.join(broadcast_if_small(fragments_per_record(fields)), on="queue").filter("n > 1")
+    return (sized.groupBy("queue", "pointer", F.floor(F.col("frag_no") / F.col("n")).alias("record_no"), "n")
+            .agg(F.count_distinct("frag_no").alias("present")).filter("present < n").drop("present"))
+
+
+# ------------------------------------------------------------------ writing
+
+
+def _field_bytes(f: Field) -> Column:
+    """A column's value as the feed writes it, padded with spaces to the field's width; null is blank."""
+    value, width = F.col(f"`{f.name}`"), int(f.width)
+    if f.type in NUMERIC_TYPES:
+        text = F.concat(F.regexp_replace(value.cast("string"), "^-", ""), F.when(value < 0, "-").otherwise(""))
+    elif f.type in DOUBLE_TYPES:
+        text = value.cast("double").cast("string")
+    elif f.type == "DATS":
+        text = F.date_format(value, "yyyyMMdd")
+    elif f.type == "TIMS":
+        text = F.replace(value, F.lit(":"), F.lit(""))
+    else:
+        text = value.cast("string")
+    text = F.coalesce(text, F.lit(""))
+    size = F.octet_length(text) if f.type in BYTE_TYPES else (F.octet_length(F.encode(text, "UTF-16BE")) / 2).cast("int")
+    spaces = F.when(size > width, F.raise_error(F.lit(f"a value of {f.name} is wider than its field of {width}")).cast("string")).otherwise(
+        F.repeat(F.lit(" "), width - size))
+    parts = (spaces, text) if f.type in NUMERIC_TYPES + DOUBLE_TYPES else (text, spaces)
+    return F.concat(*parts).cast("binary")
+
+
+def land_records(rows: DataFrame, fields: list[Field], queue: str, folder: str) -> int:
+    """Write rows as a feed lands them: fixed-width records in 250-byte fragments, stored as a table in ``folder``.
+
+    ``rows`` has a column for each field.  Each task writes a pointer of its own.  Returns the number of fragments per record, which exceeds what the
+    widths tell if text takes more bytes than characters.
+    """
+    spark, place = rows.sparkSession, F.monotonically_increasing_id()
+    records = rows.select(F.format_string("%010d", F.shiftright(place, 33)).alias("pointer"), place.bitwiseAND((1 << 33) - 1).alias("record_no"),
+                          F.concat(*[_field_bytes(f) for f in fields]).alias("record"))
+    records.write.parquet(f"{folder}-records")
+    records = spark.read.parquet(f"{folder}-records")
+    per_record = -(-(records.agg(F.max(F.octet_length("record"))).first()[0] or 1) // FRAGMENT_BYTES)
+    whole = F.expr(f"rpad(record, {per_record * FRAGMENT_BYTES}, X'00')")
+    parts = records.select("pointer", "record_no", whole.alias("record"), F.explode(F.sequence(F.lit(0), F.lit(per_record - 1))).alias("part"))
+    parts.select(F.lit(queue).alias("queue"), "pointer", F.lit("000001").alias("package"), (F.col("record_no") * per_record + F.col("part")).alias("frag_no"),
+                 F.substring("record", F.col("part") * FRAGMENT_BYTES + 1, F.lit(FRAGMENT_BYTES)).alias("data")).write.parquet(folder)
+    return per_record
+
+
 # ------------------------------------------------------------------ cutting
 
 

@@ -18,7 +18,7 @@ ACTIONS = UPSERT_ACTIONS + ["DELETE"]
 PRODUCT_COLUMNS = ["id", "name", "price"]
 
 
-def replace_rows(table: DataFrame, key: str, winners: DataFrame, is_delete: Column, row: Column,
+def replace_rows(table: DataFrame, key: str | list[str], winners: DataFrame, is_delete: Column, row: Column,
                  columns: list[str]) -> DataFrame:
     """``table`` with the keys of ``winners`` replaced by ``row`` or removed where ``is_delete``."""
     kept = table.join(winners.select(key), on=key, how="left_anti").select(*columns)
@@ -94,6 +94,21 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> tupl
     return new_table, rejects
 
 
+def apply_records(table: DataFrame, records: DataFrame, keys: list[str], order: list[str], deleted: Column) -> tuple[DataFrame, DataFrame]:
+    """Set or remove whole rows of ``table`` so that the last of ``records`` per key decides; ``(new_table, rejects)``.
+
+    ``records`` has the table's columns; ``order`` names those that put it in order, and ``deleted`` tells whether a record removes its row.
+    Where it is null, or a key column is, the record is rejected.  Removing a missing row does nothing.  As only the last record
+    counts, records may be applied in any number of steps that follow the order.
+    """
+    valid = deleted.isNotNull()
+    for key in keys:
+        valid = valid & F.col(key).isNotNull()
+    last = F.max_by(F.struct(deleted.alias("deleted"), F.struct(*table.columns).alias("row")), F.struct(*order))
+    winners = records.filter(valid).groupBy(*keys).agg(last.alias("last"))
+    return replace_rows(table, keys, winners, F.col("last.deleted"), F.col("last.row"), table.columns), records.filter(~valid)
+
+
 def apply_feed_changes(table: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply feed changes (images ``ID, NAME, PRICE, ...``) in (pointer, record_no) order.
 

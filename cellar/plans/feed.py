@@ -109,22 +109,64 @@ def feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _product_records(fragments: DataFrame, fields: DataFrame, origin=None) -> tuple[DataFrame, list[str]]:
-    """Tagged decoded product records and their value column names."""
-    spec = FD.queue_fields(fields, PRODUCT_QUEUE)
-    records = FD.merge_fragments(fragments, fields, origin).drop("n_fragments")
-    return FD.decode_tagged(records, spec), [f.name for f in spec]
+FULL, DELTA = "F", "D"
+
+
+def extract_feed(fragments: DataFrame, fields: DataFrame, queue: str, run: str, mode: str = FULL, after: str | None = None,
+                 runs: dict[str, int] | None = None) -> tuple[DataFrame, str | None]:
+    """Decode a queue's records into typed columns: all of them (mode ``F``), or those landed after a position (mode ``D``).
+
+    Returns the records and the position reached, which is the greatest pointer read, or ``after`` if nothing was.  Records that
+    do not decode are set aside under ``run``.  ``runs`` gives the fragments per record of queues whose widths do not tell it.
+    """
+    if mode not in (FULL, DELTA):
+        raise ValueError(f"unknown extraction mode {mode!r}")
+    wanted = fragments.filter(F.col("queue") == queue)
+    if mode == DELTA and after is not None:
+        wanted = wanted.filter(F.col("pointer") > after)
+    spec = FD.queue_fields(fields, queue)
+    records = FD.merge_fragments(wanted, fields, runs=runs).drop("n_fragments")
+    decoded = _decoded_once(fragments.sparkSession, run, FD.decode_tagged(records, spec), [f.name for f in spec])
+    return decoded, wanted.agg(F.max("pointer")).first()[0] or (after if mode == DELTA else None)
+
+
+def _save_position(spark: SparkSession, root: str, position: str | None) -> None:
+    store.write_version(spark.createDataFrame([(position,)], "position string").coalesce(1), root + "/position", replace=True, fmt="json")
 
 
 def extract_feed_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Product feed records landed after the saved position; the new position is stored beside them."""
-    fragments, fields = _feed(spark, folder)
-    after = fragments.filter((F.col("queue") == PRODUCT_QUEUE) & (F.col("pointer") > SAVED_POSITION))
     run = run_folder(spark, "extract_feed_delta")
-    out = _decoded_once(spark, run, *_product_records(after, fields))
-    reached = after.agg(F.coalesce(F.max("pointer"), F.lit(SAVED_POSITION)).alias("position"))
-    store.write_version(reached, run + "/position", replace=True, fmt="json")
-    return out
+    records, reached = extract_feed(*_feed(spark, folder), PRODUCT_QUEUE, run, DELTA, SAVED_POSITION)
+    _save_position(spark, run, reached)
+    return records
+
+
+def update_table(fragments: DataFrame, fields: DataFrame, queue: str, root: str) -> DataFrame:
+    """Bring the table stored under ``root`` up to date with its feed, from the position saved there, and return it.
+
+    The table's key are the queue's key fields.  Change modes C and U set a whole row, D removes it.  Records with another mode or an
+    incomplete key are set aside.  The position is saved after the table; should a run end in between, the next one applies the same
+    records again, which changes nothing.
+    """
+    spark, spec = fragments.sparkSession, FD.queue_fields(fields, queue)
+    new = store.latest_version(spark, root + "/position") is None
+    after = None if new else store.read_latest(spark, root + "/position", "json", "position string").first()[0]
+    records, reached = extract_feed(fragments, fields, queue, store.new_version(root + "/extractions"), FULL if new else DELTA, after)
+    columns = [f.name for f in spec if f.name not in (FD.CHANGE_MODE, FD.ENTITY_COUNTER)]
+    table = records.select(*columns).limit(0) if new else store.read_latest(spark, root + "/table")
+    mode = F.col(FD.CHANGE_MODE)
+    table, rejects = K.apply_records(table, records, [f.name for f in spec if f.is_key], ["pointer", "record_no"],
+                                     F.when(mode.isin(*FD.MODE_ACTIONS), mode == "D"))
+    store.write_version(rejects, root + "/rejects", replace=True)
+    store.write_version(table, root + "/table", replace=True)
+    _save_position(spark, root, reached)
+    return store.read_latest(spark, root + "/table")
+
+
+def load_ledger_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger table built from all that its feed has landed."""
+    return update_table(*_feed(spark, folder), LEDGER_QUEUE, run_folder(spark, "load_ledger_table"))
 
 
 def reread_feed_package(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,5 +178,6 @@ def reread_feed_package(spark: SparkSession, folder: str) -> DataFrame:
                .join(F.broadcast(first), on="pointer", how="left_semi"))
     start = package.groupBy("pointer").agg(F.min("frag_no").alias("_origin"))
     with_origin = package.join(F.broadcast(start), on="pointer", how="inner")
-    tagged, values = _product_records(with_origin, fields, F.col("_origin"))
-    return _decoded_once(spark, run_folder(spark, "reread_feed_package"), tagged, values)
+    spec = FD.queue_fields(fields, PRODUCT_QUEUE)
+    records = FD.merge_fragments(with_origin, fields, F.col("_origin")).drop("n_fragments")
+    return _decoded_once(spark, run_folder(spark, "reread_feed_package"), FD.decode_tagged(records, spec), [f.name for f in spec])

@@ -111,9 +111,7 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     job = FS.feed_stream(spark, folder, read_table(spark, folder, "feed_fields"),
                          run + "/json", run + "/rejects", run + "/checkpoint")
     job.run()
-    return RS.read_batches(spark, run + "/json",
-                           "queue string, pointer string, record_no bigint, json string").select(
-        "queue", "pointer", F.col("record_no").cast("long"), "json")
+    return FS.read_feed(spark, run + "/json")
 
 
 # Shipped cells in the peer's scope: user tables, scope-1 families (assembly as in FLAT_LOG_SQL).

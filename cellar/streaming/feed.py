@@ -1,8 +1,8 @@
 """The feed daemon as a stream: landed fragment files in, one JSON row per record out.
 
-Fragment files (``feed_fragments*.parquet``) land in a folder; each holds whole pointers (an extraction writes a pointer's
-packages together), and a micro-batch takes whole files, so a record is never
-cut across micro-batches.  Starting with a new checkpoint resets the queues
+Fragment files (``feed_fragments*.parquet``) land in a folder.  A pointer's fragments may lie in several files, and a record may be cut by the end of
+one.  Such a record is put together again from all landed files whenever one of its fragments arrives.  As long as it is incomplete it may be
+among the rejects; it comes out whole with its last fragment.  Starting with a new checkpoint resets the queues
 to their first pointer; restarting with the same checkpoint resumes after the
 last completed file.  Without ``available_now`` the query polls every 5
 seconds, the daemon's idle wait.
@@ -11,13 +11,36 @@ seconds, the daemon's idle wait.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellar.operators.feed import split_records
 from cellar.sources.tables import SCHEMAS
 from cellar.streaming import replication as RS
 
 IDLE_SECONDS = 5
 
 
+RECORD_KEY = ["queue", "pointer", "record_no"]
+
+
+def with_missing_fragments(batch: DataFrame, fields: DataFrame, landing: str) -> DataFrame:
+    """A micro-batch's fragments, with the landed ones that its incomplete records lack."""
+    cut = split_records(batch, fields).persist()
+    low, high = cut.agg(F.min("pointer"), F.max("pointer")).first()
+    if low is not None:
+        landed = batch.sparkSession.read.schema(SCHEMAS["feed_fragments"]).parquet(f"{landing.rstrip('/')}/feed_fragments*.parquet")
+        of_record = [landed.queue == cut.queue, landed.pointer == cut.pointer, F.floor(landed.frag_no / cut.n) == cut.record_no]
+        others = landed.filter(landed.pointer.between(low, high)).join(cut, of_record, "left_semi")
+        batch = batch.unionByName(others)
+    return batch.dropDuplicates(["queue", "pointer", "frag_no"])
+
+
+def read_feed(spark: SparkSession, target: str) -> DataFrame:
+    """Every record that the stream has written, once: ``queue, pointer, record_no, json``."""
+    rows = RS.read_batches(spark, target, "queue string, pointer string, record_no bigint, json string")
+    return rows.select(*RECORD_KEY, "json").dropDuplicates(RECORD_KEY)
+
+
 def feed_stream(spark: SparkSession, landing: str, fields: DataFrame, target: str, rejects: str,
                 checkpoint: str, available_now: bool = True, files_per_trigger: int | None = None) -> RS.StreamJob:
     """Decode every landed record of every queue to JSON, micro-batch by micro-batch."""
@@ -27,7 +50,7 @@ def feed_stream(spark: SparkSession, landing: str, fields: DataFrame, target: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows, bad = records_as_json(batch, fields)
+        rows, bad = records_as_json(with_missing_fragments(batch, fields, landing), fields)
         RS.write_batch(rows, target, batch_id)
         RS.write_batch(bad, rejects, batch_id)
         batch.unpersist()

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import feed as FD
+from cellar.plans import feed as jobs
 from cellar.sources.tables import read_table
 
 INT_RE = re.compile(r"^[+-]?[0-9]+$")
@@ -225,3 +226,90 @@ def test_run_length_override_and_gaps(spark):
     assert sorted((r["record_no"], r["n_fragments"]) for r in merged.collect()) == [(0, 2), (1, 2), (2, 1)]
     gaps = FD.fragment_gaps(frags).collect()
     assert [(r["pointer"], r["first"], r["last"], r["fragments"]) for r in gaps] == [("p", 0, 5, 5)]
+
+
+def decoded_by_hand(records, spec):
+    """Accepted records in order, as ``(pointer, record_no, {field: value})``."""
+    for r in sorted(records.collect(), key=lambda r: (r["pointer"], r["record_no"])):
+        try:
+            values = [typed(t, f) for t, f in zip(cut(bytes(r["data"]), spec, FD.character_types(spec), True), spec)]
+            yield r["pointer"], r["record_no"], dict(zip([f.name for f in spec], values))
+        except Reject:
+            pass
+
+
+def in_two_pointers(fragments, queue, fragments_per_record=1):
+    """A queue's fragments with the second half of its records under a later pointer."""
+    own = fragments.filter(F.col("queue") == queue)
+    half = own.agg(F.max("frag_no")).first()[0] // 2 // fragments_per_record * fragments_per_record
+    later = F.col("frag_no") >= half
+    return own.withColumn("pointer", F.when(later, "2").otherwise("1")).withColumn("frag_no", F.when(later, F.col("frag_no") - half).otherwise(F.col("frag_no")))
+
+
+def test_ledger_table_is_the_same_after_one_load_or_two(spark, feed, tmp_path):
+    fragments, fields = feed
+    spec = FD.queue_fields(fields, jobs.LEDGER_QUEUE)
+    landed = in_two_pointers(fragments, jobs.LEDGER_QUEUE, 2)
+    expected = {}
+    for _, _, row in decoded_by_hand(FD.merge_fragments(landed, fields), spec):
+        key = row["DOC_NO"], row["LINE_NO"]
+        if None not in key and row["ODQ_CHANGEMODE"] in ("C", "U", "D"):
+            expected.pop(key, None)
+            if row["ODQ_CHANGEMODE"] != "D":
+                expected[key] = row
+    once = jobs.update_table(landed, fields, jobs.LEDGER_QUEUE, str(tmp_path / "once")).collect()
+    assert len(once) == len(expected) > 100
+    for r in once:
+        assert all(same(r[c], expected[r["DOC_NO"], r["LINE_NO"]][c]) for c in r.asDict())
+    jobs.update_table(landed.filter("pointer = '1'"), fields, jobs.LEDGER_QUEUE, str(tmp_path / "twice"))
+    twice = jobs.update_table(landed, fields, jobs.LEDGER_QUEUE, str(tmp_path / "twice"))
+    again = jobs.update_table(landed, fields, jobs.LEDGER_QUEUE, str(tmp_path / "twice"))  # nothing new
+    assert sorted(map(repr, twice.collect())) == sorted(map(repr, again.collect())) == sorted(map(repr, once))
+
+
+def test_delta_extraction_reads_what_landed_after_a_position(spark, feed, tmp_path):
+    fragments, fields = feed
+    landed = in_two_pointers(fragments, jobs.PRODUCT_QUEUE)
+    spec = FD.queue_fields(fields, jobs.PRODUCT_QUEUE)
+    expected = {(p, n): row for p, n, row in decoded_by_hand(FD.merge_fragments(landed, fields), spec)}
+    for mode, after, pointers in (("D", "1", "2"), ("D", None, "12"), ("F", "1", "12"), ("D", "2", "")):
+        records, reached = jobs.extract_feed(landed, fields, jobs.PRODUCT_QUEUE, str(tmp_path / f"{mode}{after}"), mode, after)
+        got = {(r["pointer"], r["record_no"]): r for r in records.collect()}
+        assert got.keys() == {k for k in expected if k[0] in pointers} and reached == "2"
+        assert all(same(r[f.name], expected[k][f.name]) for k, r in got.items() for f in spec)
+    with pytest.raises(ValueError):
+        jobs.extract_feed(landed, fields, jobs.PRODUCT_QUEUE, str(tmp_path), "X")
+
+
+def test_landed_records_come_back_as_they_were(spark, tmp_path):
+    spec = [FD.Field(1, "id", "INT8", 20, 19, 0, True), FD.Field(2, "text", "CHAR", 6, 6, 0, False), FD.Field(3, "amount", "DEC", 12, 10, 2, False),
+            FD.Field(4, "rate", "FLTP", 24, 16, 16, False), FD.Field(5, "day", "DATS", 8, 8, 0, False), FD.Field(6, "at", "TIMS", 6, 6, 0, False),
+            FD.Field(7, "raw", "RAW", 300, 300, 0, False)]
+    day = datetime.date(2026, 3, 31)
+    rows = [(-5, "a 😀é", Decimal("-12.50"), -1e-7, day, "23:59:59", "日本"), (7, None, None, None, None, None, None), (8, "  ", Decimal("0.00"), 1e300, day, "00:00:00", "x" * 300)]
+    table = spark.createDataFrame(rows, "id bigint, text string, amount decimal(10,2), rate double, day date, at string, raw string")
+    per_record = FD.land_records(table, spec, "Q", str(tmp_path / "fragments"))
+    fields = spark.createDataFrame([("Q", f.no, f.name, f.type.lower(), f.width, f.length, f.decimals, f.is_key) for f in spec],
+                                   "queue string, field_no int, field_name string, type string, width int, length int, decimals int, is_key boolean")
+    records, _ = jobs.extract_feed(spark.read.parquet(str(tmp_path / "fragments")), fields, "Q", str(tmp_path / "run"), runs={"Q": per_record})
+    got = {r["id"]: [r[f.name] for f in spec] for r in records.collect()}
+    for row in rows:
+        want = [None if isinstance(v, str) and not v.strip() else v for v in row]
+        want[-1] = want[-1] and want[-1].encode()
+        assert all(same(a, b) for a, b in zip(got[row[0]], want))
+    with pytest.raises(Exception, match="wider than its field"):
+        FD.land_records(table.withColumn("text", F.lit("too long")), spec, "Q", str(tmp_path / "wide"))
+
+
+def test_reread_package_holds_the_records_of_its_fragments(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    fragments, fields = (read_table(spark, folder, n) for n in ("feed_fragments", "feed_fields"))
+    spec = FD.queue_fields(fields, jobs.PRODUCT_QUEUE)
+    own = fragments.filter((F.col("queue") == jobs.PRODUCT_QUEUE) & (F.col("package") == jobs.REREAD_PACKAGE))
+    first = own.agg(F.min("pointer")).first()[0]
+    own = own.filter(F.col("pointer") == first)
+    start = own.agg(F.min("frag_no")).first()[0]
+    expected = {n: row for _, n, row in decoded_by_hand(FD.merge_fragments(own.withColumn("frag_no", F.col("frag_no") - start), fields), spec)}
+    got = {r["record_no"]: r for r in jobs.reread_feed_package(spark, folder).collect()}
+    assert got.keys() == expected.keys() and got
+    assert all(same(r[f.name], expected[n][f.name]) for n, r in got.items() for f in spec)

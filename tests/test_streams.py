@@ -181,7 +181,19 @@ def test_feed_stream_equals_batch_export(spark, data_root, tmp_path):
     FS.feed_stream(spark, str(landing), fields, out, str(tmp_path / "rej"), str(tmp_path / "ckpt"),
                    files_per_trigger=1).run(600)
     expected, _ = records_as_json(read_table(spark, folder, "feed_fragments"), fields)
-    assert rows_of(RS.read_batches(spark, out)) == rows_of(expected)
+    assert rows_of(FS.read_feed(spark, out)) == rows_of(expected)
+
+
+def test_records_cut_by_the_end_of_a_file_come_out_whole(spark, data_root, tmp_path):
+    folder, landing, out = os.path.join(data_root, "sf0.001"), tmp_path / "landing", str(tmp_path / "json")
+    landing.mkdir()
+    table = pq.read_table(os.path.join(folder, "feed_fragments.parquet"))
+    for part in range(3):                                      # neighbouring fragments lie in different files
+        pq.write_table(table.filter(pa.array([n % 3 == part for n in range(len(table))])), str(landing / f"feed_fragments-{part}.parquet"))
+    fields = read_table(spark, folder, "feed_fields")
+    FS.feed_stream(spark, str(landing), fields, out, str(tmp_path / "rejects"), str(tmp_path / "ckpt"), files_per_trigger=1).run(600)
+    expected, _ = records_as_json(read_table(spark, folder, "feed_fragments"), fields)
+    assert rows_of(FS.read_feed(spark, out)) == rows_of(expected)
 
 
 def test_pause_and_resume_a_running_stream(spark, data_root, tmp_path):
