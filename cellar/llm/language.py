@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from cellar.llm.workers import release_memory
 
 UNKNOWN = "und"
-#: The model is fitted on this many documents of each language at most, and on one passage of each.
-SAMPLE_DOCUMENTS, PASSAGE_CHARS = 200, 500
 LEXICON_WORDS = 4000
-CHAIN = 64  # words that depend on each other; longer texts make several chains
+#: Texts are worked through in stretches of this many words, side by side; messages pass from stretch to stretch, so the number changes no result.
+STRETCH = 64
 BUCKETS = 1 << 15
 STEPS = 40
 _BLOCK_CHARS = 1 << 20
@@ -70,25 +69,48 @@ def split_words(texts: list[str]) -> Words:
     return Words(features, starts, hashes, np.searchsorted(np.cumsum(lengths + 2), at[starts] - 1, side="right"))
 
 
-def _chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each word when every chain is a row."""
+def _stretches(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of each word when every stretch of a text is a row, and each row's number within its text."""
     first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.empty(0, np.int64)
     place = np.arange(len(text)) - np.repeat(first, np.diff(np.append(first, len(text))))
-    return np.cumsum(place % CHAIN == 0) - 1, place % CHAIN
+    starts = place % longest == 0
+    return np.cumsum(starts) - 1, place % longest, place[starts] // longest
 
 
-def forward_backward(scores: np.ndarray, mask: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Forward and backward messages, local factors and label probabilities of chains (rows) of label scores."""
+def _normal(x: np.ndarray) -> np.ndarray:
+    return x / x.reshape(len(x), -1).sum(axis=1).reshape(-1, *[1] * (x.ndim - 1))
+
+
+def messages_between(local: np.ndarray, mask: np.ndarray, move: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each stretch hears from those before and after it in its text.
+
+    The effect of a stretch on any message is one small matrix.  All are computed together; then only they are applied one after the other.
+    """
+    effect = _normal(local[:, 0, :, None] * np.eye(len(move)))
+    for t in range(1, local.shape[1]):
+        effect = np.where(mask[:, t, None, None], _normal((effect @ move) * local[:, t, None, :]), effect)
+    before, after = np.ones((2, len(local), len(move)))
+    order = np.argsort(number, kind="stable")
+    bounds = np.searchsorted(number[order], np.arange(1, number.max() + 2)) if len(number) else []
+    later = [order[i:j] for i, j in zip(bounds[:-1], bounds[1:])]
+    for rows in later:
+        before[rows] = _normal(np.einsum("ri,rij->rj", before[rows - 1], effect[rows - 1]) @ move)
+    for rows in reversed(later):
+        after[rows - 1] = _normal(np.einsum("rij,rj->ri", effect[rows], after[rows]) @ move.T)
+    return before, after
+
+
+def forward_backward(scores: np.ndarray, mask: np.ndarray, transitions: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Forward and backward messages, local factors and label probabilities of texts cut into stretches (rows) of label scores."""
     move = np.exp(transitions)
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
-    ahead, back = np.empty_like(local), np.ones_like(local)
-    ahead[:, 0] = local[:, 0] / local[:, 0].sum(axis=1, keepdims=True)
+    before, after = messages_between(local, mask, move, number) if number.any() else np.ones((2, len(local), len(move)))
+    ahead, back = np.empty_like(local), np.empty_like(local)
+    ahead[:, 0], back[:, -1] = _normal(before * local[:, 0]), after
     for t in range(1, local.shape[1]):
-        step = (ahead[:, t - 1] @ move) * local[:, t]
-        ahead[:, t] = step / step.sum(axis=1, keepdims=True)
+        ahead[:, t] = _normal((ahead[:, t - 1] @ move) * local[:, t])
     for t in range(local.shape[1] - 2, -1, -1):
-        step = (back[:, t + 1] * local[:, t + 1]) @ move.T
-        back[:, t] = np.where(mask[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1)
+        back[:, t] = np.where(mask[:, t + 1, None], _normal((back[:, t + 1] * local[:, t + 1]) @ move.T), after)
     found = ahead * back
     found /= found.sum(axis=2, keepdims=True)
     return ahead, back, local, found
@@ -123,11 +145,11 @@ class LanguageModel:
 
     def word_labels(self, words: Words) -> np.ndarray:
         """Probabilities of every word's language."""
-        row, column = _chains(words.text)
-        scores = np.zeros((row[-1] + 1, min(CHAIN, column.max() + 1), len(self.languages)))
+        row, column, number = _stretches(words.text, STRETCH)
+        scores = np.zeros((row[-1] + 1, column.max() + 1, len(self.languages)))
         mask = np.zeros(scores.shape[:2], dtype=bool)
         scores[row, column], mask[row, column] = self.word_scores(words), True
-        return forward_backward(scores, mask, self.transitions)[3][row, column]
+        return forward_backward(scores, mask, self.transitions, number)[3][row, column]
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and mean probability of whole texts."""
@@ -159,13 +181,13 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
         parts += [(t, languages.index(l), i) for t, l in cut]
     words = split_words([t for t, _, _ in parts])
     truth = np.array([l for _, l, _ in parts])[words.text]
-    row, column = _chains(np.array([i for _, _, i in parts])[words.text])
+    row, column, number = _stretches(np.array([i for _, _, i in parts])[words.text], max(len(words.text), 1))
     values, counts = np.unique(words.hashes, return_counts=True)
     lexicon = np.sort(values[np.argsort(-counts, kind="stable")[:LEXICON_WORDS]])
     model = LanguageModel(languages, np.zeros((3, BUCKETS, len(languages))), lexicon, np.zeros((len(lexicon) + 1, len(languages))),
                           np.zeros((len(languages),) * 2))
     known, of_letter = model._known(words.hashes), np.repeat(np.arange(len(words.starts)), np.diff(np.append(words.starts, words.features.shape[1])))
-    scores = np.zeros((row[-1] + 1, CHAIN, len(languages)))
+    scores = np.zeros((row[-1] + 1, column.max() + 1, len(languages)))
     mask = np.zeros(scores.shape[:2], dtype=bool)
     mask[row, column] = True
     follows = np.flatnonzero((row[1:] == row[:-1]))
@@ -175,7 +197,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     squares = [np.full_like(w, 1e-8) for w in weights]
     for _ in range(STEPS):
         scores[row, column] = model.word_scores(words)
-        *messages, found = forward_backward(scores, mask, model.transitions)
+        *messages, found = forward_backward(scores, mask, model.transitions, number)
         expected = expected_transitions(*messages, mask, model.transitions)
         miss = np.eye(len(languages))[truth] - found[row, column]
         slopes = [np.empty_like(model.grams), np.empty_like(model.known), seen - expected]
@@ -191,17 +213,17 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> LanguageModel:
     return model
 
 
-def fit_on(docs: DataFrame, usable: Column, documents: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
+def fit_on(docs: DataFrame, usable: Column, documents: int = 200, passage: int = 500) -> LanguageModel | None:
     """Fit on a bounded sample of labelled documents; None if there are none.
 
     ``docs`` holds ``doc_id, text, lang``.  The sample takes up to ``documents`` of each language in hash order, and from each a passage of up to
-    PASSAGE_CHARS characters that starts at a place the hash chooses.
+    ``passage`` characters that starts at a place the hash chooses.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    spare = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
-    passage = F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id"), spare) + 1).cast("int"), F.lit(PASSAGE_CHARS))
+    spare = F.greatest(F.length("text") - passage, F.lit(0)) + 1
+    part = F.substring(F.col("text"), (F.pmod(F.xxhash64("doc_id"), spare) + 1).cast("int"), F.lit(passage))
     rows = (docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
-            .select("doc_id", "lang", passage.alias("text")).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents)
+            .select("doc_id", "lang", part.alias("text")).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= documents)
             .orderBy("lang", "n").collect())
     rows = [r for r in rows if any(c.isalpha() for c in r["text"])]
     return fit([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else None
@@ -217,7 +239,16 @@ def has_letters(text: Column) -> Column:
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from ``text``; null text and text without letters is ``und`` with score 0."""
+    """Add ``lang_pred`` and ``score`` (0 to 1) from ``text``; null text and text without letters is ``und`` with score 0.
+
+    Columns of these names are replaced; :func:`predicted_language` gives both as one column instead.
+    """
+    found = docs.withColumn("_found", predicted_language(docs, model))
+    return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")
+
+
+def predicted_language(docs: DataFrame, model: LanguageModel | None) -> Column:
+    """Language and score of ``text`` as a column ``struct<lang, score>``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed number of weights
 
     @F.pandas_udf("lang string, score double")
@@ -227,5 +258,5 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield pd.DataFrame({"lang": labels, "score": scores})
             release_memory()
 
-    found = docs.withColumn("_found", predicted(F.coalesce("text", F.lit(""))))
-    return found.withColumn("lang_pred", F.col("_found.lang")).withColumn("score", F.col("_found.score")).drop("_found")
+    # Filters on the result would otherwise run the model once more.
+    return predicted.asNondeterministic()(F.coalesce("text", F.lit("")))

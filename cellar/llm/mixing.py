@@ -48,16 +48,17 @@ def share_budget(leaves: DataFrame, levels: int, weights: dict[str, float], budg
 
 
 def mix(docs: DataFrame, levels: list, weights: dict[str, float], budget: float | None = None, budget_share: float | None = None,
-        max_epochs: int = 4, seed: int = 0) -> DataFrame:
-    """Choose documents so that the tree of ``levels`` (columns) meets its weights: all columns of ``docs`` and ``copies``.
+        max_epochs: int = 4, seed: int = 0, name: str = "copies") -> DataFrame:
+    """Choose documents so that the tree of ``levels`` (columns) meets its weights: all columns of ``docs`` and ``name``, the number of copies.
 
     ``docs`` has unique ``doc_id`` and ``text``.  Tokens are words between white space.  A document of the last epoch is in when at least half of it
     lies within the leaf's remaining budget.  Documents chosen zero times are left out, and so are those without words, which weigh nothing.
-    A null level counts as the value ``none``.  ``budget`` is in tokens; ``budget_share`` gives it as a share of all tokens.
+    A null level counts as the value ``none``.  In ``weights``, a slash within a name is written ``%2F`` and a percent sign ``%25``.  A column of that ``name`` is
+    replaced.  ``budget`` is in tokens; ``budget_share`` gives it as a share of all tokens.
     """
     spark, root = docs.sparkSession, run_folder(docs.sparkSession, "mixing")
-    words = F.when(F.trim("text") == "", 0).otherwise(F.size(F.split(F.trim("text"), r"\s+")))
-    path = F.array(*[F.coalesce(c.cast("string"), F.lit("none")) for c in levels])
+    words = F.regexp_count("text", F.lit(r"\S+"))
+    path = F.array(*[F.replace(F.replace(F.coalesce(c.cast("string"), F.lit("none")), F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F")) for c in levels])
     sizes = docs.select("doc_id", path.alias("path"), F.coalesce(words, F.lit(0)).alias("tokens")).filter("tokens > 0")
     sizes.write.parquet(f"{root}/sizes")
     sizes = spark.read.parquet(f"{root}/sizes")
@@ -91,7 +92,7 @@ def mix(docs: DataFrame, levels: list, weights: dict[str, float], budget: float
     slot = F.shiftright(place, 64 - SLOTS.bit_length() + 1)
     more = (slot < F.col("_cut._slot")) | F.coalesce(F.struct(place.alias("place"), F.col("doc_id")) <= F.col("_cut.last_in"), F.lit(False))
     cuts = cuts.select(F.col("_path"), F.struct("epochs", "_slot", "last_in").alias("_cut"))
-    has_words = F.trim("text") != ""
+    has_words = F.col("text").rlike(r"\S")
     return (docs.filter(has_words).join(cuts, path == F.col("_path"))
-            .withColumn("copies", F.col("_cut.epochs") + F.coalesce(more, F.lit(False)).cast("int"))
-            .filter("copies > 0").drop("_path", "_cut"))
+            .withColumn(name, F.col("_cut.epochs") + F.coalesce(more, F.lit(False)).cast("int"))
+            .filter(F.col(name) > 0).drop("_path", "_cut"))

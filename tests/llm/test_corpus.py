@@ -193,6 +193,42 @@ def test_languages_are_told_apart_within_a_text():
     assert model.word_labels(mixed).argmax(axis=1).tolist() == [1] * 8 + [0] * 7
 
 
+@pytest.mark.parametrize("stretch", [1, 3, 1000])
+def test_word_labels_depend_on_the_whole_text(monkeypatch, stretch):
+    """Probabilities equal those of forward-backward over every text in one piece, word by word."""
+    monkeypatch.setattr(language, "STRETCH", stretch)
+    texts = ["the house and the garden " * 3, "der garten", "und", "das haus dieser stadt and the town " * 4]
+    model = language.fit(texts * 10, ["en", "de", "de", "de"] * 10)
+    words = language.split_words(texts)
+    scores, move, found = model.word_scores(words), np.exp(model.transitions), model.word_labels(words)
+    for text in range(len(texts)):
+        local = np.exp(scores[words.text == text])
+        ahead, back = [local[0]], [np.ones(2)]
+        for x in local[1:]:
+            ahead.append((ahead[-1] @ move) * x)
+        for x in local[:0:-1]:
+            back.insert(0, move @ (x * back[0]))
+        both = np.array(ahead) * np.array(back)
+        np.testing.assert_allclose(found[words.text == text], both / both.sum(axis=1, keepdims=True), atol=1e-9)
+
+
+def test_mixing_ignores_blank_texts_and_tells_names_with_slashes_apart(spark):
+    rows = [(0, "\n\t\r\n", "a", "b"), (1, "one two", "a/b", "c"), (2, "one two", "a", "b/c"), (3, None, "a", "b"), (4, "", "a", "b")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, domain string, source string")
+    got = mixing.mix(table, [table["domain"], table["source"]], {"a%2Fb": 1.0}, max_epochs=1)
+    assert sorted((r["doc_id"], r["copies"]) for r in got.collect()) == [(1, 1), (2, 1)]
+
+
+def test_the_pipeline_keeps_columns_of_any_name(spark):
+    names = ["score", "copies", "lang_pred", "given_id", "found"]
+    rows = [(i, prose(40 + i, 100 + i), "en", "web", 9, *names) for i in (1, 2, 3, 3)] + [(None, prose(20_000, 7), None, None, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+        assert docs.columns[5:] == names and all(tuple(r)[5:] == tuple(names) for r in docs.collect())
+        assert docs.count() > 0 and stage(spark, docs.limit(0), "").count() == 0
+
+
 def test_languages_of_odd_rows(docs):
     found = language.identify(docs, language.fit_on(docs.select("doc_id", "text", "lang"), docs["doc_id"] >= 0)).collect()
     assert {r["doc_id"]: r["lang_pred"] for r in found if r["doc_id"] in (1, 5, 6, 7)} == {1: "en", 5: "und", 6: "und", 7: "und"}
