@@ -21,6 +21,13 @@ MIX_SHARE = 0.9
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def _own_name(docs: DataFrame, name: str) -> str:
+    """A column name that ``docs`` doesn't have."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def by_unique_id(stage: Stage) -> Stage:
     """Let a stage that tells documents apart by ``doc_id`` take tables in which ids are repeated or missing.
 
@@ -33,8 +40,9 @@ def by_unique_id(stage: Stage) -> Stage:
         path = f"{run_folder(spark, 'numbered')}/documents"
         # Random numbers spread the copies of one row over tasks.
         rows = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), F.rand(0))
-        rows.withColumn("given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
-        return stage(spark, spark.read.parquet(path), sf_dir).withColumn("doc_id", F.col("given_id")).select(docs.columns)
+        given = _own_name(docs, "given_id")
+        rows.withColumn(given, F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(path)
+        return stage(spark, spark.read.parquet(path), sf_dir).withColumn("doc_id", F.col(given)).select(docs.columns)
     return numbered
 
 
@@ -46,8 +54,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = language.fit_on(docs.select("doc_id", "text", "lang"), F.lit(True))
     if model is None:
         return docs.filter(language.has_letters(F.col("text")))
-    found = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = docs.withColumn(_own_name(docs, "found"), language.predicted_language(docs, model))
+    told = found[found.columns[-1]]["lang"]
+    return found.filter(told != language.UNKNOWN).withColumn("lang", F.coalesce("lang", told)).select(docs.columns)
 
 
 @by_unique_id
@@ -71,7 +80,7 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @by_unique_id
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Choose documents so that domains, languages and sources come close to their weights."""
-    return mixing.mix(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1).select(docs.columns)
+    return mixing.mix(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, budget_share=MIX_SHARE, max_epochs=1, name=_own_name(docs, "copies")).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
