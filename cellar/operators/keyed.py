@@ -10,7 +10,7 @@ never gathers its raw changes in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 UPSERT_ACTIONS = ["INSERT", "INSERTONDUP", "UPDATE"]
@@ -70,6 +70,17 @@ def delete_where(table: DataFrame, condition: Column) -> tuple[DataFrame, Observ
     return marked.filter(~F.col("_hit")).drop("_hit"), obs
 
 
+def _tag_changes(changes: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """Add each change's ``_key`` and whether it is accepted (``_ok``), by the rules of :func:`apply_changes`."""
+    change_key = F.coalesce(F.col(f"after.{key}"), F.col(f"before.{key}"))
+    complete_after = F.lit(True)
+    for c in columns:
+        complete_after = complete_after & F.col(f"after.{c}").isNotNull()
+    valid = (F.col("action").isNotNull() & F.col("action").isin(*ACTIONS) & change_key.isNotNull()
+             & ((F.col("action") == "DELETE") | complete_after))
+    return changes.withColumn("_key", change_key).withColumn("_ok", F.coalesce(valid, F.lit(False)))
+
+
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Apply row changes so that the highest ``seq`` per key wins; ``(new_table, rejects)``.
 
@@ -79,13 +90,7 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = "id") -> tupl
     key is ignored).  Identical change rows are rejected once.
     """
     columns = table.columns
-    change_key = F.coalesce(F.col(f"after.{key}"), F.col(f"before.{key}"))
-    complete_after = F.lit(True)
-    for c in columns:
-        complete_after = complete_after & F.col(f"after.{c}").isNotNull()
-    valid = (F.col("action").isNotNull() & F.col("action").isin(*ACTIONS) & change_key.isNotNull()
-             & ((F.col("action") == "DELETE") | complete_after))
-    tagged = changes.withColumn("_key", change_key).withColumn("_ok", F.coalesce(valid, F.lit(False)))
+    tagged = _tag_changes(changes, columns, key)
     winners = (tagged.filter("_ok").groupBy("_key")
                .agg(F.max(F.struct("seq", "action", "after")).alias("_w"))
                .select(F.col("_key").alias(key), F.col("_w.action").alias("action"), F.col("_w.after").alias("after")))
@@ -127,3 +132,43 @@ def apply_feed_changes(table: DataFrame, changes: DataFrame) -> tuple[DataFrame,
                .select(F.col("_id").alias("id"), F.col("_w.action").alias("action"), F.col("_w.row").alias("row")))
     new_table = replace_rows(table.select(*PRODUCT_COLUMNS), "id", winners, is_delete, F.col("row"), PRODUCT_COLUMNS)
     return new_table, tagged.filter(~F.col("_ok")).drop("_id", "_ok")
+
+
+#: Changes of one key are put in order by spans of this many sequence numbers, so those of a hot key go to several tasks.
+SEQ_SPAN = 1_000_000
+
+
+def begin_history(table: DataFrame, key: str = "id") -> DataFrame:
+    """A history in which every row of ``table`` has one lasting period."""
+    nothing = F.lit(None).cast("bigint")
+    return table.select(key, F.lit(1).cast("bigint").alias("period_no"), *[c for c in table.columns if c != key],
+                        nothing.alias("from_seq"), nothing.alias("to_seq"), F.lit(False).alias("deleted"))
+
+
+def extend_history(history: DataFrame, changes: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """Extend the periods of keyed rows by later changes; ``(new_history, rejects)``.
+
+    ``history`` has the key, ``period_no``, the row's other columns, and the ``seq`` of the changes that began and ended the period (``from_seq``, ``to_seq``),
+    ``deleted`` telling whether the latter removed the row.  Changes are accepted as in :func:`apply_changes`.  An upsert begins a period, even if it alters nothing,
+    and every change ends the one before it.  Removing a missing row does nothing.
+    """
+    values = [c for c in history.columns if c not in (key, "period_no", "from_seq", "to_seq", "deleted")]
+    tagged = _tag_changes(changes, [key, *values], key)
+    accepted = tagged.filter("_ok").dropDuplicates(["_key", "seq"])
+    lasting = F.col("to_seq").isNull()
+    events = history.filter(lasting).select(key, F.col("from_seq").alias("seq"), *values, F.lit(True).alias("begins")).union(
+        accepted.select("_key", "seq", *[F.col(f"after.{c}") for c in values], F.col("action") != "DELETE"))
+    span = F.coalesce(F.floor(F.col("seq") / SEQ_SPAN), F.lit(-1))
+    inside = Window.partitionBy(key, "span").orderBy("seq")
+    following = F.struct("seq", "begins")
+    events = events.withColumn("span", span).withColumn("next", F.lead(following).over(inside)).withColumn("nth", F.count_if("begins").over(inside))
+    in_order = Window.partitionBy(key).orderBy("span")
+    spans = (events.groupBy(key, "span").agg(F.min(following).alias("first"), F.count_if("begins").alias("n"))
+             .select(key, "span", F.lead("first").over(in_order).alias("next_first"),
+                     F.coalesce(F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before")))
+    ended = history.filter(~lasting).groupBy(key).agg(F.max("period_no").alias("ended"))
+    end = F.coalesce("next", "next_first")
+    periods = events.filter("begins").join(spans, [key, "span"]).join(ended, key, "left").select(
+        key, (F.coalesce("ended", F.lit(0)) + F.col("before") + F.col("nth")).alias("period_no"), *values, F.col("seq").alias("from_seq"),
+        end["seq"].alias("to_seq"), F.coalesce(~end["begins"], F.lit(False)).alias("deleted"))
+    return history.filter(~lasting).unionByName(periods), tagged.filter("NOT _ok").drop("_key", "_ok").distinct()

@@ -108,3 +108,23 @@ w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k ORDER BY seq DE
 SELECT id, name, price FROM products WHERE id NOT IN (SELECT k FROM w)
 UNION ALL SELECT after.id, after.name, after.price FROM w WHERE action <> 'DELETE'
 """
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name and price that a product has had, with the changes that began and ended each."""
+    run = run_folder(spark, "product_history")
+    history, rejects = K.extend_history(K.begin_history(read_table(spark, folder, "products")), _changes(spark, folder))
+    store.write_version(rejects, run + "/rejects", replace=True)
+    return spark.read.parquet(store.write_version(history, run + "/history", replace=True))
+
+
+PRODUCT_HISTORY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM product_changes),
+e AS (SELECT id, NULL::BIGINT AS seq, name, price, true AS begins FROM products
+      UNION ALL SELECT coalesce(after.id, before.id), seq, after.name, after.price, action <> 'DELETE' FROM c
+      WHERE action IN ('INSERT', 'INSERTONDUP', 'UPDATE', 'DELETE') AND coalesce(after.id, before.id) IS NOT NULL
+        AND (action = 'DELETE' OR (after.id IS NOT NULL AND after.name IS NOT NULL AND after.price IS NOT NULL))),
+p AS (SELECT *, lead(seq) OVER w AS to_seq, lead(NOT begins) OVER w AS deleted, count(*) FILTER (begins) OVER w AS period_no
+      FROM e WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST))
+SELECT id, period_no::BIGINT AS period_no, name, price, seq AS from_seq, to_seq, coalesce(deleted, false) AS deleted FROM p WHERE begins
+"""

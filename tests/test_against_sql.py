@@ -44,6 +44,7 @@ CASES = {
     "update_where": (keyed.update_where, keyed.UPDATE_WHERE_SQL),
     "delete_where": (keyed.delete_where, keyed.DELETE_WHERE_SQL),
     "apply_changes": (keyed.apply_changes, keyed.APPLY_CHANGES_SQL),
+    "product_history": (keyed.product_history, keyed.PRODUCT_HISTORY_SQL),
     "create_snapshot": (replicas.create_snapshot, replicas.CREATE_SNAPSHOT_SQL),
     "export_snapshot": (replicas.export_snapshot, replicas.EXPORT_SNAPSHOT_SQL),
     "clone_snapshot": (replicas.clone_snapshot, replicas.CLONE_SNAPSHOT_SQL),

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators import keyed as K
 from cellar.operators import reconcile as R
 from cellar.operators import snapshots as S
 from cellar.plans import replicas
+from cellar.sources import jdbc
 from cellar.sources.tables import read_table
+from conftest import rows_of
 from test_cells import SCHEMA, cell
 
 PRODUCT = "id bigint, name string, price double"
@@ -114,3 +117,24 @@ def test_full_sync_keeps_a_snapshot_per_table_and_goes_on_after_a_failure(spark,
     assert set(counts) == {"basket", "price"} and counts["price"] == -1 and counts["basket"] > 0
     kept = S.read_snapshot(spark, target, "retail-basket_260331")
     assert kept.count() == cells.filter("namespace = 'retail' AND table_name = 'basket'").count()
+
+
+@pytest.mark.parametrize("span", [K.SEQ_SPAN, 40])
+def test_history_is_the_same_when_changes_come_in_steps(spark, small, monkeypatch, span):
+    monkeypatch.setattr(K, "SEQ_SPAN", span)  # a short one spreads the changes of every id over several tasks
+    products, changes = read_table(spark, small, "products"), read_table(spark, small, "product_changes")
+    middle = changes.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    once, _ = K.extend_history(K.begin_history(products), changes)
+    first, _ = K.extend_history(K.begin_history(products), changes.filter(F.col("seq") <= middle))
+    twice, _ = K.extend_history(first, changes.filter(F.col("seq") > middle))
+    assert rows_of(once) == rows_of(twice)
+    now, _ = K.apply_changes(products, changes)
+    assert rows_of(once.filter("to_seq IS NULL").select(now.columns)) == rows_of(now)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 500, 1703])
+def test_every_commit_covers_one_batch(spark, rows):
+    cut = jdbc.in_batches(spark.range(0, rows, 1, 7).withColumn("name", F.col("id").cast("string")), 500)
+    sizes = sorted((r["count"] for r in cut.groupBy(F.spark_partition_id()).count().collect()), reverse=True)
+    assert sizes == [500] * (rows // 500) + [rows % 500] * (rows % 500 > 0)
+    assert cut.select("id").distinct().count() == rows
