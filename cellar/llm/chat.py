@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from itertools import groupby
@@ -73,3 +74,33 @@ def read_turns(parts: Iterator[str]) -> Iterator[tuple[str, str]]:
         rest = rest[at:]
     if rest:
         raise ValueError("the formatted text ends within a turn")
+
+
+def digest_conversations(formatted: DataFrame) -> DataFrame:
+    """Read formatted conversations back and digest them: one row per conversation, whose parts pass one at a time.
+
+    ``turns_sha256`` covers the role and text of each turn, each with a line break behind it; ``loss_sha256`` covers the text that a model learns to produce,
+    unescaped, with nothing between the spans.  Columns: ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``.
+    """
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for conversation, parts in groupby(_rows(batches), key=lambda r: r.conv_id):
+            all_turns, loss, counts = hashlib.sha256(), hashlib.sha256(), {"turns": 0, "loss": 0, "chars": 0}
+
+            def texts() -> Iterator[str]:
+                for part in parts:
+                    counts["chars"] += len(part.text)
+                    for span in part.learned:
+                        learned = unescape(part.text[span["start"]:span["stop"]])
+                        counts["loss"] += len(learned)
+                        loss.update(learned.encode("utf-8", "surrogatepass"))
+                    yield part.text
+
+            for role, text in read_turns(texts()):
+                counts["turns"] += 1
+                all_turns.update(f"{role}\n{text}\n".encode("utf-8", "surrogatepass"))
+            yield pd.DataFrame({"conv_id": [conversation], "n_turns": counts["turns"], "turns_sha256": all_turns.hexdigest(),
+                                "loss_chars": counts["loss"], "loss_sha256": loss.hexdigest(), "formatted_chars": counts["chars"]})
+
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInPandas(
+        digests, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")

@@ -1,6 +1,6 @@
 """Quality classification by co-training two views of a document.
 
-One classifier reads the text's content: shares of characters and how often words and lines repeat.
+One classifier reads the text's content: its words and pairs of words, shares of characters, and how often words and lines repeat.
 The other reads metadata: source, language and layout.  Both start from the labelled documents.  In each
 round, each gives the other the unlabelled documents it is surest of, as pseudo-labels.  In the end both are calibrated
 on labelled documents that neither was fitted on, and their joint odds score every document.
@@ -9,6 +9,7 @@ on labelled documents that neither was fitted on, and their joint odds score eve
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,18 +22,24 @@ from cellar.session import run_folder
 #: At most this many labelled documents are used for fitting and calibration.
 LABELLED = 10_000
 ROUNDS, PSEUDO_LABELS = 3, 200
+#: Only documents to which a view gives at least this chance become pseudo-labels.
+SURE = 0.9
+_WORDS = 256  # buckets for words and pairs of words
 _SYMBOLS = [c for c in range(0x21, 0x7F) if not chr(c).isalnum()]
 _NAMES = 64  # buckets for names of sources and of languages
 _SCHEMA = "doc_id bigint, content array<float>, metadata array<float>"
 
 
 def content_view(text: str) -> list[float]:
-    """Shares of symbols, digits, capitals and white space, word length, and shares of distinct words and lines."""
+    """Hashed words and pairs of words, shares of symbols, digits, capitals and white space, word length, and shares of distinct words and lines."""
     data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
     counts, size = np.bincount(data, minlength=256), max(len(data), 1)
     words, lines = text.split(), text.splitlines()
     shares = [counts[_SYMBOLS], [counts[48:58].sum(), counts[65:91].sum(), counts[97:123].sum(), counts[[9, 10, 13, 32]].sum(), counts[128:].sum()]]
-    return [*np.sqrt(np.concatenate(shares) / size).tolist(), min(size / max(len(words), 1), 50) / 10,
+    grams = Counter(words) + Counter(zip(words, words[1:]))
+    hashed = np.bincount([zlib.crc32("\n".join(g).encode("utf-8", "replace") if isinstance(g, tuple) else g.encode("utf-8", "replace")) % _WORDS for g in grams],
+                         weights=[*grams.values()], minlength=_WORDS) if grams else np.zeros(_WORDS)
+    return [*np.sqrt(np.concatenate([hashed / max(2 * len(words), 1), *(np.asarray(x) / size for x in shares)])).tolist(), min(size / max(len(words), 1), 50) / 10,
             len(set(words)) / max(len(words), 1), len(set(lines)) / max(len(lines), 1), float(not words)]
 
 
@@ -109,7 +116,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
 
         rank = F.row_number().over(Window.partitionBy("view", "kind").orderBy(F.desc("odds"), "doc_id"))
         fresh = unlabelled.filter(~F.col("doc_id").isin(used)) if used else unlabelled
-        best = (fresh.mapInPandas(sure, _SCHEMA + ", view int, kind int, odds double").filter("odds > 0")
+        best = (fresh.mapInPandas(sure, _SCHEMA + ", view int, kind int, odds double").filter(F.col("odds") >= float(np.log(SURE / (1 - SURE))))
                 .withColumn("rank", rank).filter(F.col("rank") <= PSEUDO_LABELS).toPandas())
         if not len(best):
             break

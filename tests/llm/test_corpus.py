@@ -249,6 +249,15 @@ def test_quality_from_labels(spark):
     assert {r["score"] for r in quality.score_quality(table, labels.limit(0)).collect()} == {0.5}
 
 
+def test_quality_is_told_by_words_alone_on_documents_never_labelled(spark):
+    good, bad = "river stone harvest window letter".split(), "casino winner jackpot bonus lottery".split()
+    rows = [(i, " ".join(random.Random(i).choices(good if i % 2 else bad, k=60)), "en", "s") for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id bigint, quality int")
+    got = {r["doc_id"]: r["kept"] for r in quality.score_quality(table, labels).collect()}
+    assert sum(got[i] == bool(i % 2) for i in range(100, 400)) >= 295
+
+
 def test_templates_are_sandboxed_and_fold_constants():
     render = template.compile_template("{% if 1 + 1 == 2 %}a{{ 'b' + 'c' }}{% else %}x{% endif %}{% for i in xs %}{{ i.n }}{% endfor %}")
     assert "".join(t for t, _ in render({"xs": [{"n": 1}, {"n": None}, {}]})) == "abc1"
