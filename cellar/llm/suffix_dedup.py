@@ -167,22 +167,24 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({**columns, "doc_id": np.repeat(batch["doc_id"].to_numpy(), batch["first"].map(len)), "slice": slices})
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in _few(batches):
+def _cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """What is left of texts without the bytes between ``starts`` and ``stops``, or without any if they are copies."""
+    columns = ["text", "copied", "starts", "stops"]
+    for batch in _few(pd.concat(series, axis=1, keys=columns) for series in batches):
         rows = []
-        for doc, text, copied, ranges in zip(batch["doc_id"], batch["text"], batch["copied"], batch["ranges"]):
+        for text, copied, starts, stops in zip(*(batch[c] for c in columns)):
             data = _bytes(text)
             edge = np.zeros(len(data) + 1, dtype=np.int64)
             if copied:
                 edge[[0, -1]] = 1, -1
-            elif ranges is not None:
-                np.add.at(edge, [r["start"] for r in ranges], 1)
-                np.add.at(edge, [r["stop"] for r in ranges], -1)
+            elif starts is not None:
+                np.add.at(edge, starts, 1)
+                np.add.at(edge, stops, -1)
             gone = np.cumsum(edge[:-1]) > 0
             kept = data[~gone].tobytes()
             spans = int((gone & ~np.append(False, gone[:-1])).sum()) if len(gone) else 0
-            rows.append((doc, len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            rows.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+        yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -192,6 +194,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the input.  Returns ``doc_id, n_bytes, n_removed, n_spans`` (runs removed), ``kept_sha256`` of the remaining bytes and ``kept_text``, in which parts of
     characters cut in two are dropped.
     """
+    return with_repeats_removed(docs.select("doc_id", "text"), "found").select("doc_id", "found.*")
+
+
+def with_repeats_removed(docs: DataFrame, name: str) -> DataFrame:
+    """All columns of ``docs`` and what :func:`remove_repeats` tells about each text, as a struct in a new column ``name``."""
     spark, root = docs.sparkSession, run_folder(docs.sparkSession, "suffixes")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -220,6 +227,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = whole.select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("size")).alias("stop")).union(
         places.join(sorted_, ["anchor", "hash"]).select("doc_id", F.col("first") + F.col("start"), F.col("first") + F.col("stop")))
     of_doc = stored(ranges.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")), "ranges")
-    marked = copies.select("doc_id", F.lit(True).alias("copied")).join(of_doc, "doc_id", "full")
-    return texts.join(marked, "doc_id", "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "ranges").mapInPandas(
-        _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string")
+    marked = copies.select("doc_id", F.lit(True).alias("copied")).join(of_doc, "doc_id", "full").select("doc_id", F.struct("copied", "ranges").alias(name))
+    found = docs.join(marked, "doc_id", "left")
+    mark = F.col(name)
+    cut = F.pandas_udf(_cut, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string")
+    return found.withColumn(name, cut(F.coalesce("text", F.lit("")), F.coalesce(mark["copied"], F.lit(False)), mark["ranges"]["start"], mark["ranges"]["stop"]))
