@@ -73,8 +73,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 @by_unique_id
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 200 bytes or more that occur elsewhere out of the texts."""
-    texts = suffix_dedup.remove_repeats(docs).select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("bigint").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(texts, "doc_id").select(docs.columns)
+    name = _own_name(docs, "found")
+    kept = F.col(name)["kept_text"]
+    return suffix_dedup.with_repeats_removed(docs, name).withColumns({"text": kept, "n_chars": F.length(kept).cast("bigint")}).select(docs.columns)
 
 
 @by_unique_id
