@@ -24,9 +24,9 @@ LABELLED = 10_000
 ROUNDS, PSEUDO_LABELS = 3, 200
 #: Only documents to which a view gives at least this chance become pseudo-labels.
 SURE = 0.9
-_WORDS = 256  # buckets for words and pairs of words
+_WORDS = 128  # buckets for words and pairs of words
 _SYMBOLS = [c for c in range(0x21, 0x7F) if not chr(c).isalnum()]
-_NAMES = 64  # buckets for names of sources and of languages
+_NAMES = 32  # buckets for names of sources and of languages
 _SCHEMA = "doc_id bigint, content array<float>, metadata array<float>"
 
 
