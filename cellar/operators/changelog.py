@@ -356,14 +356,14 @@ def scoped_entries(headers: DataFrame, cells: DataFrame, families: DataFrame) ->
 
 
 def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
-                  partitions: int = TOPIC_PARTITIONS) -> tuple[DataFrame, DataFrame]:
+                  partitions: int = TOPIC_PARTITIONS, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Topic records of assembled entries: ``topic, partition, offset, key, value, timestamp``.
 
     Entries are routed by table name; unrouted entries and entries whose rows
     or qualifiers are not UTF-8 are returned as rejects.  The partition is a
     hash of the key.  Offsets number a partition's records in log order from a
     start of the micro-batch's own, so a later batch always follows an earlier
-    one and a batch written again gets the same offsets.
+    one and a batch written again gets the same offsets.  Records also ``keep`` the named columns of their entries.
     """
     routed, unrouted = route_topics(entries, mapping, by="table_name")
     encoded, not_text = entries_to_json(routed)
@@ -373,7 +373,7 @@ def topic_records(entries: DataFrame, mapping: dict[str, str], batch_id: int,
         "topic", "partition",
         (F.lit(int(batch_id) << BATCH_OFFSET_BITS) + F.row_number().over(in_partition) - 1).alias("offset"),
         F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"),
-        F.current_timestamp().alias("timestamp"))
+        F.current_timestamp().alias("timestamp"), *keep)
     rejects = unrouted.select("batch_id", "entry_no", "table_name").withColumn("reason", F.lit("unrouted")) \
         .unionByName(not_text.select("batch_id", "entry_no", "table_name").withColumn("reason", F.lit("not_utf8")))
     return records, rejects

@@ -15,6 +15,7 @@ from cellar.plans.tables import visible_cells_ctes
 from cellar.session import run_folder
 from cellar.sources import store
 from cellar.sources.tables import SCHEMAS, read_table, table_path
+from cellar.streaming import accounts as A
 from cellar.streaming import feed as FS
 from cellar.streaming import replication as RS
 from cellar.streaming import topics as TS
@@ -71,6 +72,17 @@ def replicate_via_topics(spark: SparkSession, folder: str) -> DataFrame:
     return RS.read_target(spark, run + "/target")
 
 
+def account_for_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipped log replicated through topics, and what became of each table's entries on the way."""
+    run = run_folder(spark, "account_for_entries")
+    TS.publish_stream(spark, folder, read_table(spark, folder, "family_specs"), TABLE_TOPICS, run + "/topics", run + "/publish_rejects",
+                      run + "/publish_checkpoint", SCHEMAS["log_entries"], receipts=run + "/receipts/publish").run()
+    TS.consume_stream(spark, run + "/topics", run + "/target", run + "/consume_rejects", run + "/consume_checkpoint", name="", recursive=True,
+                      receipts=run + "/receipts/consume").run()
+    A.count_receipts(spark, run + "/receipts", run + "/totals", run + "/totals_checkpoint").run()
+    return A.read_accounts(spark, run + "/totals")
+
+
 def stream_to_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Every assembled entry handed to the default logging sink, recorded as it passes."""
     run = run_folder(spark, "stream_to_sink")
@@ -192,6 +204,31 @@ WHERE table_name IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profil
   AND len(list_filter(cells, lambda c: try(decode(c."row")) IS NULL OR try(decode(c.qualifier)) IS NULL)) = 0
 """
 
+# The first reason that keeps an entry back decides; cells are counted as the target stores them.
+ACCOUNT_FOR_ENTRIES_SQL = FLAT_LOG_SQL + """,
+s AS (SELECT f.*, row_number() OVER (PARTITION BY batch_id, entry_no ORDER BY pos) - 1 AS rpos
+      FROM f JOIN family_specs p ON p.namespace = f.namespace AND p.table_name = f.table_name AND p.family = f.family
+      WHERE p.scope = 1 AND f.namespace <> 'hbase'),
+e AS (SELECT batch_id, entry_no, bool_and(try(decode("row")) IS NOT NULL AND try(decode(qualifier)) IS NOT NULL) AS is_text,
+             list({'row': "row", 'family': family, 'qualifier': qualifier, 'ts': ts, 'type': type, 'value': value} ORDER BY pos) AS cells
+      FROM s GROUP BY batch_id, entry_no),
+fated AS (SELECT l.*, e.cells, CASE WHEN e.cells IS NULL THEN 'out_of_scope'
+                                WHEN l.table_name NOT IN ('retail:basket', 'retail:price', 'fleet:telemetry', 'profile') THEN 'unrouted'
+                                WHEN NOT is_text THEN 'not_text' ELSE 'routed' END AS fate
+      FROM log_entries l LEFT JOIN e USING (batch_id, entry_no)),
+r AS (SELECT table_name, count(*) AS published
+      FROM (SELECT DISTINCT table_name, region, seq, write_time, cluster_ids, replay, cells FROM fated WHERE fate = 'routed') GROUP BY table_name),
+stored AS (SELECT table_full AS table_name, count(*) AS cells
+      FROM (SELECT DISTINCT table_full, region, seq, rpos, "row", family, qualifier, ts, type, value
+            FROM s JOIN (SELECT batch_id, entry_no FROM fated WHERE fate = 'routed') USING (batch_id, entry_no)) GROUP BY table_full),
+g AS (SELECT table_name, count(*) AS entries, count(*) FILTER (fate = 'out_of_scope') AS out_of_scope, count(*) FILTER (fate = 'unrouted') AS unrouted,
+             count(*) FILTER (fate = 'not_text') AS not_text, count(*) FILTER (fate = 'routed') AS routed
+      FROM fated GROUP BY table_name)
+SELECT table_name, entries, out_of_scope, unrouted, not_text, routed - coalesce(published, 0) AS repeated, coalesce(published, 0) AS published,
+       coalesce(published, 0) AS consumed, coalesce(stored.cells, 0) AS cells
+FROM g LEFT JOIN r USING (table_name) LEFT JOIN stored USING (table_name)
+"""
+
 # What the group reads per partition; accepted records are those that decode.
 RESUME_TOPIC_CONSUMER_SQL = TOPIC_RECORDS_SQL + """,
 m AS (SELECT topic, partition, max(committed_offset) AS committed FROM topic_commits WHERE group_id = 'replica-apply' GROUP BY ALL),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cellar.operators import changelog as L
 from cellar.operators import topics as T
 from cellar.sources import store
+from cellar.streaming import accounts as A
 from cellar.streaming import replication as RS
 
 TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
@@ -21,14 +22,22 @@ TOPIC_SCHEMA = "topic string, partition int, offset bigint, key binary, value bi
 
 def publish_stream(spark: SparkSession, landing: str, families: DataFrame,
                    mapping: dict[str, str], topics: str, rejects: str, checkpoint: str, header_schema: str,
-                   available_now: bool = True, files_per_trigger: int | None = None) -> RS.StreamJob:
-    """Publish one JSON record per in-scope entry on its table's topic."""
+                   available_now: bool = True, files_per_trigger: int | None = None, receipts: str | None = None) -> RS.StreamJob:
+    """Publish one JSON record per in-scope entry on its table's topic.
+
+    With a folder for ``receipts``, every entry is accounted for there (see :mod:`cellar.streaming.accounts`).
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         with RS.complete_headers(batch, batch_id, landing, RS.waiting_list(checkpoint)) as headers:
             entries = L.scoped_entries(headers, RS.micro_batch_cells(headers, landing), families)
-            records, bad = L.topic_records(entries, mapping, batch_id)
-            RS.write_batch(records, topics, batch_id)
+            records, bad = L.topic_records(entries, mapping, batch_id, keep=("batch_id", "entry_no") if receipts else ())
+            records = records.persist() if receipts else records
+            RS.write_batch(records.drop("batch_id", "entry_no"), topics, batch_id)
             RS.write_batch(bad, rejects, batch_id)
+            if receipts:
+                bad = spark.read.parquet(store.latest_version(spark, RS.batch_folder(rejects, batch_id)))
+                RS.write_batch(A.publishing_receipts(headers, records, bad), receipts, batch_id)
+                records.unpersist()
     return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema, files_per_trigger), handle,
                         checkpoint, "publish", available_now)
 
@@ -44,20 +53,22 @@ def read_published(spark: SparkSession, topics: str) -> DataFrame:
 
 def consume_stream(spark: SparkSession, records_folder: str, target: str, rejects: str, checkpoint: str,
                    available_now: bool = True, name: str = "topic_records", recursive: bool = False,
-                   files_per_trigger: int | None = None) -> RS.StreamJob:
+                   files_per_trigger: int | None = None, receipts: str | None = None) -> RS.StreamJob:
     """Decode topic records into cells and append them to ``target``; undecodable records go to ``rejects``.
 
     Records are the files ``<name>*.parquet`` under ``records_folder``
     (searched recursively when asked, as for a folder written by
     ``publish_stream``).  The query's checkpoint holds the position reached in the topic files, so a
     restart resumes there; records read twice add nothing, as the target is
-    read as a set.
+    read as a set.  With a folder for ``receipts``, consumed records and their cells are accounted for there.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        cells, bad = L.records_to_cells(batch)
-        RS.write_batch(cells.distinct(), target, batch_id)
-        RS.write_batch(bad, rejects, batch_id)
+        batch = (batch.withColumn("record_id", A.identity("topic", "key", "value")) if receipts else batch).persist()
+        entries, bad = L.entries_from_json(batch, timed=False)
+        RS.write_batch(L.entry_cells(entries).distinct(), target, batch_id)
+        RS.write_batch(bad.drop("record_id"), rejects, batch_id)
+        if receipts:
+            RS.write_batch(A.consuming_receipts(entries), receipts, batch_id)
         batch.unpersist()
     source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, files_per_trigger, recursive=recursive)
     return RS.StreamJob(source, handle, checkpoint, "consume", available_now)

@@ -63,6 +63,7 @@ CASES = {
     "entries_to_json": (changelog.entries_to_json, changelog.ENTRIES_TO_JSON_SQL),
     "resume_topic_consumer": (streams.resume_topic_consumer, streams.RESUME_TOPIC_CONSUMER_SQL),
     "migrate_cluster": (streams.migrate_cluster, streams.MIGRATE_CLUSTER_SQL),
+    "account_for_entries": (streams.account_for_entries, streams.ACCOUNT_FOR_ENTRIES_SQL),
     "publish_stream": (streams.publish_stream, streams.PUBLISH_STREAM_SQL),
     "write_jdbc": (relational.write_jdbc, relational.WRITE_JDBC_SQL),
     "read_jdbc": (relational.read_jdbc, relational.READ_JDBC_SQL),

@@ -14,13 +14,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators.changelog import entry_sizes, records_to_cells, scoped_entries, topic_records
+from cellar.plans.changelog import TABLE_TOPICS
 from cellar.plans.feed import records_as_json
-from cellar.plans.streams import migrate_cluster
+from cellar.plans.streams import account_for_entries, migrate_cluster
 from cellar.sources import store
 from cellar.sources.tables import SCHEMAS, read_table
 from cellar.streaming import feed as FS
 from cellar.streaming import replication as RS
 from cellar.streaming import topics as TS
+from cellar.streaming.accounts import count_receipts, read_accounts
 from cellar.streaming.migration import migrate
 from conftest import rows_of
 
@@ -93,6 +95,30 @@ def test_shipments_split_over_micro_batches_are_assembled_whole(spark, data_root
     assert rows_of(handed) == rows_of(entry_sizes(headers, cells).select(handed.columns))
 
 
+def test_accounts_are_carried_on_by_restarts_and_ignore_repeats(spark, data_root, tmp_path):
+    """Entries split over micro-batches, a restart and a shipment that lands twice give the totals of one run over everything."""
+    folder, landing = os.path.join(data_root, "sf0.001"), tmp_path / "landing"
+    landing.mkdir()
+    scatter_headers(folder, str(landing), [1, 0])
+    os.rename(landing / "log_entries-0.parquet", tmp_path / "later.parquet")
+    families, at = read_table(spark, folder, "family_specs"), lambda name: str(tmp_path / name)
+
+    def run():
+        TS.publish_stream(spark, str(landing), families, TABLE_TOPICS, at("topics"), at("r1"), at("c1"), SCHEMAS["log_entries"],
+                          receipts=at("receipts/publish")).run(600)
+        TS.consume_stream(spark, at("topics"), at("target"), at("r2"), at("c2"), name="", recursive=True, receipts=at("receipts/consume")).run(600)
+        count_receipts(spark, at("receipts"), at("totals"), at("c3"), files_per_trigger=3).run(600)
+        return rows_of(read_accounts(spark, at("totals")))
+
+    first = run()
+    os.rename(tmp_path / "later.parquet", landing / "log_entries-0.parquet")
+    second = run()
+    assert first != second == rows_of(account_for_entries(spark, folder))
+    assert sum(r[-1] for r in second) == RS.read_target(spark, at("target")).count()
+    shutil.copy(landing / "log_entries-1.parquet", landing / "log_entries-again.parquet")
+    assert run() == second
+
+
 def test_entries_wait_for_those_before_them(spark, data_root, tmp_path):
     folder, landing = os.path.join(data_root, "sf0.001"), tmp_path / "landing"
     landing.mkdir()
