@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cellar.operators import cells as C
 from cellar.plans.changelog import FLAT_LOG_SQL, TABLE_TOPICS, TOPIC_RECORDS_SQL
-from cellar.plans.tables import visible_cells_ctes
+from cellar.plans.feed import PRODUCT_QUEUE
+from cellar.plans.tables import product_cells, visible_cells_ctes
 from cellar.session import run_folder
 from cellar.sources import store
 from cellar.sources.tables import SCHEMAS, read_table, table_path
@@ -126,6 +127,19 @@ def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return FS.read_feed(spark, run + "/json")
 
 
+#: Fields of the product feed and the qualifiers that hold them.
+CATALOG_COLUMNS = {"NAME": "name", "PRICE": "price", "VALID_FROM": "valid_from"}
+
+
+def feed_to_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The product catalog as a wide-column table that follows the product feed: its visible cells."""
+    run = run_folder(spark, "feed_to_wide_table")
+    FS.start_followed_table(product_cells(read_table(spark, folder, "products")), run + "/catalog")
+    FS.follow_feed(spark, folder, read_table(spark, folder, "feed_fields"), PRODUCT_QUEUE, CATALOG_COLUMNS, "cf", run + "/catalog", run + "/rejects",
+                   run + "/checkpoint").run()
+    return FS.read_followed_table(spark, run + "/catalog")
+
+
 # Shipped cells in the peer's scope: user tables, scope-1 families (assembly as in FLAT_LOG_SQL).
 SHIPPED_SQL = FLAT_LOG_SQL + """,
 shipped AS (SELECT f.namespace, f.table_name, row, f.family, qualifier, ts, type, value, region, seq,

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from cellar.operators import feed as FD
 from cellar.plans import feed as jobs
+from cellar.plans.streams import CATALOG_COLUMNS
+from cellar.plans.tables import product_cells
 from cellar.sources.tables import read_table
+from cellar.streaming import feed as FS
+from conftest import norm
 
 INT_RE = re.compile(r"^[+-]?[0-9]+$")
 DEC_RE = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
@@ -313,3 +317,48 @@ def test_reread_package_holds_the_records_of_its_fragments(spark, data_root):
     got = {r["record_no"]: r for r in jobs.reread_feed_package(spark, folder).collect()}
     assert got.keys() == expected.keys() and got
     assert all(same(r[f.name], expected[n][f.name]) for n, r in got.items() for f in spec)
+
+
+def catalog_by_hand(products, changes) -> list:
+    """Visible catalog cells after one change at a time, in feed order, on a plain dictionary."""
+    table = {str(r["row"], "utf-8"): {} for r in products}
+    for r in products:
+        table[str(r["row"], "utf-8")][str(r["qualifier"], "utf-8")] = bytes(r["value"])
+    for c in sorted(changes, key=lambda c: (c["pointer"].encode(), c["record_no"])):
+        image = c["before"] if c["action"] == "DELETE" else c["after"]
+        if image["ID"] is None:
+            continue
+        if c["action"] == "DELETE":
+            table.pop(str(image["ID"]), None)
+            continue
+        row = table.setdefault(str(image["ID"]), {})
+        texts = {"name": image["NAME"], "price": image["PRICE_TEXT"], "valid_from": image["VALID_FROM"] and image["VALID_FROM"].isoformat()}
+        row |= {q: v.encode() for q, v in texts.items() if v is not None}
+    return sorted((k.encode(), "cf", q.encode(), v) for k, row in table.items() for q, v in row.items())
+
+
+def test_wide_table_follows_its_feed_in_any_order_of_arrival(spark, data_root, feed, tmp_path):
+    """The later pointer lands first, a restart reads the earlier one, and another restart reads the later one again."""
+    fragments, fields = feed
+    landed, landing, target = in_two_pointers(fragments, jobs.PRODUCT_QUEUE), tmp_path / "landing", str(tmp_path / "catalog")
+    landed.write.parquet(str(tmp_path / "all"))
+    landed = spark.read.parquet(str(tmp_path / "all"))
+    first, last = landed.agg(F.min("pointer"), F.max("pointer")).first()
+    products = product_cells(read_table(spark, os.path.join(data_root, "sf0.001"), "products"))
+    FS.start_followed_table(products, target)
+
+    def land_and_follow(pointer, name):
+        landed.filter(F.col("pointer") == pointer).write.parquet(str(landing / name))
+        FS.follow_feed(spark, str(landing), fields, jobs.PRODUCT_QUEUE, CATALOG_COLUMNS, "cf", target, str(tmp_path / "rejects"),
+                       str(tmp_path / "checkpoint")).run(300)
+        return sorted(tuple(map(norm, r)) for r in FS.read_followed_table(spark, target).collect())
+
+    land_and_follow(last, "feed_fragments-1.parquet")
+    got = land_and_follow(first, "feed_fragments-2.parquet")
+    spec = FD.queue_fields(fields, jobs.PRODUCT_QUEUE)
+    decoded, _ = FD.decode_records(FD.merge_fragments(landed, fields).drop("n_fragments"), spec)
+    changes, _ = FD.delta_to_changes(decoded, spec, "SHOP", "PRODUCT")
+    with_text = changes.withColumn("after", F.col("after").withField("PRICE_TEXT", F.col("after.PRICE").cast("string")))
+    assert first < last and {r["action"] for r in changes.select("action").distinct().collect()} == {"INSERT", "UPDATE", "DELETE"}
+    assert got == catalog_by_hand(products.collect(), with_text.collect())
+    assert land_and_follow(last, "feed_fragments-3.parquet") == got
