@@ -6,10 +6,10 @@ those of entries 0..k-1.
 
 Plan shape.  The running cell offset is a window over the *headers* of one
 batch (a shipment is bounded in size, and headers are a fraction of the
-cells).  Each header is then expanded to the cell numbers it claims and
-equi-joined to the de-duplicated block on (batch_id, cell_no), a unique key on
-both sides, so no hot row key or hot table can pile up in one task.  The
-de-duplication and the join share one hash partitioning of the cells.
+cells).  Headers and cells of a batch then meet in one sorted run, where each
+cell follows the header that owns it.  Everything is partitioned by batch, so
+a cell crosses the network once, no hot row key or hot table can pile up in
+one task, and what follows within an entry needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -33,19 +33,23 @@ def place_entries(headers: DataFrame) -> DataFrame:
     return headers.withColumn("first_cell", start).withColumn("gapless", F.row_number().over(in_order) == F.col("entry_no") + 1)
 
 
-def _claims(headers: DataFrame) -> DataFrame:
-    """Headers, placed already or all there, with one row per claimed cell number (outer)."""
-    h = headers if "first_cell" in headers.columns else place_entries(headers)
-    numbers = F.when(F.col("cell_count") > 0,
-                     F.sequence(F.col("first_cell"), F.col("first_cell") + F.col("cell_count") - 1)
-                     ).otherwise(F.array().cast("array<bigint>"))
-    return h.select(*HEADER_COLUMNS, "cell_count", "first_cell", F.explode_outer(numbers).alias("cell_no"))
-
+def _owned_cells(headers: DataFrame, cells: DataFrame, fields: list[str]) -> DataFrame:
+    """Headers, placed already or not, each with a row of its own (without ``cell_no``) and one per cell it owns.
 
-def dedup_cells(cells: DataFrame) -> DataFrame:
-    """One row per (batch_id, cell_no); repeated deliveries are identical copies."""
-    return (cells.withColumn("cell_no", F.col("cell_no").cast("long"))
-            .dropDuplicates(["batch_id", "cell_no"]))
+    Columns: ``batch_id``, the header as ``entry``, ``cell_no`` and the cell's ``fields``.  Repeated deliveries of a cell are identical copies and
+    count once; cells that no header claims are dropped.
+    """
+    h = headers if "first_cell" in headers.columns else place_entries(headers)
+    h = h.select("batch_id", F.col("first_cell").alias("_at"), F.struct(*HEADER_COLUMNS[1:], "cell_count", "first_cell").alias("_header"))
+    c = cells.filter(F.col("batch_id").isNotNull() & F.col("cell_no").isNotNull()).withColumn("cell_no", F.col("cell_no").cast("long"))
+    both = h.unionByName(c.select("batch_id", F.col("cell_no").alias("_at"), "cell_no", *fields), allowMissingColumns=True)
+    in_block = Window.partitionBy("batch_id").orderBy("_at", F.col("cell_no").asc_nulls_first())
+    owner = F.last(F.when(F.col("_header.cell_count") > 0, F.col("_header")), ignorenulls=True).over(
+        in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.select("*", owner.alias("_owner"), F.lag("cell_no").over(in_block).alias("_before"))
+    owned = (F.col("cell_no") < F.col("_owner.first_cell") + F.col("_owner.cell_count")) & ~F.col("cell_no").eqNullSafe(F.col("_before"))
+    return (found.filter(F.col("cell_no").isNull() | owned)
+            .select("batch_id", F.coalesce("_header", "_owner").alias("entry"), "cell_no", *fields))
 
 
 def flatten_entries(headers: DataFrame, cells: DataFrame) -> DataFrame:
@@ -56,14 +60,12 @@ def flatten_entries(headers: DataFrame, cells: DataFrame) -> DataFrame:
     six cell fields.  Cells no header claims are dropped; a short block leaves
     the later entries short or empty.
     """
-    claims = _claims(headers).filter(F.col("cell_no").isNotNull())
-    joined = claims.join(dedup_cells(cells).select("batch_id", "cell_no", *CELL_FIELDS),
-                         on=["batch_id", "cell_no"], how="inner")
-    return joined.select(
-        "batch_id", "entry_no", F.col("table_name").alias("table_full"),
-        namespace_of("table_name").alias("namespace"), table_of("table_name").alias("table_name"),
-        "region", "seq", "write_time", "cluster_ids", "replay",
-        (F.col("cell_no") - F.col("first_cell")).cast("int").alias("pos"), *CELL_FIELDS)
+    owned = _owned_cells(headers, cells, CELL_FIELDS).filter(F.col("cell_no").isNotNull())
+    return owned.select(
+        "batch_id", "entry.entry_no", F.col("entry.table_name").alias("table_full"),
+        namespace_of("entry.table_name").alias("namespace"), table_of("entry.table_name").alias("table_name"),
+        *[f"entry.{c}" for c in ("region", "seq", "write_time", "cluster_ids", "replay")],
+        (F.col("cell_no") - F.col("entry.first_cell")).cast("int").alias("pos"), *CELL_FIELDS)
 
 
 def assemble_entries(headers: DataFrame, cells: DataFrame) -> DataFrame:
@@ -72,13 +74,10 @@ def assemble_entries(headers: DataFrame, cells: DataFrame) -> DataFrame:
     Columns: ``batch_id, entry_no, table_name, region, seq, write_time,
     cluster_ids, replay, cells``.  No de-duplication of entries shipped twice.
     """
-    claims = _claims(headers)
-    joined = claims.join(dedup_cells(cells).select("batch_id", "cell_no", *CELL_FIELDS),
-                         on=["batch_id", "cell_no"], how="left")
-    found = F.col("type").isNotNull()
-    cell = F.when(found, F.struct((F.col("cell_no") - F.col("first_cell")).alias("pos"),
-                                  *[F.col(c) for c in CELL_FIELDS]))
-    grouped = joined.groupBy("batch_id", "entry_no").agg(
+    owned = _owned_cells(headers, cells, CELL_FIELDS).select("batch_id", "entry.*", "cell_no", *CELL_FIELDS)
+    cell = F.when(F.col("type").isNotNull(), F.struct((F.col("cell_no") - F.col("first_cell")).alias("pos"),
+                                                      *[F.col(c) for c in CELL_FIELDS]))
+    grouped = owned.groupBy("batch_id", "entry_no").agg(
         *[F.first(c).alias(c) for c in HEADER_COLUMNS if c not in ("batch_id", "entry_no")],
         F.array_sort(F.collect_list(cell)).alias("_cells"))
     return grouped.select(*HEADER_COLUMNS,
@@ -88,10 +87,8 @@ def assemble_entries(headers: DataFrame, cells: DataFrame) -> DataFrame:
 
 def entry_sizes(headers: DataFrame, cells: DataFrame) -> DataFrame:
     """Each header with ``n_cells``, the number of cells it received."""
-    claims = _claims(headers)
-    joined = claims.join(dedup_cells(cells).select("batch_id", "cell_no", "type"),
-                         on=["batch_id", "cell_no"], how="left")
-    return joined.groupBy("batch_id", "entry_no").agg(
+    owned = _owned_cells(headers, cells, ["type"]).select("batch_id", "entry.*", "type")
+    return owned.groupBy("batch_id", "entry_no").agg(
         *[F.first(c).alias(c) for c in HEADER_COLUMNS if c not in ("batch_id", "entry_no")],
         F.count("type").cast("int").alias("n_cells"))
 

@@ -29,7 +29,7 @@ def publish_stream(spark: SparkSession, landing: str, families: DataFrame,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         with RS.complete_headers(batch, batch_id, landing, RS.waiting_list(checkpoint)) as headers:
-            entries = L.scoped_entries(headers, RS.micro_batch_cells(headers, landing), families)
+            entries = L.scoped_entries(headers, RS.micro_batch_cells(headers, landing), families).persist()
             records, bad = L.topic_records(entries, mapping, batch_id, keep=("batch_id", "entry_no") if receipts else ())
             records = records.persist() if receipts else records
             RS.write_batch(records.drop("batch_id", "entry_no"), topics, batch_id)
@@ -38,6 +38,7 @@ def publish_stream(spark: SparkSession, landing: str, families: DataFrame,
                 bad = spark.read.parquet(store.latest_version(spark, RS.batch_folder(rejects, batch_id)))
                 RS.write_batch(A.publishing_receipts(headers, records, bad), receipts, batch_id)
                 records.unpersist()
+            entries.unpersist()
     return RS.StreamJob(RS.landed_stream(spark, landing, RS.HEADER_FILE, header_schema, files_per_trigger), handle,
                         checkpoint, "publish", available_now)
 

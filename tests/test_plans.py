@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from cellar.operators import changelog as L
+from cellar.sources.tables import read_table
 from test_odd_tables import JOBS
 
 PYTHON_NODES = re.compile(r"PythonUDF|ArrowEvalPython|BatchEvalPython|MapInArrow|MapInPandas|FlatMapGroupsInPandas")
@@ -36,3 +38,18 @@ def test_detects_an_unpartitioned_window(spark):
     good = spark.range(5).withColumn("r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
     assert unpartitioned_windows(bad._jdf.queryExecution().executedPlan().toString())
     assert not unpartitioned_windows(good._jdf.queryExecution().executedPlan().toString())
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture()
+def shipped(spark, data_root):
+    return [read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in ("log_entries", "log_cells")]
+
+
+def test_publishing_shuffles_headers_and_cells_once(spark, data_root, shipped):
+    families = read_table(spark, os.path.join(data_root, "sf0.001"), "family_specs").limit(0)
+    assert shuffles(L.flatten_entries(*shipped)) <= 2
+    assert shuffles(L.scoped_entries(*shipped, families)) <= 3  # one of them may be that of the family catalogue
