@@ -64,7 +64,7 @@ def micro_batch_cells(batch_headers: DataFrame, landing: str) -> DataFrame:
 def _landed_of(headers: DataFrame, landing: str, name: str, schema: str) -> DataFrame:
     """All landed rows of table ``name`` that belong to the shipments of ``headers``."""
     ids = headers.select("batch_id").distinct()
-    low, high = ids.agg(F.min("batch_id"), F.max("batch_id")).first()
+    low, high = headers.agg(F.min("batch_id"), F.max("batch_id")).first()
     rows = headers.sparkSession.read.schema(schema).parquet(f"{landing.rstrip('/')}/{name}*.parquet")
     return rows.filter(F.col("batch_id").between(low, high)).join(ids, on="batch_id", how="left_semi")
 
@@ -80,8 +80,9 @@ def complete_headers(batch: DataFrame, batch_id: int, landing: str, waiting: str
     before = store.latest_version(spark, batch_folder(waiting, batch_id - 1))
     read = batch if before is None else batch.unionByName(spark.read.schema(batch.schema).parquet(before))
     read = read.persist()
-    landed = _landed_of(read, landing, HEADER_FILE, SCHEMAS["log_entries"]).dropDuplicates(["batch_id", "entry_no"])
-    placed = L.place_entries(landed).join(read.select("batch_id", "entry_no").distinct(), ["batch_id", "entry_no"], "left_semi").persist()
+    landed = _landed_of(read, landing, HEADER_FILE, SCHEMAS["log_entries"]).repartition("batch_id").dropDuplicates(["batch_id", "entry_no"])
+    in_hand = read.select("batch_id", "entry_no").repartition("batch_id")
+    placed = L.place_entries(landed).join(in_hand, ["batch_id", "entry_no"], "left_semi").persist()
     write_batch(placed.filter("NOT gapless").select(batch.columns), waiting, batch_id)
     yield placed.filter("gapless")
     placed.unpersist()

@@ -53,3 +53,7 @@ def test_publishing_shuffles_headers_and_cells_once(spark, data_root, shipped):
     families = read_table(spark, os.path.join(data_root, "sf0.001"), "family_specs").limit(0)
     assert shuffles(L.flatten_entries(*shipped)) <= 2
     assert shuffles(L.scoped_entries(*shipped, families)) <= 3  # one of them may be that of the family catalogue
+
+
+def test_sizing_entries_shuffles_headers_and_cells_once(shipped):
+    assert shuffles(L.entry_sizes(*shipped)) <= 2
