@@ -12,9 +12,8 @@ a waiting list that every micro-batch writes anew beside the checkpoint.
 
 Exactly-once output.  ``foreachBatch`` writes every micro-batch into a folder
 named by its batch id, replacing a partial write of the same id, so a
-micro-batch replayed after a failure or restart lands in the same place and
-the target holds each cell once per batch id.  Readers take the distinct
-cells, so an entry shipped twice appears once.  A failing micro-batch is
+micro-batch replayed after a failure or restart lands in the same place.
+Readers take the distinct cells, so an entry shipped twice appears once.  A failing micro-batch is
 retried in place before the query moves on, and the query stops rather than
 skip it.
 
@@ -194,7 +193,7 @@ def replicate_stream(spark: SparkSession, landing: str, families: DataFrame, tar
     """The live replication job: shipped headers in, scoped cells appended to ``target``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         with complete_headers(batch, batch_id, landing, waiting_list(checkpoint)) as headers:
-            write_batch(replication_cells(headers, micro_batch_cells(headers, landing), families).distinct(), target, batch_id)
+            write_batch(replication_cells(headers, micro_batch_cells(headers, landing), families), target, batch_id)
     return StreamJob(landed_stream(spark, landing, HEADER_FILE, header_schema, files_per_trigger),
                      handle, checkpoint, "replicate", available_now)
 

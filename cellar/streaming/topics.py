@@ -66,7 +66,7 @@ def consume_stream(spark: SparkSession, records_folder: str, target: str, reject
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = (batch.withColumn("record_id", A.identity("topic", "key", "value")) if receipts else batch).persist()
         entries, bad = L.entries_from_json(batch, timed=False)
-        RS.write_batch(L.entry_cells(entries).distinct(), target, batch_id)
+        RS.write_batch(L.entry_cells(entries), target, batch_id)
         RS.write_batch(bad.drop("record_id"), rejects, batch_id)
         if receipts:
             RS.write_batch(A.consuming_receipts(entries), receipts, batch_id)

@@ -321,3 +321,10 @@ def test_default_sink_logs_each_entry(spark, capfd):
     finally:
         logger.removeHandler(handler)
     assert capfd.readouterr().err.count("batch 5 entry") == 2
+
+
+def test_consumed_cells_are_appended_without_a_shuffle(spark, data_root, tmp_path, monkeypatch):
+    plans = {}
+    monkeypatch.setattr(RS, "write_batch", lambda df, root, n: plans.update({root: df._jdf.queryExecution().executedPlan().toString()}))
+    TS.consume_stream(spark, os.path.join(data_root, "sf0.001"), "target", "rejects", str(tmp_path / "ckpt")).run(600)
+    assert "Exchange" not in plans["target"]
