@@ -48,9 +48,11 @@ def _puts(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("type") == "Put")
 
 
-def put_versions(cells: DataFrame) -> DataFrame:
+def put_versions(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (column, ts): the winning write there, unless an exact marker hides it.
 
+    Columns to ``carry`` come along from that write; of equal writes the one with the larger ones wins.
+
     Columns: ``COLUMN_KEY, ts, seq, pos``; values are attached only at the end
     (``attach_values``), so the shuffles of the replay carry keys and times,
     never cell values.  Duplicate deliveries and same-time rewrites collapse in
@@ -58,8 +60,8 @@ def put_versions(cells: DataFrame) -> DataFrame:
     """
     winners = (_puts(cells)
                .groupBy(*COLUMN_KEY, "ts")
-               .agg(F.max(F.struct("seq", "pos")).alias("w"))
-               .select(*COLUMN_KEY, "ts", "w.seq", "w.pos"))
+               .agg(F.max(F.struct("seq", "pos", *carry)).alias("w"))
+               .select(*COLUMN_KEY, "ts", "w.*"))
     exact = (marker_types(cells)
              .filter(F.array_contains("types", "Delete") | F.array_contains("types", "DeleteFamilyVersion"))
              .select(*FAMILY_KEY, "qualifier", "ts",
@@ -130,15 +132,15 @@ def drop_range_hidden(versions: DataFrame, cells: DataFrame) -> DataFrame:
     return out.filter(visible).drop("column_deleted_ts", "family_deleted_ts")
 
 
-def visible_keys(cells: DataFrame) -> DataFrame:
-    """The newest visible put of each column, without its value: ``COLUMN_KEY, ts, seq, pos``.
+def visible_keys(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The newest visible put of each column, without its value: ``COLUMN_KEY, ts, seq, pos`` and columns to ``carry``.
 
     Enough for row counts and emptiness, whose scans then skip the value column.
     """
-    newest = (put_versions(cells)
+    newest = (put_versions(cells, carry)
               .groupBy(*COLUMN_KEY)
-              .agg(F.max(F.struct("ts", "seq", "pos")).alias("n"))
-              .select(*COLUMN_KEY, "n.ts", "n.seq", "n.pos"))
+              .agg(F.max(F.struct("ts", "seq", "pos", *carry)).alias("n"))
+              .select(*COLUMN_KEY, "n.*"))
     return drop_range_hidden(newest, cells)
 
 

@@ -16,13 +16,18 @@ from cellar.operators import cells as C
 
 STATUSES = ["good", "only_in_source", "only_in_peer", "different", "bad"]
 ROW_KEY = ["namespace", "table_name", "row"]
+DIGEST_BYTES = 63  # a digest has 64 characters, so it never equals a value that is kept as it is
 MIRROR_KEY = ["namespace", "table_name", "row", "family", "qualifier", "ts", "type", "value"]
 
 
 def _visible(cells: DataFrame, versions: int, where: Column | None) -> DataFrame:
+    """Visible cells with ``value`` as far as a comparison needs it: a long value is its digest, so it can come along through the replay."""
+    cells = cells.withColumn("value", F.when(F.length("value") > DIGEST_BYTES, F.sha2("value", 256).cast("binary")).otherwise(F.col("value")))
     if versions == 1 and where is None:
-        return C.replay_log(cells).select(*ROW_KEY, "family", "qualifier", "ts", "value")
-    return C.visible_versions(cells, versions, where).select(*ROW_KEY, "family", "qualifier", "ts", "value")
+        seen = C.visible_keys(cells, carry=("value",)).dropna(subset=C.VERSION_KEY)
+    else:
+        seen = C.visible_versions(cells, versions, where)
+    return seen.select(*ROW_KEY, "family", "qualifier", "ts", "value")
 
 
 def row_status(source: DataFrame, peer: DataFrame, versions: int = 1, where: Column | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def migrate(stored: DataFrame, landing: str, families: DataFrame, root: str, day
     copied = R.visible_row_counts(copy).withColumnRenamed("rows", "copied_rows")
 
     RS.replicate_stream(spark, landing, families, f"{root}/target/log", f"{root}/checkpoint", SCHEMAS["log_entries"]).run()
-    followed = copy.unionByName(RS.read_target(spark, f"{root}/target/log").filter(scope).select(*C.CELL_COLUMNS))
+    followed = copy.unionByName(RS.read_appended(spark, f"{root}/target/log").filter(scope).select(*C.CELL_COLUMNS))
     headers, cells = (spark.read.schema(SCHEMAS[name]).parquet(f"{landing.rstrip('/')}/{name}*.parquet") for name in (RS.HEADER_FILE, RS.CELL_FILE))
     logged = store.write_version(L.flatten_entries(headers, cells).filter(scope).select(*C.CELL_COLUMNS), f"{root}/source/log", replace=True)
     source = kept.select(*C.CELL_COLUMNS).unionByName(spark.read.parquet(logged))

@@ -198,11 +198,16 @@ def replicate_stream(spark: SparkSession, landing: str, families: DataFrame, tar
                      handle, checkpoint, "replicate", available_now)
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    """The appended cells as a set (duplicates from repeated shipments or replays once)."""
+def read_appended(spark: SparkSession, target: str) -> DataFrame:
+    """The appended cells as they were written, for readers to whom a cell that comes twice means the same as one."""
     schema = ("namespace string, table_name string, row binary, family string, qualifier binary, ts bigint, "
               "type string, value binary, region string, seq bigint, pos int")
-    return read_batches(spark, target, schema).select(*TARGET_COLUMNS).distinct()
+    return read_batches(spark, target, schema).select(*TARGET_COLUMNS)
+
+
+def read_target(spark: SparkSession, target: str) -> DataFrame:
+    """The appended cells as a set (duplicates from repeated shipments or replays once)."""
+    return read_appended(spark, target).distinct()
 
 
 def log_rows(rows: Iterable[Row], batch_id: int) -> None:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from cellar.operators import changelog as L
+from cellar.operators.reconcile import row_status
 from cellar.sources.tables import read_table
 from test_odd_tables import JOBS
 
@@ -57,3 +58,9 @@ def test_publishing_shuffles_headers_and_cells_once(spark, data_root, shipped):
 
 def test_sizing_entries_shuffles_headers_and_cells_once(shipped):
     assert shuffles(L.entry_sizes(*shipped)) <= 2
+
+
+def test_verifying_a_replica_reads_each_value_once(spark, data_root):
+    cells = read_table(spark, os.path.join(data_root, "sf0.001"), "table_cells")
+    plan = row_status(cells, cells)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 8  # on each side one of puts with their values, and three of markers
