@@ -86,10 +86,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     ones the lowest counts).  Without labels of both kinds there is nothing to learn: all scores are 0.5 and all documents are kept.
     """
     spark, root = docs.sparkSession, run_folder(docs.sparkSession, "quality")
-    views(docs).write.parquet(f"{root}/views")
+    views(docs).withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{root}/views")
     seen = spark.read.parquet(f"{root}/views")
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = seen.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).toPandas()
+    # Only ids and odds are shuffled. The views are long, so just those of the chosen documents are fetched, by their place.
+    drawn = (seen.select("doc_id", "place").join(known, "doc_id").select("place", "quality", F.xxhash64("doc_id").alias("draw"), "doc_id")
+             .orderBy("draw", "doc_id").limit(labelled).drop("doc_id"))
+    sample = seen.join(F.broadcast(drawn), "place").toPandas().sort_values(["draw", "doc_id", "place"], ignore_index=True)
     y = sample["quality"].to_numpy(np.float64)
     if len(set(y)) < 2:
         half = F.lit(0.5)
@@ -99,25 +102,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED,
     fitted = ~held if not held.all() and len(set(y[~held])) == 2 else np.ones(len(y), bool)
     data = [[x[v][fitted], y[fitted]] for v in (0, 1)]
     models = [fit_logistic(*d) for d in data]
-    unlabelled = seen.join(known.select("doc_id"), "doc_id", "left_anti")
     used: list[int] = []
     for _ in range(rounds):
         shared = spark.sparkContext.broadcast(models)
 
-        def sure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """Each batch's surest documents of either kind for each view."""
+        def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Each view's odds of the documents that it is sure of."""
             for batch in batches:
                 if len(batch):
                     for v, name in enumerate(("content", "metadata")):
                         odds = _odds(np.stack(batch[name].to_list()), shared.value[v])
-                        for kind, order in ((0, np.argsort(odds)), (1, np.argsort(-odds))):
-                            top = order[:PSEUDO_LABELS]
-                            yield batch.iloc[top].assign(view=v, kind=kind, odds=np.abs(odds[top]) * np.where((odds[top] > 0) == kind, 1, -1))
-
-        rank = F.row_number().over(Window.partitionBy("view", "kind").orderBy(F.desc("odds"), "doc_id"))
-        fresh = unlabelled.filter(~F.col("doc_id").isin(used)) if used else unlabelled
-        best = (fresh.mapInPandas(sure, _SCHEMA + ", view int, kind int, odds double").filter(F.col("odds") >= float(np.log(SURE / (1 - SURE))))
-                .withColumn("rank", rank).filter(F.col("rank") <= PSEUDO_LABELS).toPandas())
+                        sure = np.abs(odds) >= np.log(SURE / (1 - SURE))
+                        yield pd.DataFrame({"doc_id": batch["doc_id"], "place": batch["place"], "view": v, "kind": (odds > 0).astype(int), "odds": np.abs(odds)})[sure]
+
+        rank = F.row_number().over(Window.partitionBy("view", "kind").orderBy(F.desc("odds"), "doc_id", "place"))
+        fresh = seen.filter(~F.col("doc_id").isin(used)) if used else seen
+        surest = (fresh.mapInPandas(judged, "doc_id bigint, place bigint, view int, kind int, odds double").join(known.select("doc_id"), "doc_id", "left_anti")
+                  .withColumn("rank", rank).filter(F.col("rank") <= PSEUDO_LABELS).select("place", "view", "kind", "rank"))
+        best = seen.join(F.broadcast(surest), "place").toPandas().sort_values(["view", "kind", "rank"], ignore_index=True)
         if not len(best):
             break
         for teacher, pupil in ((0, 1), (1, 0)):

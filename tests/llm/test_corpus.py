@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -258,6 +259,20 @@ def test_quality_is_told_by_words_alone_on_documents_never_labelled(spark):
     assert sum(got[i] == bool(i % 2) for i in range(100, 400)) >= 295
 
 
+def test_quality_shuffles_no_views(spark, monkeypatch, capsys):
+    table = spark.range(60).selectExpr("id as doc_id", "if(id % 2 = 0, 'river stone harvest', 'casino winner jackpot') as text", "'en' as lang", "'s' as source")
+    labels = spark.range(20).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    fetch = type(table).toPandas
+    monkeypatch.setattr(type(table), "toPandas", lambda df: (df.explain("formatted"), fetch(df))[1])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than fit into a broadcast
+    try:
+        assert quality.score_quality(table, labels).count() == 60
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "content#" in columns]
+
+
 def test_templates_are_sandboxed_and_fold_constants():
     render = template.compile_template("{% if 1 + 1 == 2 %}a{{ 'b' + 'c' }}{% else %}x{% endif %}{% for i in xs %}{{ i.n }}{% endfor %}")
     assert "".join(t for t, _ in render({"xs": [{"n": 1}, {"n": None}, {}]})) == "abc1"
