@@ -224,6 +224,29 @@ def entries_from_json(records: DataFrame, timed: bool = True) -> tuple[DataFrame
     ignored, and so is the write time unless entries are ``timed``.  Entries
     keep the record's topic, partition and offset.
     """
+    parsed, ok, fields = _parse_records(records, timed)
+    return (parsed.filter(ok).select(*[c for c in records.columns if c not in ("key", "value")], *fields),
+            parsed.filter(~ok).select(*records.columns))
+
+
+def split_decoded(decoded: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(entries, rejects)`` of what :func:`decode_records` made of records with these ``columns``."""
+    entries = decoded.filter("entry IS NOT NULL").select(*[c for c in columns if c not in ("key", "value")], "entry.*")
+    return entries, decoded.filter("entry IS NULL").select(*columns)
+
+
+def decode_records(records: DataFrame, timed: bool = True) -> DataFrame:
+    """Topic records, each with the ``entry`` it holds, or null where it does not decode; only those keep their key and value.
+
+    Parsing is most of the work, so whoever reads the entries and rejects of the same records several times stores this and then splits it.
+    """
+    parsed, ok, fields = _parse_records(records, timed)
+    return parsed.select(*[F.when(~ok, F.col(c)).alias(c) if c in ("key", "value") else c for c in records.columns],
+                         F.when(ok, F.struct(*fields)).alias("entry"))
+
+
+def _parse_records(records: DataFrame, timed: bool) -> tuple[DataFrame, Column, list[Column]]:
+    """Records with their parsed key and edit, whether each is an entry, and the columns of that entry."""
     opts = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
     key_schema = KEY_SCHEMA if timed else KEY_SCHEMA.replace("writeTime bigint, ", "")
     write_time = F.col("k.writeTime") if timed else F.lit(None).cast("bigint")
@@ -246,16 +269,14 @@ def entries_from_json(records: DataFrame, timed: bool = True) -> tuple[DataFrame
         c["row"].cast("binary").alias("row"), c["family"].alias("family"),
         c["qualifier"].cast("binary").alias("qualifier"), c["timestamp"].alias("ts"),
         c["type"].alias("type"), F.unbase64(c["value"]).alias("value")))
-    good = parsed.filter(ok).select(
-        *[c for c in records.columns if c not in ("key", "value")],
+    fields = [
         F.col("k.tableName").alias("table_name"), F.col("k.encodedRegionName").alias("region"),
         F.col("k.sequenceId").alias("seq"), write_time.alias("write_time"),
         F.try_element_at(F.col("k.clusterIds"), F.lit(1)).alias("cluster_id"),
         F.coalesce(F.col("v.replay"), F.lit(False)).alias("replay"),
         F.array_sort(F.array_distinct(F.transform(cells, lambda c: c["family"]))).alias("families"),
-        decoded_cells.cast(f"array<{CELL_STRUCT}>").alias("cells"))
-    rejects = parsed.filter(~F.coalesce(ok, F.lit(False))).select(*records.columns)
-    return good, rejects
+        decoded_cells.cast(f"array<{CELL_STRUCT}>").alias("cells")]
+    return parsed, F.coalesce(ok, F.lit(False)), fields
 
 
 # ---------------------------------------------------------------- row changes

@@ -64,13 +64,14 @@ def consume_stream(spark: SparkSession, records_folder: str, target: str, reject
     read as a set.  With a folder for ``receipts``, consumed records and their cells are accounted for there.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = (batch.withColumn("record_id", A.identity("topic", "key", "value")) if receipts else batch).persist()
-        entries, bad = L.entries_from_json(batch, timed=False)
+        batch = batch.withColumn("record_id", A.identity("topic", "key", "value")) if receipts else batch
+        decoded = L.decode_records(batch, timed=False).persist()
+        entries, bad = L.split_decoded(decoded, batch.columns)
         RS.write_batch(L.entry_cells(entries), target, batch_id)
         RS.write_batch(bad.drop("record_id"), rejects, batch_id)
         if receipts:
             RS.write_batch(A.consuming_receipts(entries), receipts, batch_id)
-        batch.unpersist()
+        decoded.unpersist()
     source = RS.landed_stream(spark, records_folder, name, TOPIC_SCHEMA, files_per_trigger, recursive=recursive)
     return RS.StreamJob(source, handle, checkpoint, "consume", available_now)
 

@@ -119,6 +119,21 @@ def test_accounts_are_carried_on_by_restarts_and_ignore_repeats(spark, data_root
     assert run() == second
 
 
+def test_consumed_records_are_parsed_once_for_all_outputs(spark, data_root, tmp_path, monkeypatch):
+    plans, write = {}, RS.write_batch
+
+    def noted(df, target, batch_id):
+        plans[os.path.basename(target)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, target, batch_id)
+    monkeypatch.setattr(RS, "write_batch", noted)
+    at = lambda name: str(tmp_path / name)
+    TS.consume_stream(spark, os.path.join(data_root, "sf0.001"), at("target"), at("rejects"), at("ckpt"), receipts=at("receipts")).run(600)
+    assert set(plans) == {"target", "rejects", "receipts"}
+    for plan in plans.values():                                # what stands above the stored rows is done for each output
+        above, stored = plan.split("InMemoryRelation", 1)
+        assert "tableName" not in above and "tableName" in stored
+
+
 def test_entries_wait_for_those_before_them(spark, data_root, tmp_path):
     folder, landing = os.path.join(data_root, "sf0.001"), tmp_path / "landing"
     landing.mkdir()
