@@ -119,19 +119,24 @@ def test_accounts_are_carried_on_by_restarts_and_ignore_repeats(spark, data_root
     assert run() == second
 
 
-def test_consumed_records_are_parsed_once_for_all_outputs(spark, data_root, tmp_path, monkeypatch):
-    plans, write = {}, RS.write_batch
+def test_consumed_records_are_parsed_once_for_all_outputs(spark, tmp_path, monkeypatch):
+    plans, write, at = {}, RS.write_batch, lambda name: str(tmp_path / name)
+    key = '{"clusterIds":[],"encodedRegionName":"r","sequenceId":1,"tableName":"profile","writeTime":1}'
+    value = '{"cells":[{"family":"f","qualifier":"q","row":"a","timestamp":1,"type":"Put","value":"YQ=="}],"families":["f"],"replay":false}'
+    records = [("profile", 0, 0, key.encode(), value.encode(), None), ("profile", 0, 1, key.encode(), b"{", None)]  # the second is broken for the test
+    spark.createDataFrame(records, TS.TOPIC_SCHEMA).write.parquet(at("landing/topic_records.parquet"))
 
     def noted(df, target, batch_id):
         plans[os.path.basename(target)] = df._jdf.queryExecution().optimizedPlan().toString()
         write(df, target, batch_id)
     monkeypatch.setattr(RS, "write_batch", noted)
-    at = lambda name: str(tmp_path / name)
-    TS.consume_stream(spark, os.path.join(data_root, "sf0.001"), at("target"), at("rejects"), at("ckpt"), receipts=at("receipts")).run(600)
+    TS.consume_stream(spark, at("landing"), at("target"), at("rejects"), at("ckpt"), receipts=at("receipts")).run(600)
     assert set(plans) == {"target", "rejects", "receipts"}
     for plan in plans.values():                                # what stands above the stored rows is done for each output
         above, stored = plan.split("InMemoryRelation", 1)
         assert "tableName" not in above and "tableName" in stored
+    assert [r["row"] for r in RS.read_target(spark, at("target")).collect()] == [b"a"]
+    assert [r["offset"] for r in RS.read_batches(spark, at("rejects")).collect()] == [1]
 
 
 def test_entries_wait_for_those_before_them(spark, data_root, tmp_path):
